@@ -19,16 +19,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.sources.delimited import decode_fields
+
 FIELD_NAMES = ("invoice", "stock_code", "description", "quantity", "invoice_date",
                "price", "customer_id", "country")
 
-_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
-_PLAIN = r'[^,"][^,]*+'
-_FIELD = f"(?:{_QUOTED}|{_PLAIN}|)"
-# A line that is exactly one record of 8 fields.
-RECORD_OF_8 = f"^{_FIELD}(?:,{_FIELD}){{7}}\\z"
-# One field: preceded by the line start or a comma, followed by a comma or the end.
-FIELD_AT = f"(?<=^|,)({_FIELD})(?:,|\\z)"
+SEPARATOR = ","
+N_FIELDS = 8
 
 
 def read_invoice_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -44,16 +41,9 @@ def read_invoice_files(spark: SparkSession, paths: str | Sequence[str]) -> DataF
                     F.col("value").alias("line")))
 
 
-def unquote(field: Column) -> Column:
-    """A quoted field loses its outer quotes and has doubled quotes decoded."""
-    inner = F.regexp_replace(F.regexp_replace(field, r'^"|"\z', ""), '""', '"')
-    return F.when(field.startswith('"'), inner).otherwise(field)
-
-
 def decoded_fields(line: Column) -> Column:
     """Array of the 8 decoded fields, or null when the line is not one record."""
-    raw = F.regexp_extract_all(line, F.lit(FIELD_AT), 1)
-    return F.when(line.rlike(RECORD_OF_8), F.transform(raw, unquote))
+    return decode_fields(line, SEPARATOR, N_FIELDS)
 
 
 def decode_invoice_lines(lines: DataFrame) -> DataFrame:
