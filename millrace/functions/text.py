@@ -67,3 +67,17 @@ def json_string(col: Column | str) -> Column:
 
 def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
+
+
+def computed_once(df, keep, name: str, expr: Column):
+    """``keep`` columns plus ``name`` = ``expr``, evaluated once per row.
+
+    A filter on a projected column is pushed below the projection by
+    substituting the column's expression, so an expensive expression (a
+    regular-expression decode of a whole line) would be evaluated again for
+    every reference in the filter, and before any repartitioning that was
+    meant to spread it. Producing the column through a one-element generator
+    gives later filters nothing to substitute: the expression runs once, where
+    it stands in the plan.
+    """
+    return df.select(*keep, F.inline(F.array(F.struct(expr.alias(name)))))

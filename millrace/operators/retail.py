@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.money import (QUANTITY_TOTAL, REVENUE, invoice_year, money_text,
                                       parse_amount)
-from millrace.functions.text import json_string
+from millrace.functions.text import computed_once, json_string
 from millrace.operators.ranking import top_k, top_k_per_group
 from millrace.sources.invoices import FIELD_NAMES, decoded_fields
 
@@ -31,8 +31,8 @@ def checked_lines(lines: DataFrame) -> DataFrame:
     are decimal numbers. Negative quantities (returns), negative prices and
     empty customer ids stay valid.
     """
-    f = decoded_fields(F.col("line"))
-    step = lines.select("src_file", "loaded_at", "line", f.alias("f"))
+    step = computed_once(lines, ["src_file", "loaded_at", "line"], "f",
+                         decoded_fields(F.col("line")))
     typed = step.select(
         "src_file", "loaded_at", "line",
         *[F.col("f")[i].alias(n) for i, n in enumerate(FIELD_NAMES)

@@ -113,3 +113,59 @@ def approx_frequent_keywords(spark: SparkSession, tables_dir: str,
                              support: float = 0.001) -> DataFrame:
     """Keywords holding at least 0.1% of all movie and short keyword occurrences."""
     return kw.frequent_keywords(_tokens(spark, tables_dir, keep=()), support)
+
+
+# Reference SQL (DuckDB dialect) over the tables ``title_lines`` and
+# ``stop_words``; lists are 1-based and RE2's \s is ASCII-only, so the
+# white-space class lists the Unicode spaces explicitly.
+_TITLE_TOKENS_SQL = r"""
+WITH parsed AS (
+    SELECT regexp_extract_all(line, '[^\t]+') AS f FROM title_lines
+), titles AS (
+    SELECT f[1] AS title_id, f[2] AS title_type, f[3] AS primary_title
+    FROM parsed WHERE len(f) >= 3
+), tokens AS (
+    SELECT title_type, unnest(regexp_extract_all(primary_title,
+        '[^\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+'
+    )) AS token
+    FROM titles
+), keywords AS (
+    SELECT title_type, lower(token) AS keyword FROM tokens
+    WHERE regexp_full_match(token, '[a-zA-Z0-9]+')
+      AND lower(token) NOT IN (SELECT word FROM stop_words)
+)
+"""
+
+KEYWORD_COUNTS_SQL = _TITLE_TOKENS_SQL + r"""
+SELECT keyword, count(*) AS count FROM keywords
+WHERE title_type IN ('movie', 'short')
+GROUP BY keyword
+"""
+
+KEYWORD_COUNTS_BY_TYPE_SQL = _TITLE_TOKENS_SQL + r"""
+SELECT title_type, keyword, count(*) AS count FROM keywords
+GROUP BY title_type, keyword
+"""
+
+TOP_KEYWORDS_MOVIES_SHORTS_SQL = _TITLE_TOKENS_SQL + r"""
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, keyword) AS INTEGER) AS rank,
+       keyword, count(*) AS count
+FROM keywords WHERE title_type IN ('movie', 'short')
+GROUP BY keyword ORDER BY rank LIMIT 50
+"""
+
+TOP_KEYWORDS_MOVIES_SQL = _TITLE_TOKENS_SQL + r"""
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, keyword) AS INTEGER) AS rank,
+       keyword, count(*) AS count
+FROM keywords WHERE title_type = 'movie'
+GROUP BY keyword ORDER BY rank LIMIT 15
+"""
+
+TOP_KEYWORDS_PER_TYPE_SQL = _TITLE_TOKENS_SQL + r"""
+SELECT title_type, rank, keyword, count FROM (
+    SELECT title_type, keyword, count(*) AS count,
+           CAST(row_number() OVER (PARTITION BY title_type
+                                   ORDER BY count(*) DESC, keyword) AS INTEGER) AS rank
+    FROM keywords GROUP BY title_type, keyword)
+WHERE rank <= 10
+"""

@@ -87,3 +87,35 @@ def matrix_gram(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = _rows(spark, tables_dir, "matrix_lines", "m").select(
         F.transform(F.split("line", " ", -1), lambda x: x.cast("double")).alias("values"))
     return mx.gram(rows)
+
+
+# Reference SQL (DuckDB dialect) over ``matrix_lines`` and ``factor_lines``.
+_CELLS_SQL = r"""
+WITH rows AS (SELECT matrix, row_index, string_split(line, ' ') AS f FROM matrix_lines
+              UNION ALL
+              SELECT matrix, row_index, string_split(line, ' ') AS f FROM factor_lines),
+cells AS (SELECT matrix, row_index AS i, CAST(j - 1 AS BIGINT) AS j, CAST(f[j] AS DOUBLE) AS v
+          FROM rows, range(1, len(f) + 1) t(j))
+"""
+
+READ_MATRIX_LINES_SQL = _CELLS_SQL + "SELECT matrix, i, j, v FROM cells"
+
+MATRIX_PRODUCT_SQL = _CELLS_SQL + r"""
+SELECT m.i, n.j, sum(m.v * n.v) AS v
+FROM cells m JOIN cells n ON m.matrix = 'm' AND n.matrix = 'n' AND m.j = n.i
+GROUP BY m.i, n.j
+"""
+
+SPARSE_MATRIX_PRODUCT_SQL = _CELLS_SQL + r"""
+SELECT * FROM (
+    SELECT w.i, p.j, sum(w.v * p.v) AS v
+    FROM cells w JOIN cells p ON w.matrix = 'w' AND p.matrix = 'p' AND w.j = p.i
+    GROUP BY w.i, p.j)
+WHERE v <> 0
+"""
+
+MATRIX_GRAM_SQL = _CELLS_SQL + r"""
+SELECT x.j AS a, y.j AS b, sum(x.v * y.v) AS v
+FROM cells x JOIN cells y ON x.matrix = 'm' AND y.matrix = 'm' AND x.i = y.i
+GROUP BY x.j, y.j
+"""

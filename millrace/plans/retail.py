@@ -176,3 +176,72 @@ def best_products_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_distinct_customers_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated number of distinct customers buying in each year."""
     return rt.approx_distinct_customers_per_year(_valid(spark, tables_dir))
+
+
+# Reference SQL (DuckDB dialect) over the table ``invoice_lines``: the same
+# record shape as a full-line pattern, fields lifted by capture groups.
+_FIELD_SQL = r'("(?:[^"]|"")*"|[^,"][^,]*|)'
+_VALID_LINES_SQL = r"""
+WITH decoded AS (
+    SELECT src_file, regexp_extract(line, '^' || repeat('""" + _FIELD_SQL + r""",', 7)
+                                          || '""" + _FIELD_SQL + r"""$',
+        ['invoice', 'stock_code', 'description', 'quantity', 'invoice_date', 'price',
+         'customer_id', 'country']) AS r
+    FROM invoice_lines
+    WHERE regexp_full_match(line, repeat('""" + _FIELD_SQL + r""",', 7) || '""" + _FIELD_SQL + r"""')
+), fields AS (
+    SELECT src_file,
+        CASE WHEN starts_with(r.invoice, '"') THEN replace(substr(r.invoice, 2, length(r.invoice) - 2), '""', '"') ELSE r.invoice END AS invoice,
+        CASE WHEN starts_with(r.stock_code, '"') THEN replace(substr(r.stock_code, 2, length(r.stock_code) - 2), '""', '"') ELSE r.stock_code END AS stock_code,
+        CASE WHEN starts_with(r.description, '"') THEN replace(substr(r.description, 2, length(r.description) - 2), '""', '"') ELSE r.description END AS description,
+        CASE WHEN starts_with(r.quantity, '"') THEN replace(substr(r.quantity, 2, length(r.quantity) - 2), '""', '"') ELSE r.quantity END AS quantity,
+        CASE WHEN starts_with(r.invoice_date, '"') THEN replace(substr(r.invoice_date, 2, length(r.invoice_date) - 2), '""', '"') ELSE r.invoice_date END AS invoice_date,
+        CASE WHEN starts_with(r.price, '"') THEN replace(substr(r.price, 2, length(r.price) - 2), '""', '"') ELSE r.price END AS price,
+        CASE WHEN starts_with(r.customer_id, '"') THEN replace(substr(r.customer_id, 2, length(r.customer_id) - 2), '""', '"') ELSE r.customer_id END AS customer_id
+    FROM decoded
+), valid AS (
+    SELECT *, CAST(trim(quantity, ' ') AS DECIMAL(18,3)) AS qty,
+              CAST(trim(price, ' ') AS DECIMAL(18,3)) AS prc,
+              string_split(split_part(invoice_date, ' ', 1), '/')[-1] AS year,
+              replace(description, ',', '') AS name
+    FROM fields
+    WHERE regexp_full_match(trim(quantity, ' '), '[+-]?[0-9]+(\.[0-9]+)?')
+      AND regexp_full_match(trim(price, ' '), '[+-]?[0-9]+(\.[0-9]+)?')
+)
+"""
+
+CUSTOMER_YEAR_REVENUE_SQL = _VALID_LINES_SQL + r"""
+SELECT year, customer_id, CAST(sum(qty * prc) AS DECIMAL(38,6)) AS amount
+FROM valid GROUP BY year, customer_id
+"""
+
+TOP_CUSTOMERS_PER_YEAR_SQL = _VALID_LINES_SQL + r"""
+SELECT year, rank, customer_id, amount,
+       'Customer Id = ' || customer_id || ' and Amount = '
+       || CAST(round(amount, 2) AS VARCHAR) AS report
+FROM (SELECT year, customer_id, CAST(sum(qty * prc) AS DECIMAL(38,6)) AS amount,
+             CAST(row_number() OVER (PARTITION BY year ORDER BY sum(qty * prc) DESC,
+                                     customer_id) AS INTEGER) AS rank
+      FROM valid GROUP BY year, customer_id)
+WHERE rank <= 10
+"""
+
+PRODUCT_TOTALS_SQL = _VALID_LINES_SQL + r"""
+SELECT stock_code, name, CAST(sum(qty) AS DECIMAL(38,3)) AS quantity,
+       CAST(sum(qty * prc) AS DECIMAL(38,6)) AS revenue
+FROM valid GROUP BY stock_code, name
+"""
+
+BEST_PRODUCTS_SQL = _VALID_LINES_SQL + r"""
+, totals AS (
+    SELECT stock_code, name, sum(qty) AS quantity, sum(qty * prc) AS revenue
+    FROM valid GROUP BY stock_code, name
+)
+SELECT * FROM (
+    SELECT 'revenue' AS metric, stock_code, name, CAST(revenue AS DECIMAL(38,6)) AS value
+    FROM totals ORDER BY revenue DESC, stock_code, name LIMIT 1)
+UNION ALL
+SELECT * FROM (
+    SELECT 'amount' AS metric, stock_code, name, CAST(quantity AS DECIMAL(38,6)) AS value
+    FROM totals ORDER BY quantity DESC, stock_code, name LIMIT 1)
+"""

@@ -183,3 +183,67 @@ def top_papers_per_query_cosine(spark: SparkSession, tables_dir: str, k: int = 1
     """For every stored query with terms, the ten papers of highest cosine."""
     qf, qstats = _query_side(spark, tables_dir)
     return sim.top_cosine_per_query(_tf(spark, tables_dir), qf, qstats, k)
+
+
+# Reference SQL (DuckDB dialect) over ``papers``, ``search_queries`` and
+# ``stop_words``. RE2's \s is ASCII-only, so the Unicode spaces are listed.
+_WORD = r"'[^\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+'"
+_SEARCH_SQL = r"""
+WITH stops AS (SELECT word FROM stop_words WHERE lang = 'english'),
+raw AS (SELECT id, unnest(regexp_extract_all(summary, """ + _WORD + r""")) AS tok
+        FROM papers WHERE summary IS NOT NULL),
+tf AS (SELECT id, lower(tok) AS term, count(*) AS tf FROM raw
+       WHERE tok NOT IN (SELECT word FROM stops) GROUP BY id, lower(tok)),
+bags AS (SELECT id, sum(tf) AS bag_size, count(*) AS terms, sum(tf * tf) AS sq
+         FROM tf GROUP BY id),
+qraw AS (SELECT query_id, lower(unnest(regexp_extract_all(text, """ + _WORD + r"""))) AS term
+         FROM search_queries),
+qf AS (SELECT query_id, term, count(*) AS qf FROM qraw
+       WHERE term NOT IN (SELECT word FROM stops) GROUP BY query_id, term),
+qs AS (SELECT q.query_id, coalesce(sum(qf), 0) AS qsize, count(qf.term) AS qterms,
+              coalesce(sum(qf * qf), 0) AS qsq
+       FROM search_queries q LEFT JOIN qf USING (query_id) GROUP BY q.query_id),
+pairs AS (SELECT qs.query_id, b.id, b.bag_size, b.terms, b.sq, qs.qsize, qs.qterms, qs.qsq,
+                 coalesce(o.shared, 0) AS shared, coalesce(o.dot, 0) AS dot
+          FROM qs CROSS JOIN bags b
+          LEFT JOIN (SELECT query_id, id, count(*) AS shared, sum(tf * qf) AS dot
+                     FROM tf JOIN qf USING (term) GROUP BY query_id, id) o
+            ON o.query_id = qs.query_id AND o.id = b.id),
+scores AS (SELECT *, 1 - shared / (bag_size + qsize - shared) AS distance,
+                  1 - shared / (terms + qterms - shared) AS set_distance,
+                  CASE WHEN qsq > 0 THEN dot / (sqrt(sq) * sqrt(qsq)) END AS cosine
+           FROM pairs)
+"""
+
+PAPER_TERM_FREQUENCIES_SQL = _SEARCH_SQL + "SELECT id, term, tf FROM tf"
+
+PAPER_JACCARD_DISTANCES_SQL = _SEARCH_SQL + r"""
+SELECT id, distance, set_distance FROM scores WHERE query_id = 0
+"""
+
+PAPER_COSINE_SCORES_SQL = _SEARCH_SQL + r"""
+SELECT id, CAST(dot AS BIGINT) AS dot, sqrt(sq) AS norm, sqrt(qsq) AS query_norm, cosine
+FROM scores WHERE query_id = 0
+"""
+
+MULTI_QUERY_JACCARD_SEARCH_SQL = _SEARCH_SQL + r"""
+SELECT query_id, arg_min(id, (distance, id)) AS id, min(distance) AS distance
+FROM scores GROUP BY query_id
+"""
+
+TOP_PAPERS_PER_QUERY_COSINE_SQL = _SEARCH_SQL + r"""
+SELECT query_id, rank, id, cosine FROM (
+    SELECT query_id, id, cosine,
+           CAST(row_number() OVER (PARTITION BY query_id ORDER BY cosine DESC, id DESC)
+                AS INTEGER) AS rank
+    FROM scores WHERE cosine IS NOT NULL)
+WHERE rank <= 10
+"""
+
+MULTI_QUERY_COSINE_SEARCH_SQL = _SEARCH_SQL + r"""
+SELECT query_id, id, cosine FROM (
+    SELECT query_id, id, cosine,
+           row_number() OVER (PARTITION BY query_id ORDER BY cosine DESC, id DESC) AS rank
+    FROM scores WHERE cosine IS NOT NULL)
+WHERE rank = 1
+"""

@@ -19,6 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.text import computed_once
 from millrace.sources.delimited import decode_fields
 
 FIELD_NAMES = ("invoice", "stock_code", "description", "quantity", "invoice_date",
@@ -48,6 +49,6 @@ def decoded_fields(line: Column) -> Column:
 
 def decode_invoice_lines(lines: DataFrame) -> DataFrame:
     """``src_file, loaded_at, <8 text fields>`` for every line that decodes."""
-    fields = lines.select("src_file", "loaded_at", decoded_fields(F.col("line")).alias("f"))
+    fields = computed_once(lines, ["src_file", "loaded_at"], "f", decoded_fields(F.col("line")))
     return fields.where(F.col("f").isNotNull()).select(
         "src_file", "loaded_at", *[F.col("f")[i].alias(n) for i, n in enumerate(FIELD_NAMES)])

@@ -5,10 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Tables of raw lines or records that grow with the data; the others (stop
+# words, stored queries, factor matrices) are small and fixed.
+GROWING_TABLES = frozenset({"invoice_lines", "title_lines", "papers", "matrix_lines"})
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over the session's parallelism when the scan yields
+    fewer partitions (a file holding a single row group is read by one task).
+
+    Large inputs already split into at least that many tasks and pass through
+    untouched, so no shuffle is added where parallelism is already there.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """The Parquet table ``name`` of ``tables_dir``."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    """The Parquet table ``name`` of ``tables_dir``; growing tables are spread."""
+    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    return spread(df) if name in GROWING_TABLES else df
 
 
 def stop_words(spark: SparkSession, tables_dir: str,

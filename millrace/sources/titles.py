@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.text import tab_fields
+from millrace.functions.text import computed_once, tab_fields
 
 
 def read_title_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -27,7 +27,7 @@ def read_title_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFra
 
 def parse_title_lines(lines: DataFrame) -> DataFrame:
     """``src_file, title_id, title_type, primary_title`` for lines with three fields."""
-    fields = lines.select("src_file", tab_fields("line").alias("f"))
+    fields = computed_once(lines, ["src_file"], "f", tab_fields("line"))
     return (fields.where(F.size("f") >= 3)
             .select("src_file",
                     F.col("f")[0].alias("title_id"),
