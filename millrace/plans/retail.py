@@ -245,3 +245,13 @@ SELECT * FROM (
     SELECT 'amount' AS metric, stock_code, name, CAST(quantity AS DECIMAL(38,6)) AS value
     FROM totals ORDER BY quantity DESC, stock_code, name LIMIT 1)
 """
+
+
+def customer_year_revenue_upsert(spark: SparkSession, tables_dir: str,
+                                 table_path: str | None = None) -> DataFrame:
+    """Customer-year spend kept by merging the retail files one landing date
+    at a time into a keyed table; returns the table after the last merge."""
+    from millrace.streaming.upserts import upsert_customer_year_revenue
+    table = upsert_customer_year_revenue(spark, _lines(spark, tables_dir),
+                                         table_path or work_area(spark, "customer-year-table"))
+    return table.read().select("year", "customer_id", "amount")

@@ -247,3 +247,13 @@ SELECT query_id, id, cosine FROM (
     FROM scores WHERE cosine IS NOT NULL)
 WHERE rank = 1
 """
+
+
+def paper_token_bags_upsert(spark: SparkSession, tables_dir: str,
+                            table_path: str | None = None) -> DataFrame:
+    """Token bags kept by merging paper files one at a time into a table keyed
+    by id; returns the table after the last merge."""
+    from millrace.streaming.upserts import upsert_paper_token_bags
+    table = upsert_paper_token_bags(spark, _papers(spark, tables_dir), _stops(spark, tables_dir),
+                                    table_path or work_area(spark, "token-bag-table"))
+    return table.read().select("id", "tokens", "size")
