@@ -257,3 +257,17 @@ def paper_token_bags_upsert(spark: SparkSession, tables_dir: str,
     table = upsert_paper_token_bags(spark, _papers(spark, tables_dir), _stops(spark, tables_dir),
                                     table_path or work_area(spark, "token-bag-table"))
     return table.read().select("id", "tokens", "size")
+
+
+def all_pairs_paper_jaccard(spark: SparkSession, tables_dir: str,
+                            threshold: float = 0.8) -> DataFrame:
+    """All pairs of paper ids whose distinct summary terms have set Jaccard >= 0.8."""
+    from millrace.operators.pairs import similar_pairs
+    return similar_pairs(_tf(spark, tables_dir), threshold)
+
+
+def near_duplicate_papers_approx(spark: SparkSession, tables_dir: str,
+                                 threshold: float = 0.8) -> DataFrame:
+    """Near-duplicate paper pairs found by MinHash banding, Jaccard verified."""
+    from millrace.operators.pairs import near_duplicate_pairs
+    return near_duplicate_pairs(_tf(spark, tables_dir), threshold)
