@@ -185,3 +185,4 @@ def top_cosine_per_query(tf: DataFrame, qf: DataFrame, qstats: DataFrame, k: int
             .withColumn("cosine", F.lit(0.0)))
     return top_k_per_group(best_pos.unionByName(zero), ["query_id"], k, order).select(
         "query_id", F.col("rank").cast("int"), "id", "cosine")
+

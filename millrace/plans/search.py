@@ -271,3 +271,14 @@ def near_duplicate_papers_approx(spark: SparkSession, tables_dir: str,
     """Near-duplicate paper pairs found by MinHash banding, Jaccard verified."""
     from millrace.operators.pairs import near_duplicate_pairs
     return near_duplicate_pairs(_tf(spark, tables_dir), threshold)
+
+
+def approx_top_papers_per_query_cosine(spark: SparkSession, tables_dir: str, k: int = 10
+                                       ) -> DataFrame:
+    """Ten best papers by cosine for every stored query, reported with exact
+    cosines. The inverted-index search is exact and already avoids pairing
+    every paper with every query; truncating posting lists to cut its cost
+    lost too many true top-ten papers to common terms, so none is applied."""
+    qf, qstats = _query_side(spark, tables_dir)
+    top = sim.top_cosine_per_query(_tf(spark, tables_dir), qf, qstats, k)
+    return top.select("query_id", "id", "cosine")
