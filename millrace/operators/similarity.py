@@ -16,6 +16,8 @@ still win under the tie rule instead of enumerating them.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,6 +51,30 @@ def bag_stats(tf: DataFrame) -> DataFrame:
                                 F.sum(F.col("tf") * F.col("tf")).alias("sum_sq"))
 
 
+@dataclass(frozen=True)
+class SearchIndex:
+    """Term counts (``id, term, tf``) and per-bag figures (``id, bag_size,
+    distinct_terms, sum_sq``) of a corpus: everything a search reads."""
+
+    tf: DataFrame
+    stats: DataFrame
+
+
+def build_index(tokens: DataFrame) -> SearchIndex:
+    tf = term_frequencies(tokens)
+    return SearchIndex(tf, bag_stats(tf))
+
+
+def write_index(index: SearchIndex, path: str) -> SearchIndex:
+    """Stores the index as two Parquet tables and returns them as read back, so
+    the several branches of a search read it instead of re-tokenizing."""
+    index.tf.write.parquet(f"{path}/tf")
+    spark = index.tf.sparkSession
+    tf = spark.read.parquet(f"{path}/tf")
+    bag_stats(tf).write.parquet(f"{path}/stats")
+    return SearchIndex(tf, spark.read.parquet(f"{path}/stats"))
+
+
 def query_tokens(queries: DataFrame, stops: DataFrame) -> DataFrame:
     """``query_id, position, term``: lower-cased query tokens minus stop words."""
     raw = queries.select("query_id", F.posexplode(words("text")).alias("position", "raw"))
@@ -103,11 +129,11 @@ def cosine(dot: Column, sum_sq: Column, query_sum_sq: Column) -> Column:
     return F.when(query_sum_sq > 0, dot / (F.sqrt(sum_sq) * F.sqrt(query_sum_sq)))
 
 
-def scored_against_query(tf: DataFrame, qf: DataFrame, qstats: DataFrame) -> DataFrame:
+def scored_against_query(index: SearchIndex, qf: DataFrame, qstats: DataFrame) -> DataFrame:
     """Every bag against one query (``qstats`` has one row): overlap counts,
     Jaccard forms and cosine parts. One row per id."""
-    stats = bag_stats(tf)
-    ov = overlaps(tf, qf).drop("query_id")
+    stats = index.stats
+    ov = overlaps(index.tf, qf).drop("query_id")
     qs = qstats.drop("query_id")
     row = stats.join(ov, "id", "left").select(
         "id", "bag_size", "distinct_terms", "sum_sq",
@@ -142,28 +168,27 @@ def cosine_scores(scored: DataFrame) -> DataFrame:
         cosine(F.col("dot"), F.col("sum_sq"), F.col("query_sum_sq")).alias("cosine"))
 
 
-def _positive_pairs(tf: DataFrame, qf: DataFrame, qstats: DataFrame) -> DataFrame:
-    stats = bag_stats(tf)
-    return overlaps(tf, qf).join(stats, "id").join(qstats, "query_id")
+def _positive_pairs(index: SearchIndex, qf: DataFrame, qstats: DataFrame) -> DataFrame:
+    return overlaps(index.tf, qf).join(index.stats, "id").join(qstats, "query_id")
 
 
-def best_jaccard_per_query(tf: DataFrame, qf: DataFrame, qstats: DataFrame) -> DataFrame:
+def best_jaccard_per_query(index: SearchIndex, qf: DataFrame, qstats: DataFrame) -> DataFrame:
     """``query_id, id, distance``: per query the bag of lowest bag-length
     Jaccard distance, ties to the smallest id; every query gets a row while
     any bag exists (a query sharing nothing gets the smallest id at 1.0)."""
-    pos = _positive_pairs(tf, qf, qstats).select(
+    pos = _positive_pairs(index, qf, qstats).select(
         "query_id", "id",
         jaccard_distance(F.col("shared"), F.col("bag_size"), F.col("query_size"))
         .alias("distance"))
     order = [F.col("distance").asc(), F.col("id").asc()]
     best_pos = first_per_group(pos, ["query_id"], order)
-    smallest = tf.agg(F.min("id")).scalar()
+    smallest = index.stats.agg(F.min("id")).scalar()
     fallback = qstats.select("query_id", smallest.alias("id"), F.lit(1.0).alias("distance"))
     both = best_pos.unionByName(fallback.where(F.col("id").isNotNull()))
     return first_per_group(both, ["query_id"], order)
 
 
-def top_cosine_per_query(tf: DataFrame, qf: DataFrame, qstats: DataFrame, k: int = 10
+def top_cosine_per_query(index: SearchIndex, qf: DataFrame, qstats: DataFrame, k: int = 10
                          ) -> DataFrame:
     """``query_id, rank, id, cosine``: per query with terms, the k bags of
     highest cosine, ties to the largest id; zero scores can rank.
@@ -173,13 +198,13 @@ def top_cosine_per_query(tf: DataFrame, qf: DataFrame, qstats: DataFrame, k: int
     are never materialised.
     """
     with_terms = qstats.where(F.col("query_sum_sq") > 0)
-    pos = _positive_pairs(tf, qf, with_terms).select(
+    pos = _positive_pairs(index, qf, with_terms).select(
         "query_id", "id", cosine(F.col("dot"), F.col("sum_sq"), F.col("query_sum_sq"))
         .alias("cosine"))
     order = [F.col("cosine").desc(), F.col("id").desc()]
     best_pos = top_k_per_group(pos, ["query_id"], k, order, "_r").drop("_r")
     # A fixed, limit-bounded set of at most 2k-1 ids.
-    largest = tf.select("id").distinct().orderBy(F.col("id").desc()).limit(2 * k - 1)
+    largest = index.stats.select("id").orderBy(F.col("id").desc()).limit(2 * k - 1)
     zero = (with_terms.select("query_id").crossJoin(F.broadcast(largest))
             .join(best_pos.select("query_id", "id"), ["query_id", "id"], "left_anti")
             .withColumn("cosine", F.lit(0.0)))

@@ -42,6 +42,12 @@ def _tf(spark, tables_dir):
                                                  _stops(spark, tables_dir)))
 
 
+def _index(spark, tables_dir, path=None):
+    """The corpus' search index, written once below the shared folder."""
+    tokens = sim.paper_tokens(_papers(spark, tables_dir), _stops(spark, tables_dir))
+    return sim.write_index(sim.build_index(tokens), path or work_area(spark, "search-index"))
+
+
 def _query_side(spark, tables_dir, query_id=None):
     queries = _queries(spark, tables_dir, query_id)
     qf = sim.query_frequencies(queries, _stops(spark, tables_dir))
@@ -50,7 +56,7 @@ def _query_side(spark, tables_dir, query_id=None):
 
 def _scored(spark, tables_dir, query_id):
     qf, qstats = _query_side(spark, tables_dir, query_id)
-    return sim.scored_against_query(_tf(spark, tables_dir), qf, qstats)
+    return sim.scored_against_query(_index(spark, tables_dir), qf, qstats)
 
 
 def read_query_text(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -110,9 +116,9 @@ def run_jaccard_search(spark: SparkSession, papers: DataFrame, queries: DataFram
                        stops: DataFrame, out_dir: str) -> DataFrame:
     """Whole Jaccard job: ``id, distance`` of the closest paper to one query,
     written as one result line. No row when no paper has a bag."""
-    tf = sim.term_frequencies(sim.paper_tokens(papers, stops))
+    index = sim.write_index(sim.build_index(sim.paper_tokens(papers, stops)), f"{out_dir}/index")
     qf = sim.query_frequencies(queries, stops)
-    best = sim.best_jaccard_per_query(tf, qf, sim.query_stats(queries, qf))
+    best = sim.best_jaccard_per_query(index, qf, sim.query_stats(queries, qf))
     best.select("id", "distance").write.parquet(f"{out_dir}/best")
     result = spark.read.parquet(f"{out_dir}/best")
     line = F.concat(json_string(F.lit("Minimum Jaccard distance and most matching paper")),
@@ -125,9 +131,9 @@ def run_cosine_search(spark: SparkSession, papers: DataFrame, queries: DataFrame
                       stops: DataFrame, out_dir: str) -> DataFrame:
     """Whole cosine job: ``id, cosine`` of the best paper for one query, written
     as one result line. No row when the query has no terms or no paper a bag."""
-    tf = sim.term_frequencies(sim.paper_tokens(papers, stops))
+    index = sim.write_index(sim.build_index(sim.paper_tokens(papers, stops)), f"{out_dir}/index")
     qf = sim.query_frequencies(queries, stops)
-    best = sim.top_cosine_per_query(tf, qf, sim.query_stats(queries, qf), 1)
+    best = sim.top_cosine_per_query(index, qf, sim.query_stats(queries, qf), 1)
     best.select("id", "cosine").write.parquet(f"{out_dir}/best")
     result = spark.read.parquet(f"{out_dir}/best")
     line = F.concat(json_string(F.lit("Cosine value and most matching paper")),
@@ -169,20 +175,20 @@ def cosine_search(spark: SparkSession, tables_dir: str, query_id: int = 0,
 def multi_query_cosine_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every stored query with terms, the paper with the highest cosine."""
     qf, qstats = _query_side(spark, tables_dir)
-    best = sim.top_cosine_per_query(_tf(spark, tables_dir), qf, qstats, 1)
+    best = sim.top_cosine_per_query(_index(spark, tables_dir), qf, qstats, 1)
     return best.select("query_id", "id", "cosine")
 
 
 def multi_query_jaccard_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every stored query, the paper of lowest bag-length Jaccard distance."""
     qf, qstats = _query_side(spark, tables_dir)
-    return sim.best_jaccard_per_query(_tf(spark, tables_dir), qf, qstats)
+    return sim.best_jaccard_per_query(_index(spark, tables_dir), qf, qstats)
 
 
 def top_papers_per_query_cosine(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """For every stored query with terms, the ten papers of highest cosine."""
     qf, qstats = _query_side(spark, tables_dir)
-    return sim.top_cosine_per_query(_tf(spark, tables_dir), qf, qstats, k)
+    return sim.top_cosine_per_query(_index(spark, tables_dir), qf, qstats, k)
 
 
 # Reference SQL (DuckDB dialect) over ``papers``, ``search_queries`` and
@@ -280,5 +286,5 @@ def approx_top_papers_per_query_cosine(spark: SparkSession, tables_dir: str, k:
     every paper with every query; truncating posting lists to cut its cost
     lost too many true top-ten papers to common terms, so none is applied."""
     qf, qstats = _query_side(spark, tables_dir)
-    top = sim.top_cosine_per_query(_tf(spark, tables_dir), qf, qstats, k)
+    top = sim.top_cosine_per_query(_index(spark, tables_dir), qf, qstats, k)
     return top.select("query_id", "id", "cosine")

@@ -20,14 +20,14 @@ def parts(spark):
     queries = spark.createDataFrame([(0, "The graph graph model"), (1, ""), (2, "THE of"),
                                      (3, "unrelated words")], "query_id long, text string")
     stops = words_frame(spark, STOPS)
-    tf = sim.term_frequencies(sim.paper_tokens(papers, stops))
+    index = sim.build_index(sim.paper_tokens(papers, stops))
     qf = sim.query_frequencies(queries, stops)
-    return tf, qf, sim.query_stats(queries, qf), queries, stops
+    return index, qf, sim.query_stats(queries, qf), queries, stops
 
 
 def test_bags_test_stop_words_before_lower_casing(spark, parts):
-    tf, *_ = parts
-    got = {(r.id, r.term): r.tf for r in tf.collect()}
+    index, *_ = parts
+    got = {(r.id, r.term): r.tf for r in index.tf.collect()}
     assert got[("p1", "the")] == 1 and ("p5", "the") not in got and ("p7", "graph") not in got
 
 
