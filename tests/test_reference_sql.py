@@ -59,16 +59,17 @@ def _same(want, got):
     return True
 
 
-@pytest.fixture(scope="module")
-def duck(sf001):
+def _duck(folder):
     con = duckdb.connect()
     for t in TABLES:
-        con.execute(f"create view {t} as select * from '{sf001}/{t}.parquet'")
+        con.execute(f"create view {t} as select * from '{folder}/{t}.parquet'")
     return con
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,sql,query", CASES, ids=[c[0] for c in CASES])
-def test_query_matches_reference_sql(spark, sf001, duck, name, sql, query):
-    want = sorted(duck.execute(sql).fetchall(), key=_key)
-    got = sorted((tuple(r) for r in query(spark, sf001).collect()), key=_key)
+def test_query_matches_reference_sql(spark, data_root, folder, name, sql, query):
+    path = f"{data_root}/{folder}"
+    want = sorted(_duck(path).execute(sql).fetchall(), key=_key)
+    got = sorted((tuple(r) for r in query(spark, path).collect()), key=_key)
     assert _same(want, got), name
