@@ -10,8 +10,8 @@ a file twice changes nothing.
 
 Reading folds the latest snapshot and the deltas after it with the table's
 ``combine`` (a grouped aggregate by key). A merge therefore writes only its
-own delta, and every ``compact_every`` versions a fresh snapshot bounds the
-number of deltas a read has to fold.
+own delta, and every ``compact_every`` versions a fresh snapshot (with the
+full ledger) bounds the number of deltas and commits a read has to fold.
 """
 
 from __future__ import annotations
@@ -87,20 +87,29 @@ class KeyedTable:
         return self.combine(rows)
 
     def ledger(self) -> DataFrame | None:
-        """``src_file`` of every merged file."""
+        """``src_file`` of every merged file: the full ledger stored with the
+        latest snapshot plus the commits after it."""
         versions = self.versions()
         if not versions:
             return None
-        return self.spark.read.parquet(*[f"{self._dir(v)}/commit" for v in versions])
+        base = max((v for v in versions
+                    if _exists(self.spark, f"{self._dir(v)}/ledger/_SUCCESS")), default=None)
+        parts = ([f"{self._dir(base)}/ledger"] if base is not None else []) + [
+            f"{self._dir(v)}/commit" for v in versions if base is None or v > base]
+        return self.spark.read.parquet(*parts)
 
     def pending_files(self, files: DataFrame) -> DataFrame:
         """The rows of ``files`` whose ``src_file`` is not merged yet."""
         old = self.ledger()
         return files if old is None else files.join(old.distinct(), "src_file", "left_anti")
 
-    def _commit(self, target: int, files: DataFrame) -> int:
-        (files.select("src_file").distinct().coalesce(1).write.mode("overwrite")
-         .parquet(f"{self._dir(target)}/commit"))
+    def _commit(self, target: int, files: DataFrame, full_ledger: bool = False) -> int:
+        files = files.select("src_file").distinct()
+        if full_ledger:
+            old = self.ledger()
+            merged = files if old is None else old.unionByName(files).distinct()
+            merged.write.mode("overwrite").parquet(f"{self._dir(target)}/ledger")
+        files.coalesce(1).write.mode("overwrite").parquet(f"{self._dir(target)}/commit")
         return target
 
     def merge(self, delta: DataFrame, files: DataFrame, version: int | None = None) -> int:
@@ -111,8 +120,8 @@ class KeyedTable:
             current = self.read()
             whole = self.combine(current.unionByName(delta.select(*current.columns)))
             whole.write.mode("overwrite").parquet(f"{self._dir(target)}/snapshot")
-        else:
-            delta.write.mode("overwrite").parquet(f"{self._dir(target)}/delta")
+            return self._commit(target, files, full_ledger=True)
+        delta.write.mode("overwrite").parquet(f"{self._dir(target)}/delta")
         return self._commit(target, files)
 
     def replace(self, data: DataFrame, files: DataFrame, version: int | None = None) -> int:

@@ -96,3 +96,17 @@ def test_upsert_resumes_and_ignores_merged_files(spark, scratch):
     assert table.version() == 3 and _totals(table) == WANT
     table = upsert_customer_year_revenue(spark, lines, path)
     assert table.version() == 3 and _totals(table) == WANT
+
+
+def test_compaction_keeps_table_and_ledger(spark, scratch):
+    path = os.path.join(scratch, "kt")
+    table = KeyedTable(spark, path, ["k"], sum_by(["k"], ["v"]), compact_every=3)
+    for n in range(1, 8):
+        delta = spark.createDataFrame([("a", 1), (f"k{n}", n)], "k string, v long")
+        files = spark.createDataFrame([(f"f{n}",)], "src_file string")
+        table.merge(delta, files)
+    got = {r.k: r.v for r in table.read().collect()}
+    assert got == {"a": 7, **{f"k{n}": n for n in range(1, 8)}}
+    assert sorted(r.src_file for r in table.ledger().collect()) == [f"f{n}" for n in range(1, 8)]
+    pending = table.pending_files(spark.createDataFrame([("f3",), ("f9",)], "src_file string"))
+    assert [r.src_file for r in pending.collect()] == ["f9"]
