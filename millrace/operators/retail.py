@@ -177,3 +177,20 @@ def approx_distinct_customers_per_year(valid: DataFrame, relative_error: float =
     rev = line_revenue(valid)
     return rev.groupBy("year").agg(
         F.approx_count_distinct("customer_id", relative_error).cast("double").alias("estimate"))
+
+
+def product_totals_per_country(valid: DataFrame) -> DataFrame:
+    """``country, stock_code, quantity, revenue``."""
+    return valid.groupBy("country", "stock_code").agg(_quantity_sum().alias("quantity"),
+                                                      _revenue_sum().alias("revenue"))
+
+
+def customer_returns_per_year(valid: DataFrame) -> DataFrame:
+    """``year, customer_id, return_lines, returned_quantity, returned_value``
+    over lines with a negative quantity (returns); values stay negative."""
+    returns = valid.where(F.col("quantity") < 0).withColumn(
+        "year", invoice_year(F.col("invoice_date")))
+    return returns.groupBy("year", F.coalesce("customer_id", F.lit("")).alias("customer_id")).agg(
+        F.count(F.lit(1)).alias("return_lines"),
+        _quantity_sum().alias("returned_quantity"),
+        _revenue_sum().alias("returned_value"))

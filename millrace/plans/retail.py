@@ -197,7 +197,8 @@ WITH decoded AS (
         CASE WHEN starts_with(r.quantity, '"') THEN replace(substr(r.quantity, 2, length(r.quantity) - 2), '""', '"') ELSE r.quantity END AS quantity,
         CASE WHEN starts_with(r.invoice_date, '"') THEN replace(substr(r.invoice_date, 2, length(r.invoice_date) - 2), '""', '"') ELSE r.invoice_date END AS invoice_date,
         CASE WHEN starts_with(r.price, '"') THEN replace(substr(r.price, 2, length(r.price) - 2), '""', '"') ELSE r.price END AS price,
-        CASE WHEN starts_with(r.customer_id, '"') THEN replace(substr(r.customer_id, 2, length(r.customer_id) - 2), '""', '"') ELSE r.customer_id END AS customer_id
+        CASE WHEN starts_with(r.customer_id, '"') THEN replace(substr(r.customer_id, 2, length(r.customer_id) - 2), '""', '"') ELSE r.customer_id END AS customer_id,
+        CASE WHEN starts_with(r.country, '"') THEN replace(substr(r.country, 2, length(r.country) - 2), '""', '"') ELSE r.country END AS country
     FROM decoded
 ), valid AS (
     SELECT *, CAST(trim(quantity, ' ') AS DECIMAL(18,3)) AS qty,
@@ -255,3 +256,39 @@ def customer_year_revenue_upsert(spark: SparkSession, tables_dir: str,
     table = upsert_customer_year_revenue(spark, _lines(spark, tables_dir),
                                          table_path or work_area(spark, "customer-year-table"))
     return table.read().select("year", "customer_id", "amount")
+
+
+def best_products_per_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per country, the stock code with the highest revenue and the one with the
+    highest quantity (ties to the smallest code)."""
+    totals = rt.product_totals_per_country(_valid(spark, tables_dir))
+    return rt.best_per_metric(totals, ["stock_code"], by=["country"])
+
+
+def customer_returns_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per customer and year, the number, quantity and value of return lines."""
+    return rt.customer_returns_per_year(_valid(spark, tables_dir))
+
+
+BEST_PRODUCTS_PER_COUNTRY_SQL = _VALID_LINES_SQL + r"""
+, totals AS (
+    SELECT country, stock_code, sum(qty) AS quantity, sum(qty * prc) AS revenue
+    FROM valid GROUP BY country, stock_code
+)
+SELECT country, metric, stock_code, value FROM (
+    SELECT country, 'revenue' AS metric, stock_code, CAST(revenue AS DECIMAL(38,6)) AS value,
+           row_number() OVER (PARTITION BY country ORDER BY revenue DESC, stock_code) AS r
+    FROM totals
+    UNION ALL
+    SELECT country, 'amount' AS metric, stock_code, CAST(quantity AS DECIMAL(38,6)) AS value,
+           row_number() OVER (PARTITION BY country ORDER BY quantity DESC, stock_code) AS r
+    FROM totals)
+WHERE r = 1
+"""
+
+CUSTOMER_RETURNS_PER_YEAR_SQL = _VALID_LINES_SQL + r"""
+SELECT year, customer_id, count(*) AS return_lines,
+       CAST(sum(qty) AS DECIMAL(38,3)) AS returned_quantity,
+       CAST(sum(qty * prc) AS DECIMAL(38,6)) AS returned_value
+FROM valid WHERE qty < 0 GROUP BY year, customer_id
+"""

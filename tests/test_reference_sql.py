@@ -23,6 +23,10 @@ CASES = [
     ("top_customers_per_year", retail.TOP_CUSTOMERS_PER_YEAR_SQL, retail.top_customers_per_year),
     ("product_totals", retail.PRODUCT_TOTALS_SQL, retail.product_totals),
     ("best_products", retail.BEST_PRODUCTS_SQL, retail.best_products),
+    ("best_products_per_country", retail.BEST_PRODUCTS_PER_COUNTRY_SQL,
+     retail.best_products_per_country),
+    ("customer_returns_per_year", retail.CUSTOMER_RETURNS_PER_YEAR_SQL,
+     retail.customer_returns_per_year),
     ("paper_term_frequencies", search.PAPER_TERM_FREQUENCIES_SQL, search.paper_term_frequencies),
     ("paper_jaccard_distances", search.PAPER_JACCARD_DISTANCES_SQL, search.paper_jaccard_distances),
     ("paper_cosine_scores", search.PAPER_COSINE_SCORES_SQL, search.paper_cosine_scores),
