@@ -57,9 +57,9 @@ def with_product_name(valid: DataFrame) -> DataFrame:
     return valid.withColumn("name", F.translate(F.coalesce("description", F.lit("")), ",", ""))
 
 
-def line_revenue(valid: DataFrame) -> DataFrame:
-    """``year, customer_id, stock_code, revenue`` per valid line."""
-    return valid.select(invoice_year(F.col("invoice_date")).alias("year"),
+def line_revenue(valid: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """``*keep, year, customer_id, stock_code, revenue`` per valid line."""
+    return valid.select(*keep, invoice_year(F.col("invoice_date")).alias("year"),
                         F.coalesce("customer_id", F.lit("")).alias("customer_id"),
                         "stock_code",
                         (F.col("quantity") * F.col("price")).cast(REVENUE).alias("revenue"))
@@ -73,10 +73,11 @@ def _quantity_sum() -> Column:
     return F.sum("quantity").cast(QUANTITY_TOTAL)
 
 
-def customer_year_revenue(valid: DataFrame) -> DataFrame:
-    """``year, customer_id, amount``: exact spend per customer and year."""
-    rev = line_revenue(valid)
-    return rev.groupBy("year", "customer_id").agg(F.sum("revenue").cast(REVENUE).alias("amount"))
+def customer_year_revenue(valid: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``*by, year, customer_id, amount``: exact spend per customer and year."""
+    rev = line_revenue(valid, by)
+    return rev.groupBy(*by, "year", "customer_id").agg(
+        F.sum("revenue").cast(REVENUE).alias("amount"))
 
 
 def customer_revenue(valid: DataFrame) -> DataFrame:

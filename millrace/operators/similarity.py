@@ -16,6 +16,7 @@ still win under the tie rule instead of enumerating them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -25,18 +26,18 @@ from millrace.functions.text import words
 from millrace.operators.ranking import first_per_group, top_k_per_group
 
 
-def paper_tokens(papers: DataFrame, stops: DataFrame) -> DataFrame:
-    """``id, term``: one row per kept token occurrence of every record's summary."""
+def paper_tokens(papers: DataFrame, stops: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """``*keep, id, term``: one row per kept token occurrence of every record's summary."""
     raw = papers.where(F.col("summary").isNotNull()).select(
-        "id", F.explode(words("summary")).alias("raw"))
+        *keep, "id", F.explode(words("summary")).alias("raw"))
     kept = raw.join(stops.select(F.col("word").alias("raw")), "raw", "left_anti")
-    return kept.select("id", F.lower("raw").alias("term"))
+    return kept.select(*keep, "id", F.lower("raw").alias("term"))
 
 
-def token_bags(tokens: DataFrame) -> DataFrame:
-    """``id, tokens, size``: each id's bag sorted ascending, repeats kept."""
-    return tokens.groupBy("id").agg(F.sort_array(F.collect_list("term")).alias("tokens"),
-                                    F.count(F.lit(1)).alias("size"))
+def token_bags(tokens: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``*by, id, tokens, size``: each id's bag sorted ascending, repeats kept."""
+    return tokens.groupBy(*by, "id").agg(F.sort_array(F.collect_list("term")).alias("tokens"),
+                                         F.count(F.lit(1)).alias("size"))
 
 
 def term_frequencies(tokens: DataFrame) -> DataFrame:

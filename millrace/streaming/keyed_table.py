@@ -1,45 +1,34 @@
-"""A keyed table kept as committed Parquet versions in a shared folder.
-
-Version n lives in ``<path>/v<n>/`` and holds either ``delta`` (the rows one
-merge adds) or ``snapshot`` (the whole table), plus ``commit``: the source
-files merged by that version, written last. A version counts only once its
-commit has finished, so a stop at any point leaves the committed versions
-intact and a rerun rewrites just the unfinished one. The ledger of merged
-files is the union of all commits; files found there are skipped, so merging
-a file twice changes nothing.
-
-Reading folds the latest snapshot and the deltas after it with the table's
-``combine`` (a grouped aggregate by key). A merge therefore writes only its
-own delta, and every ``compact_every`` versions a fresh snapshot (with the
-full ledger) bounds the number of deltas and commits a read has to fold.
+"""A keyed table kept as committed versions in a shared folder.
+
+Layout below ``path``:
+
+* ``deltas/version=N``    rows that version N folds into the table;
+* ``snapshots/version=N`` the whole table as of version N (every
+  ``compact_every`` versions), with ``ledgers/version=N`` listing every
+  source file merged up to N;
+* ``commits/N``           the source files merged by version N, one per line,
+  written last (to a temporary name, then renamed).
+
+A version counts only once its commit file exists, so a stop at any point
+leaves the committed versions intact and a rerun rewrites only unfinished
+ones. The ledger of merged files is the latest stored ledger plus the commits
+after it; files found there are skipped, so merging a file twice changes
+nothing. Reading folds the latest snapshot and the later deltas with the
+table's ``combine`` (a grouped aggregate by key).
+
+Many pending batches are merged with one pass over their input: all their
+deltas are written by a single job, partitioned by version, and the versions
+are then committed in order.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return fs.exists(p)
-
-
-def _child_dirs(spark: SparkSession, path: str) -> list[str]:
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
-
-
 def sum_by(keys: list[str], values: list[str]) -> Callable[[DataFrame], DataFrame]:
     """Combine for additive tables: values of equal keys are added."""
     def combine(rows: DataFrame) -> DataFrame:
@@ -48,6 +37,39 @@ def sum_by(keys: list[str], values: list[str]) -> Callable[[DataFrame], DataFram
     return combine
 
 
+class _Files:
+    """Small file-system operations through the session's Hadoop configuration."""
+
+    def __init__(self, spark: SparkSession):
+        self.jvm = spark.sparkContext._jvm
+        self.conf = spark.sparkContext._jsc.hadoopConfiguration()
+
+    def _fs(self, path: str):
+        p = self.jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(self.conf), p
+
+    def exists(self, path: str) -> bool:
+        fs, p = self._fs(path)
+        return fs.exists(p)
+
+    def names(self, folder: str) -> list[str]:
+        fs, p = self._fs(folder)
+        return [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+
+    def write_text(self, path: str, lines: Sequence[str]) -> None:
+        """Writes ``lines`` under a temporary name, then renames it into place."""
+        folder, name = path.rsplit("/", 1)
+        fs, tmp = self._fs(f"{folder}/_{name}.tmp")
+        out = fs.create(tmp, True)
+        out.write(bytearray("".join(f"{ln}\n" for ln in lines), "utf-8"))
+        out.close()
+        _, final = self._fs(path)
+        if fs.exists(final):
+            fs.delete(final, False)
+        if not fs.rename(tmp, final):
+            raise IOError(f"could not commit {path}")
+
+
 class KeyedTable:
     """Versions of one keyed table below ``path``."""
 
@@ -57,75 +79,91 @@ class KeyedTable:
         self.spark, self.path, self.keys = spark, path.rstrip("/"), list(keys)
         self.combine = combine
         self.compact_every = compact_every
+        self.files = _Files(spark)
 
-    def _dir(self, version: int) -> str:
-        return f"{self.path}/v{version:09d}"
+    def _part(self, kind: str, version: int) -> str:
+        return f"{self.path}/{kind}/version={version}"
 
     def versions(self) -> list[int]:
         """Committed versions, ascending."""
-        return sorted(int(name[1:]) for name in _child_dirs(self.spark, self.path)
-                      if name.startswith("v") and name[1:].isdigit()
-                      and _exists(self.spark, f"{self.path}/{name}/commit/_SUCCESS"))
+        return sorted(int(n) for n in self.files.names(f"{self.path}/commits") if n.isdigit())
 
     def version(self) -> int:
         """The last committed version, 0 when nothing was committed."""
         return max(self.versions(), default=0)
 
-    def read(self) -> DataFrame | None:
-        versions = self.versions()
+    def _fold(self, versions: list[int]) -> DataFrame | None:
+        """The table as of the last of ``versions`` (their deltas may be uncommitted)."""
         if not versions:
             return None
-        base = max((v for v in versions
-                    if _exists(self.spark, f"{self._dir(v)}/snapshot/_SUCCESS")), default=None)
-        parts = ([f"{self._dir(base)}/snapshot"] if base is not None else []) + [
-            f"{self._dir(v)}/delta" for v in versions if base is None or v > base]
-        rows = self.spark.read.parquet(*parts)
+        base = max((v for v in versions if self.files.exists(
+            f"{self._part('snapshots', v)}/_SUCCESS")), default=None)
+        parts = ([self._part("snapshots", base)] if base is not None else []) + [
+            self._part("deltas", v) for v in versions if base is None or v > base]
+        rows = self.spark.read.parquet(*parts).drop("version")
         if len(parts) == 1 and base is not None:
             return rows
         if self.combine is None:
             raise ValueError("a table with deltas needs a combine function")
         return self.combine(rows)
 
+    def read(self) -> DataFrame | None:
+        return self._fold(self.versions())
+
     def ledger(self) -> DataFrame | None:
-        """``src_file`` of every merged file: the full ledger stored with the
-        latest snapshot plus the commits after it."""
+        """``src_file`` of every merged file."""
         versions = self.versions()
         if not versions:
             return None
-        base = max((v for v in versions
-                    if _exists(self.spark, f"{self._dir(v)}/ledger/_SUCCESS")), default=None)
-        parts = ([f"{self._dir(base)}/ledger"] if base is not None else []) + [
-            f"{self._dir(v)}/commit" for v in versions if base is None or v > base]
-        return self.spark.read.parquet(*parts)
+        base = max((v for v in versions if self.files.exists(
+            f"{self._part('ledgers', v)}/_SUCCESS")), default=None)
+        later = [f"{self.path}/commits/{v}" for v in versions if base is None or v > base]
+        parts = []
+        if base is not None:
+            parts.append(self.spark.read.parquet(self._part("ledgers", base)))
+        if later:
+            parts.append(self.spark.read.text(later).select(F.col("value").alias("src_file")))
+        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
     def pending_files(self, files: DataFrame) -> DataFrame:
         """The rows of ``files`` whose ``src_file`` is not merged yet."""
         old = self.ledger()
         return files if old is None else files.join(old.distinct(), "src_file", "left_anti")
 
-    def _commit(self, target: int, files: DataFrame, full_ledger: bool = False) -> int:
-        files = files.select("src_file").distinct()
-        if full_ledger:
+    def _commit(self, version: int, files: Sequence[str]) -> int:
+        if version % self.compact_every == 0:
+            history = self.versions() + [version]
+            self._fold(history).write.mode("overwrite").parquet(self._part("snapshots", version))
             old = self.ledger()
-            merged = files if old is None else old.unionByName(files).distinct()
-            merged.write.mode("overwrite").parquet(f"{self._dir(target)}/ledger")
-        files.coalesce(1).write.mode("overwrite").parquet(f"{self._dir(target)}/commit")
-        return target
+            new = self.spark.createDataFrame([(f,) for f in files], "src_file string")
+            ledger = new if old is None else old.unionByName(new)
+            ledger.distinct().write.mode("overwrite").parquet(self._part("ledgers", version))
+        self.files.write_text(f"{self.path}/commits/{version}", files)
+        return version
 
-    def merge(self, delta: DataFrame, files: DataFrame, version: int | None = None) -> int:
+    def merge(self, delta: DataFrame, files: Sequence[str], version: int | None = None) -> int:
         """Commits ``delta`` (rows to fold into the table) as the next version,
-        or as a snapshot when compaction is due; returns the version."""
+        or as ``version``; returns the version."""
         target = version if version is not None else self.version() + 1
-        if target % self.compact_every == 0 and self.version() > 0:
-            current = self.read()
-            whole = self.combine(current.unionByName(delta.select(*current.columns)))
-            whole.write.mode("overwrite").parquet(f"{self._dir(target)}/snapshot")
-            return self._commit(target, files, full_ledger=True)
-        delta.write.mode("overwrite").parquet(f"{self._dir(target)}/delta")
+        delta.write.mode("overwrite").parquet(self._part("deltas", target))
         return self._commit(target, files)
 
-    def replace(self, data: DataFrame, files: DataFrame, version: int | None = None) -> int:
+    def merge_many(self, deltas: DataFrame, files: dict[int, Sequence[str]]) -> int:
+        """Commits several versions at once: ``deltas`` carries a ``version``
+        column, ``files`` the source files of each version. One job writes all
+        deltas; versions are then committed in ascending order."""
+        if not files:
+            return self.version()
+        (deltas.repartition("version").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("version")
+         .parquet(f"{self.path}/deltas"))
+        for v in sorted(files):
+            self._commit(v, files[v])
+        return max(files)
+
+    def replace(self, data: DataFrame, files: Sequence[str], version: int | None = None) -> int:
         """Commits ``data`` as the whole table (a snapshot)."""
         target = version if version is not None else self.version() + 1
-        data.write.mode("overwrite").parquet(f"{self._dir(target)}/snapshot")
-        return self._commit(target, files)
+        data.write.mode("overwrite").parquet(self._part("snapshots", target))
+        self.files.write_text(f"{self.path}/commits/{target}", files)
+        return target

@@ -37,6 +37,11 @@ def _run(stream: DataFrame, handler, checkpoint: str, once: bool) -> StreamingQu
     return writer.start()
 
 
+def _files(batch: DataFrame) -> list[str]:
+    """The names of the files in a micro-batch (a short list)."""
+    return [r.src_file for r in batch.select("src_file").distinct().collect()]
+
+
 def _already_done(table: KeyedTable, batch_id: int) -> bool:
     return table.version() >= batch_id + 1
 
@@ -52,7 +57,7 @@ def keyword_count_stream(spark: SparkSession, landing: str, stops: DataFrame, ta
             return
         titles = kw.titles_of_types(parse_title_lines(batch), types)
         counts = kw.keyword_counts(kw.keyword_tokens(titles, stops, keep=()))
-        table.merge(counts, batch.select("src_file"), version=batch_id + 1)
+        table.merge(counts, _files(batch), version=batch_id + 1)
 
     return _run(_file_stream(spark, landing, files_per_batch), merge, checkpoint, once)
 
@@ -75,11 +80,11 @@ def customer_revenue_stream(spark: SparkSession, landing: str, table_path: str,
                 (rt.rejected_lines(checked).write.mode("overwrite")
                  .parquet(f"{quarantine_path}/batch={batch_id}"))
                 totals = rt.customer_year_revenue(rt.valid_lines(checked))
-                table.merge(totals, batch.select("src_file"), version=batch_id + 1)
+                table.merge(totals, _files(batch), version=batch_id + 1)
             finally:
                 checked.unpersist()
         if top is not None and not _already_done(top, batch_id):
             ranked = rt.top_customers_per_year(table.read(), k).drop("report")
-            top.replace(ranked, batch.select("src_file"), version=batch_id + 1)
+            top.replace(ranked, _files(batch), version=batch_id + 1)
 
     return _run(_file_stream(spark, landing, files_per_batch), merge, checkpoint, once)

@@ -28,6 +28,16 @@ def _pending_batches(table: KeyedTable, files: DataFrame) -> list[list[str]]:
     return [batches[b] for b in sorted(batches)]
 
 
+def _versions(spark: SparkSession, table: KeyedTable, batches: list[list[str]]
+              ) -> tuple[DataFrame, dict[int, list[str]]]:
+    """Version numbers for the pending batches, as a ``src_file, version``
+    table (one row per pending file) and as a dict for the commits."""
+    start = table.version() + 1
+    files = {start + n: batch for n, batch in enumerate(batches)}
+    rows = [(f, v) for v, batch in files.items() for f in batch]
+    return spark.createDataFrame(rows, "src_file string, version int"), files
+
+
 def merge_bags(rows: DataFrame) -> DataFrame:
     """Combine for token bags: an id's bags are concatenated and re-sorted."""
     return rows.groupBy("id").agg(F.sort_array(F.flatten(F.collect_list("tokens"))).alias("tokens"),
@@ -37,29 +47,37 @@ def merge_bags(rows: DataFrame) -> DataFrame:
 def upsert_customer_year_revenue(spark: SparkSession, lines: DataFrame, table_path: str,
                                  max_batches: int | None = None) -> KeyedTable:
     """Merges retail lines (``src_file, loaded_at, line``) into a
-    ``year, customer_id, amount`` table, one batch per landing date."""
+    ``year, customer_id, amount`` table, one version per landing date.
+
+    The pending dates are merged with one pass over their lines: each line's
+    file names its version, totals are grouped by version, and the versions
+    are committed in date order.
+    """
     table = KeyedTable(spark, table_path, CUSTOMER_YEAR_KEYS,
                        sum_by(CUSTOMER_YEAR_KEYS, ["amount"]))
     files = lines.select(F.to_date("loaded_at").alias("batch"), "src_file")
-    for n, batch_files in enumerate(_pending_batches(table, files)):
-        if max_batches is not None and n >= max_batches:
-            break
-        batch = lines.where(F.col("src_file").isin(batch_files))
-        totals = rt.customer_year_revenue(rt.valid_lines(rt.checked_lines(batch)))
-        table.merge(totals, spark.createDataFrame([(f,) for f in batch_files], "src_file string"))
+    batches = _pending_batches(table, files)[:max_batches]
+    if not batches:
+        return table
+    assignment, commits = _versions(spark, table, batches)
+    pending = lines.join(assignment, "src_file")
+    valid = rt.valid_lines(rt.checked_lines(pending)).join(assignment, "src_file")
+    table.merge_many(rt.customer_year_revenue(valid, by=["version"]), commits)
     return table
 
 
 def upsert_paper_token_bags(spark: SparkSession, papers: DataFrame, stops: DataFrame,
                             table_path: str, max_batches: int | None = None) -> KeyedTable:
     """Merges paper records (with ``src_file``) into an ``id, tokens, size``
-    table one file at a time in file order, appending tokens to existing ids."""
+    table one file per version in file order, appending tokens to existing
+    ids; pending files are merged with one pass over their records."""
     table = KeyedTable(spark, table_path, ["id"], merge_bags)
     files = papers.select(F.col("src_file").alias("batch"), "src_file")
-    for n, batch_files in enumerate(_pending_batches(table, files)):
-        if max_batches is not None and n >= max_batches:
-            break
-        batch = papers.where(F.col("src_file").isin(batch_files))
-        bags = sim.token_bags(sim.paper_tokens(batch, stops))
-        table.merge(bags, spark.createDataFrame([(f,) for f in batch_files], "src_file string"))
+    batches = _pending_batches(table, files)[:max_batches]
+    if not batches:
+        return table
+    assignment, commits = _versions(spark, table, batches)
+    pending = papers.join(assignment, "src_file")
+    bags = sim.token_bags(sim.paper_tokens(pending, stops, keep=["version"]), by=["version"])
+    table.merge_many(bags, commits)
     return table

@@ -103,8 +103,7 @@ def test_compaction_keeps_table_and_ledger(spark, scratch):
     table = KeyedTable(spark, path, ["k"], sum_by(["k"], ["v"]), compact_every=3)
     for n in range(1, 8):
         delta = spark.createDataFrame([("a", 1), (f"k{n}", n)], "k string, v long")
-        files = spark.createDataFrame([(f"f{n}",)], "src_file string")
-        table.merge(delta, files)
+        table.merge(delta, [f"f{n}"])
     got = {r.k: r.v for r in table.read().collect()}
     assert got == {"a": 7, **{f"k{n}": n for n in range(1, 8)}}
     assert sorted(r.src_file for r in table.ledger().collect()) == [f"f{n}" for n in range(1, 8)]
