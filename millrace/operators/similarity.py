@@ -182,10 +182,9 @@ def best_jaccard_per_query(index: SearchIndex, qf: DataFrame, qstats: DataFrame)
         jaccard_distance(F.col("shared"), F.col("bag_size"), F.col("query_size"))
         .alias("distance"))
     order = [F.col("distance").asc(), F.col("id").asc()]
-    best_pos = first_per_group(pos, ["query_id"], order)
     smallest = index.stats.agg(F.min("id")).scalar()
     fallback = qstats.select("query_id", smallest.alias("id"), F.lit(1.0).alias("distance"))
-    both = best_pos.unionByName(fallback.where(F.col("id").isNotNull()))
+    both = pos.unionByName(fallback.where(F.col("id").isNotNull()))
     return first_per_group(both, ["query_id"], order)
 
 

@@ -29,11 +29,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def stop_words(spark: SparkSession, tables_dir: str,
                languages: tuple[str, ...] | None = None) -> DataFrame:
-    """Distinct stop words (column ``word``) of the given languages, or of all.
+    """Stop words (column ``word``) of the given languages, or of all.
 
-    A word listed under several languages appears once.
+    A word listed under several languages appears once per language; the
+    list only feeds anti-joins and sets, where repeats change nothing, so no
+    shuffle is spent on removing them.
     """
     words = read_table(spark, tables_dir, "stop_words")
     if languages is not None:
         words = words.where(F.col("lang").isin(list(languages)))
-    return words.select("word").where(F.col("word").isNotNull()).distinct()
+    return words.select("word").where(F.col("word").isNotNull())

@@ -1,28 +1,29 @@
 """A keyed table kept as committed versions in a shared folder.
 
-Layout below ``path``:
-
-* ``deltas/version=N``    rows that version N folds into the table;
-* ``snapshots/version=N`` the whole table as of version N (every
-  ``compact_every`` versions), with ``ledgers/version=N`` listing every
-  source file merged up to N;
-* ``commits/N``           the source files merged by version N, one per line,
-  written last (to a temporary name, then renamed).
-
-A version counts only once its commit file exists, so a stop at any point
-leaves the committed versions intact and a rerun rewrites only unfinished
-ones. The ledger of merged files is the latest stored ledger plus the commits
-after it; files found there are skipped, so merging a file twice changes
-nothing. Reading folds the latest snapshot and the later deltas with the
-table's ``combine`` (a grouped aggregate by key).
-
-Many pending batches are merged with one pass over their input: all their
-deltas are written by a single job, partitioned by version, and the versions
-are then committed in order.
+Every write goes to a new folder named after its attempt, and nothing is
+ever overwritten or removed. A version exists once its commit file
+``commits/N`` does; the commit lists the folders that make up the version
+(lines ``<TAB>kind<TAB>folder``) and the source files it merged (one per
+line). The commit is written last, under a temporary name and then renamed,
+so a stop at any point leaves the committed versions intact; folders of an
+attempt that never committed are simply never read.
+
+Version kinds: ``delta`` (rows to fold into the table), ``snapshot`` (the
+whole table, every ``compact_every`` versions, with ``ledger``: every source
+file merged so far), and any extra folders a job attaches (a quarantine).
+Reading folds the latest snapshot and the later deltas with the table's
+``combine`` (a grouped aggregate by key). The ledger is the latest stored
+ledger plus the source files of later commits; files found there are
+skipped, so merging a file twice changes nothing.
+
+Many pending batches are merged with one pass over their input: one job
+writes all their deltas, partitioned by version, and the versions are then
+committed in order.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,26 +49,32 @@ class _Files:
         p = self.jvm.org.apache.hadoop.fs.Path(path)
         return p.getFileSystem(self.conf), p
 
-    def exists(self, path: str) -> bool:
-        fs, p = self._fs(path)
-        return fs.exists(p)
-
     def names(self, folder: str) -> list[str]:
         fs, p = self._fs(folder)
         return [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
 
-    def write_text(self, path: str, lines: Sequence[str]) -> None:
-        """Writes ``lines`` under a temporary name, then renames it into place."""
+    def read_lines(self, path: str) -> list[str]:
+        fs, p = self._fs(path)
+        stream = fs.open(p)
+        reader = self.jvm.java.io.BufferedReader(self.jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        lines = []
+        line = reader.readLine()
+        while line is not None:
+            lines.append(line)
+            line = reader.readLine()
+        reader.close()
+        return lines
+
+    def publish(self, path: str, lines: Sequence[str]) -> bool:
+        """Writes ``lines`` under a fresh temporary name and renames it to
+        ``path``; False when ``path`` already exists (nothing is replaced)."""
         folder, name = path.rsplit("/", 1)
-        fs, tmp = self._fs(f"{folder}/_{name}.tmp")
-        out = fs.create(tmp, True)
+        fs, tmp = self._fs(f"{folder}/_{name}.{uuid.uuid4().hex}.tmp")
+        out = fs.create(tmp, False)
         out.write(bytearray("".join(f"{ln}\n" for ln in lines), "utf-8"))
         out.close()
         _, final = self._fs(path)
-        if fs.exists(final):
-            fs.delete(final, False)
-        if not fs.rename(tmp, final):
-            raise IOError(f"could not commit {path}")
+        return not fs.exists(final) and fs.rename(tmp, final)
 
 
 class KeyedTable:
@@ -81,8 +88,8 @@ class KeyedTable:
         self.compact_every = compact_every
         self.files = _Files(spark)
 
-    def _part(self, kind: str, version: int) -> str:
-        return f"{self.path}/{kind}/version={version}"
+    def _attempt(self, kind: str) -> str:
+        return f"{self.path}/{kind}/{uuid.uuid4().hex}"
 
     def versions(self) -> list[int]:
         """Committed versions, ascending."""
@@ -92,61 +99,86 @@ class KeyedTable:
         """The last committed version, 0 when nothing was committed."""
         return max(self.versions(), default=0)
 
-    def _fold(self, versions: list[int]) -> DataFrame | None:
-        """The table as of the last of ``versions`` (their deltas may be uncommitted)."""
-        if not versions:
+    def _commit_of(self, version: int) -> tuple[dict[str, str], list[str]]:
+        parts, sources = {}, []
+        for line in self.files.read_lines(f"{self.path}/commits/{version}"):
+            if line.startswith("\t"):
+                _, kind, folder = line.split("\t", 2)
+                parts[kind] = folder
+            elif line:
+                sources.append(line)
+        return parts, sources
+
+    def _chain(self, kind: str, upto: int | None = None
+               ) -> tuple[str | None, list[tuple[int, dict[str, str], list[str]]]]:
+        """The latest committed folder of ``kind`` (at or before ``upto``) and
+        the commits after it, newest last."""
+        later = []
+        for v in sorted((v for v in self.versions() if upto is None or v <= upto), reverse=True):
+            parts, sources = self._commit_of(v)
+            if kind in parts:
+                return parts[kind], list(reversed(later))
+            later.append((v, parts, sources))
+        return None, list(reversed(later))
+
+    def _fold(self, base: str | None, deltas: list[str]) -> DataFrame | None:
+        parts = ([base] if base else []) + deltas
+        if not parts:
             return None
-        base = max((v for v in versions if self.files.exists(
-            f"{self._part('snapshots', v)}/_SUCCESS")), default=None)
-        parts = ([self._part("snapshots", base)] if base is not None else []) + [
-            self._part("deltas", v) for v in versions if base is None or v > base]
-        rows = self.spark.read.parquet(*parts).drop("version")
-        if len(parts) == 1 and base is not None:
+        rows = self.spark.read.parquet(*parts)
+        if not deltas:
             return rows
         if self.combine is None:
             raise ValueError("a table with deltas needs a combine function")
         return self.combine(rows)
 
     def read(self) -> DataFrame | None:
-        return self._fold(self.versions())
+        base, later = self._chain("snapshot")
+        return self._fold(base, [p["delta"] for _, p, _ in later if "delta" in p])
+
+    def attached(self, kind: str) -> DataFrame | None:
+        """The union of the extra folders of ``kind`` over all committed versions."""
+        folders = [p[kind] for v in self.versions() for p in [self._commit_of(v)[0]] if kind in p]
+        return self.spark.read.parquet(*folders) if folders else None
 
     def ledger(self) -> DataFrame | None:
         """``src_file`` of every merged file."""
-        versions = self.versions()
-        if not versions:
-            return None
-        base = max((v for v in versions if self.files.exists(
-            f"{self._part('ledgers', v)}/_SUCCESS")), default=None)
-        later = [f"{self.path}/commits/{v}" for v in versions if base is None or v > base]
-        parts = []
-        if base is not None:
-            parts.append(self.spark.read.parquet(self._part("ledgers", base)))
-        if later:
-            parts.append(self.spark.read.text(later).select(F.col("value").alias("src_file")))
-        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        base, later = self._chain("ledger")
+        sources = [s for _, _, ss in later for s in ss]
+        new = self.spark.createDataFrame([(s,) for s in sources], "src_file string")
+        if base is None:
+            return new if self.versions() else None
+        return self.spark.read.parquet(base).unionByName(new)
 
     def pending_files(self, files: DataFrame) -> DataFrame:
         """The rows of ``files`` whose ``src_file`` is not merged yet."""
         old = self.ledger()
         return files if old is None else files.join(old.distinct(), "src_file", "left_anti")
 
-    def _commit(self, version: int, files: Sequence[str]) -> int:
-        if version % self.compact_every == 0:
-            history = self.versions() + [version]
-            self._fold(history).write.mode("overwrite").parquet(self._part("snapshots", version))
+    def _commit(self, version: int, parts: dict[str, str], files: Sequence[str]) -> int:
+        if version % self.compact_every == 0 and "delta" in parts:
+            base, later = self._chain("snapshot", version - 1)
+            deltas = [p["delta"] for _, p, _ in later if "delta" in p] + [parts["delta"]]
+            snapshot = self._attempt("snapshots")
+            self._fold(base, deltas).write.parquet(snapshot)
             old = self.ledger()
             new = self.spark.createDataFrame([(f,) for f in files], "src_file string")
-            ledger = new if old is None else old.unionByName(new)
-            ledger.distinct().write.mode("overwrite").parquet(self._part("ledgers", version))
-        self.files.write_text(f"{self.path}/commits/{version}", files)
+            ledger = self._attempt("ledgers")
+            (new if old is None else old.unionByName(new)).distinct().write.parquet(ledger)
+            parts = {**parts, "snapshot": snapshot, "ledger": ledger}
+        lines = [f"\t{kind}\t{folder}" for kind, folder in parts.items()] + list(files)
+        if not self.files.publish(f"{self.path}/commits/{version}", lines):
+            raise RuntimeError(f"version {version} of {self.path} was committed meanwhile")
         return version
 
-    def merge(self, delta: DataFrame, files: Sequence[str], version: int | None = None) -> int:
+    def merge(self, delta: DataFrame, files: Sequence[str], version: int | None = None,
+              attach: dict[str, str] | None = None) -> int:
         """Commits ``delta`` (rows to fold into the table) as the next version,
-        or as ``version``; returns the version."""
+        or as ``version``, with extra folders ``attach``; returns the version."""
         target = version if version is not None else self.version() + 1
-        delta.write.mode("overwrite").parquet(self._part("deltas", target))
-        return self._commit(target, files)
+        folder = self._attempt("deltas")
+        delta.write.parquet(folder)
+        return self._commit(target, {"delta": folder, **(attach or {})}, files)
 
     def merge_many(self, deltas: DataFrame, files: dict[int, Sequence[str]]) -> int:
         """Commits several versions at once: ``deltas`` carries a ``version``
@@ -154,16 +186,18 @@ class KeyedTable:
         deltas; versions are then committed in ascending order."""
         if not files:
             return self.version()
-        (deltas.repartition("version").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("version")
-         .parquet(f"{self.path}/deltas"))
+        folder = self._attempt("deltas")
+        deltas.repartition("version").write.partitionBy("version").parquet(folder)
         for v in sorted(files):
-            self._commit(v, files[v])
+            self._commit(v, {"delta": f"{folder}/version={v}"}, files[v])
         return max(files)
 
     def replace(self, data: DataFrame, files: Sequence[str], version: int | None = None) -> int:
         """Commits ``data`` as the whole table (a snapshot)."""
         target = version if version is not None else self.version() + 1
-        data.write.mode("overwrite").parquet(self._part("snapshots", target))
-        self.files.write_text(f"{self.path}/commits/{target}", files)
+        folder = self._attempt("snapshots")
+        data.write.parquet(folder)
+        lines = [f"\tsnapshot\t{folder}"] + list(files)
+        if not self.files.publish(f"{self.path}/commits/{target}", lines):
+            raise RuntimeError(f"version {target} of {self.path} was committed meanwhile")
         return target

@@ -12,6 +12,8 @@ once. No watermark is set, so late lines are never dropped.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -67,8 +69,9 @@ def customer_revenue_stream(spark: SparkSession, landing: str, table_path: str,
                             k: int = 10, files_per_batch: int = 16, once: bool = True
                             ) -> StreamingQuery:
     """Keeps ``year, customer_id, amount`` current in ``table_path``; rejected
-    lines go to ``quarantine_path`` as they arrive, and with ``top_path`` the
-    top ``k`` customers of each year are rewritten after every micro-batch."""
+    lines go below ``quarantine_path`` as they arrive (the table's
+    ``attached("quarantine")`` reads them), and with ``top_path`` the top
+    ``k`` customers of each year are rewritten after every micro-batch."""
     table = KeyedTable(spark, table_path, ["year", "customer_id"],
                        sum_by(["year", "customer_id"], ["amount"]))
     top = KeyedTable(spark, top_path, ["year", "rank"]) if top_path else None
@@ -77,10 +80,13 @@ def customer_revenue_stream(spark: SparkSession, landing: str, table_path: str,
         if not _already_done(table, batch_id):
             checked = rt.checked_lines(batch).persist()
             try:
-                (rt.rejected_lines(checked).write.mode("overwrite")
-                 .parquet(f"{quarantine_path}/batch={batch_id}"))
+                # Rejected lines go to a fresh folder that the version's
+                # commit names, so a replayed batch never duplicates them.
+                rejected = f"{quarantine_path}/{uuid.uuid4().hex}"
+                rt.rejected_lines(checked).write.parquet(rejected)
                 totals = rt.customer_year_revenue(rt.valid_lines(checked))
-                table.merge(totals, _files(batch), version=batch_id + 1)
+                table.merge(totals, _files(batch), version=batch_id + 1,
+                            attach={"quarantine": rejected})
             finally:
                 checked.unpersist()
         if top is not None and not _already_done(top, batch_id):

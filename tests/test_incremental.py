@@ -49,7 +49,7 @@ def test_stream_counts_each_file_once_across_restarts(spark, scratch):
     table = KeyedTable(spark, paths[0], ["year", "customer_id"],
                        sum_by(["year", "customer_id"], ["amount"]))
     assert _totals(table) == WANT
-    rejected = spark.read.parquet(paths[1]).collect()
+    rejected = table.attached("quarantine").collect()
     assert [r.line for r in rejected] == ["broken"]
 
 
