@@ -2,7 +2,7 @@
 
 Every query is a function ``(spark, tables_dir, ...)`` that reads the input
 tables of ``tables_dir`` and returns a DataFrame; parameters have the
-defaults of the original jobs. Whole jobs additionally write their outputs
+defaults of the whole jobs. Whole jobs additionally write their outputs
 below the shared folder of the session (``spark.checkpoint.dir``) or below an
 ``out_dir`` given by the caller.
 """

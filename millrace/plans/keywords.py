@@ -1,7 +1,7 @@
 """Keyword ranking queries over the title catalogue (table ``title_lines``).
 
-The original jobs rank the 50 most frequent keywords of movie and short
-titles, and the 15 most frequent of movie titles alone.
+The whole jobs rank the 50 most frequent keywords of movie and short titles,
+and the 15 most frequent of movie titles alone.
 """
 
 from __future__ import annotations

@@ -3,7 +3,7 @@
 ``n`` (64 x 16); ``w`` is mostly zeros with 8 columns and multiplies the
 factor ``p`` (8 x 8).
 
-The original job multiplies two small matrices given as text files.
+The whole job multiplies two matrices given as text files.
 """
 
 from __future__ import annotations

@@ -1,6 +1,6 @@
 """Retail ranking queries over delivered CSV lines (table ``invoice_lines``).
 
-The original jobs list the ten best customers of each year by spend, and the
+The whole jobs list the ten best customers of each year by spend, and the
 best product by revenue and by quantity.
 """
 

@@ -1,7 +1,7 @@
 """Paper search queries over paper records (table ``papers``) and stored
 query texts (table ``search_queries``).
 
-The original jobs return the paper closest to a query text by Jaccard
+The whole jobs return the paper closest to a query text by Jaccard
 distance, and the paper with the highest term-count cosine.
 """
 

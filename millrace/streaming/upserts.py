@@ -20,7 +20,7 @@ CUSTOMER_YEAR_KEYS = ["year", "customer_id"]
 
 def _pending_batches(table: KeyedTable, files: DataFrame) -> list[list[str]]:
     """Pending files grouped into batches, in batch order. ``files`` has
-    ``batch, src_file``; only this file list reaches the driver."""
+    ``batch, src_file``; only this file list is collected."""
     pending = table.pending_files(files.select("batch", "src_file").distinct())
     batches: dict = {}
     for row in pending.orderBy("batch", "src_file").collect():

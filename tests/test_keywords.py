@@ -13,6 +13,8 @@ from millrace.plans import keywords as plans
 from millrace.sources.titles import parse_title_lines
 from tests.conftest import lines_frame, words_frame
 
+# Made-up catalogue lines for the test, with a header, an empty type field,
+# a short line, an upper-cased type and Unicode separators.
 TITLES = [
     "id\ttype\ttitle",
     "t1\tmovie\tThe Dark Night",

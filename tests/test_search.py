@@ -10,6 +10,7 @@ from millrace.operators import similarity as sim
 from tests.conftest import words_frame
 
 STOPS = ["the", "a", "of"]
+# Made-up paper summaries for the test: copies, a stop-word-only summary, a null.
 PAPERS = [("p1", "The graph model"), ("p2", "graph graph model"), ("p3", "graph graph model"),
           ("p4", "a tree."), ("p5", "the of"), ("p6", "The graph model"), ("p7", None)]
 
