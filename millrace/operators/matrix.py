@@ -2,10 +2,12 @@
 
 A product joins the left cells (i, k) with the right cells (k, j) on the
 inner index and sums the partial products per (i, j). The inner index has
-few distinct values, so a shuffle join on it would crowd all work into a
-handful of tasks: the right operand is broadcast when its measured cell
-count is within ``broadcast_cells``; beyond that the join is a shuffle join
-that adaptive execution splits by skew. Absent cells count as zero.
+few distinct values, so a shuffle join on it alone would crowd all work into
+a handful of tasks: the right operand is broadcast when its measured cell
+count is within ``broadcast_cells``; beyond that the join key is salted:
+each left row goes to one of ``salts`` buckets by its row index, each right
+cell is copied to every bucket, and the join on (k, bucket) has ``salts``
+times as many keys. Absent cells count as zero.
 """
 
 from __future__ import annotations
@@ -21,24 +23,29 @@ def cells_of(cells: DataFrame, name: str) -> DataFrame:
     return cells.where(F.col("matrix") == name).select("i", "j", "v")
 
 
-def _right_side(right: DataFrame, broadcast_cells: int) -> DataFrame:
-    # Size check before broadcasting: a count of the right operand's cells.
-    return F.broadcast(right) if right.count() <= broadcast_cells else right
+SALTS = 64
 
 
 def partial_products(left: DataFrame, right: DataFrame,
-                     broadcast_cells: int = BROADCAST_CELLS) -> DataFrame:
+                     broadcast_cells: int = BROADCAST_CELLS, salts: int = SALTS) -> DataFrame:
     """``i, k, j, v`` with v = L[i,k] * R[k,j] for every matching pair of cells."""
-    r = _right_side(right.select(F.col("i").alias("k"), "j", F.col("v").alias("rv")),
-                    broadcast_cells)
+    r = right.select(F.col("i").alias("k"), "j", F.col("v").alias("rv"))
     lft = left.select("i", F.col("j").alias("k"), F.col("v").alias("lv"))
-    return lft.join(r, "k").select("i", "k", "j", (F.col("lv") * F.col("rv")).alias("v"))
-
-
-def multiply(left: DataFrame, right: DataFrame, broadcast_cells: int = BROADCAST_CELLS
-             ) -> DataFrame:
+    # Size check before broadcasting: a count of the right operand's cells.
+    if r.count() <= broadcast_cells:
+        pairs = lft.join(F.broadcast(r), "k")
+    else:
+        salted = lft.withColumn("salt", F.pmod(F.xxhash64("i"), F.lit(salts)))
+        copies = r.withColumn("salt", F.explode(F.sequence(F.lit(0).cast("long"),
+                                                           F.lit(salts - 1).cast("long"))))
+        pairs = salted.join(copies, ["k", "salt"])
+    return pairs.select("i", "k", "j", (F.col("lv") * F.col("rv")).alias("v"))
+
+
+def multiply(left: DataFrame, right: DataFrame, broadcast_cells: int = BROADCAST_CELLS,
+             salts: int = SALTS) -> DataFrame:
     """``i, j, v``: C = L x R over the cells present."""
-    return (partial_products(left, right, broadcast_cells).groupBy("i", "j")
+    return (partial_products(left, right, broadcast_cells, salts).groupBy("i", "j")
             .agg(F.sum("v").alias("v")))
 
 

@@ -36,6 +36,15 @@ def test_square_product_without_broadcast(spark):
     assert np.array_equal(_dense(got, (2, 2)), [[19, 22], [43, 50]])
 
 
+def test_salted_product_matches_broadcast_product(spark):
+    rng = np.random.default_rng(3)
+    a = rng.integers(-5, 9, size=(40, 7))
+    b = rng.integers(-5, 9, size=(7, 5))
+    got = mx.multiply(_cells(spark, "a", a.tolist()), _cells(spark, "b", b.tolist()),
+                      broadcast_cells=0, salts=6).collect()
+    assert np.array_equal(_dense(got, (40, 5)), a @ b)
+
+
 def test_shape_mismatch_fails(spark):
     import pytest
     with pytest.raises(Exception, match="shapes"):
