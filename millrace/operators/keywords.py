@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -86,8 +87,6 @@ def frequent_keywords(tokens: DataFrame, support: float = 0.001) -> DataFrame:
     pass counts only those candidates, together with the grand total, in one
     scan. Reported counts are exact.
     """
-    import pandas as pd
-
     def locally_frequent(batches):
         total = 0
         counts = None

@@ -12,6 +12,8 @@ times as many keys. Absent cells count as zero.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -95,9 +97,6 @@ def gram(rows: DataFrame) -> DataFrame:
     product per Arrow batch, like a combiner), so only width x width partial
     sums per task reach the shuffle that adds them up.
     """
-    import numpy as np
-    import pandas as pd
-
     def partial_grams(batches):
         acc = None
         for pdf in batches:
