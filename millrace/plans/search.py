@@ -67,16 +67,17 @@ def read_query_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def paper_token_bags(spark: SparkSession, tables_dir: str, out_dir: str | None = None
                      ) -> DataFrame:
-    """Each paper id's sorted bag of summary tokens and its length.
+    """Each paper id's sorted bag of summary tokens and its length, written as a
+    table keyed by id for repeated searches and returned as read back.
 
-    With ``out_dir`` the bags are also written there as a table keyed by id,
-    for repeated searches.
+    The table is hash-partitioned by id and sorted by id within each file, so
+    a lookup of a few ids reads few row groups.
     """
     bags = sim.token_bags(sim.paper_tokens(_papers(spark, tables_dir), _stops(spark, tables_dir)))
-    if out_dir is None:
-        return bags
-    bags.write.parquet(out_dir)
-    return spark.read.parquet(out_dir)
+    path = out_dir or work_area(spark, "token-bags")
+    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    bags.repartition(width, "id").sortWithinPartitions("id").write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def paper_term_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
