@@ -31,21 +31,31 @@ PAPER_COLUMNS = [f.name for f in PAPER_SCHEMA.fields]
 
 
 def read_papers_json(spark: SparkSession, paths: str | Sequence[str],
-                     spread: int | None = None, keep_file: bool = False) -> DataFrame:
+                     spread: int | None = None, keep_file: bool = False,
+                     strict: bool = True) -> DataFrame:
     """One row per object of every JSON array file, repeats kept.
 
-    A file whose top-level value is not an array, or that is not valid JSON,
-    fails the read.
+    ``strict`` (the default) reads each file whole and parses it as an array,
+    so a file whose top-level value is not an array, or that is not valid
+    JSON, fails the read; a file must then fit in one string (2 GB). With
+    ``strict=False`` files are parsed as a stream, without a size limit, and a
+    top-level object is accepted as one record.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    files = spark.read.text(paths, wholetext=True).select(
-        F.col("_metadata.file_path").alias("src_file"), "value")
-    first = F.regexp_extract("value", r"^\s*(.)", 1)
-    checked = F.when(first == "[", F.col("value")).otherwise(
-        F.raise_error(F.concat(F.lit("not a JSON array: "), F.col("src_file"))))
-    records = files.select("src_file", F.explode(F.from_json(
-        checked, T.ArrayType(PAPER_SCHEMA), {"mode": "FAILFAST"})).alias("p"))
+    if strict:
+        files = spark.read.text(paths, wholetext=True).select(
+            F.col("_metadata.file_path").alias("src_file"), "value")
+        first = F.regexp_extract("value", r"^\s*(.)", 1)
+        checked = F.when(first == "[", F.col("value")).otherwise(
+            F.raise_error(F.concat(F.lit("not a JSON array: "), F.col("src_file"))))
+        records = files.select("src_file", F.explode(F.from_json(
+            checked, T.ArrayType(PAPER_SCHEMA), {"mode": "FAILFAST"})).alias("p"))
+        records = records.select(*[F.col(f"p.{c}").alias(c) for c in PAPER_COLUMNS], "src_file")
+    else:
+        records = (spark.read.schema(PAPER_SCHEMA).option("multiLine", True)
+                   .option("mode", "FAILFAST").json(paths)
+                   .withColumn("src_file", F.col("_metadata.file_path")))
     if spread:
         records = records.repartition(spread)
-    cols = [F.col(f"p.{c}").alias(c) for c in PAPER_COLUMNS]
-    return records.select(*cols, "src_file") if keep_file else records.select(*cols)
+    return records.select(*PAPER_COLUMNS, "src_file") if keep_file else records.select(
+        *PAPER_COLUMNS)

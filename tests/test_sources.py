@@ -77,3 +77,14 @@ def test_title_files_parse(spark, scratch):
     rows = parse_title_lines(read_title_files(spark, path)).collect()
     assert [(r.title_id, r.title_type, r.primary_title) for r in rows] == [
         ("id", "type", "title"), ("t1", "movie", "A b")]
+
+
+def test_json_stream_parse_reads_the_same_records(spark, scratch):
+    # Made-up paper records for the test.
+    recs = [{"id": str(n), "summary": f"text {n}\nline", "year": 2000 + n} for n in range(5)]
+    path = os.path.join(scratch, "p.json")
+    with open(path, "w", encoding="utf-8") as fh:
+        json.dump(recs, fh, indent=2)
+    strict = sorted(tuple(r) for r in read_papers_json(spark, path).collect())
+    loose = sorted(tuple(r) for r in read_papers_json(spark, path, strict=False).collect())
+    assert strict == loose and len(strict) == 5
