@@ -104,6 +104,17 @@ def keyword_result_lines(spark: SparkSession, tables_dir: str,
     return kw.result_lines(ranked)
 
 
+def keyword_counts_by_start_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keyword occurrences of movie and short titles per start year (titles
+    without a four-digit start year are left out): ``start_year, keyword, count``."""
+    titles = parse_title_lines(read_table(spark, tables_dir, "title_lines"), with_start_year=True)
+    dated = titles.where(F.col("title_type").isin(list(kw.MOVIE_AND_SHORT))
+                         & F.col("start_year").isNotNull())
+    tokens = kw.keyword_tokens(dated, stop_words(spark, tables_dir, ALL_LANGUAGES),
+                               keep=("start_year",))
+    return kw.keyword_counts(tokens, by=("start_year",))
+
+
 def approx_distinct_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated number of distinct keywords of movie and short titles."""
     return kw.approx_distinct_keywords(_tokens(spark, tables_dir, keep=()))
@@ -169,3 +180,22 @@ SELECT title_type, rank, keyword, count FROM (
     FROM keywords GROUP BY title_type, keyword)
 WHERE rank <= 10
 """
+
+KEYWORD_COUNTS_BY_START_YEAR_SQL = r"""
+WITH parsed AS (
+    SELECT regexp_extract_all(line, '[^\t]+') AS f FROM title_lines
+), titles AS (
+    SELECT f[2] AS title_type, f[3] AS primary_title,
+           CASE WHEN regexp_full_match(f[6], '[0-9]{4}') THEN CAST(f[6] AS INTEGER) END AS start_year
+    FROM parsed WHERE len(f) >= 3
+), tokens AS (
+    SELECT start_year, unnest(regexp_extract_all(primary_title,
+        '[^\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+'
+    )) AS token
+    FROM titles WHERE title_type IN ('movie', 'short') AND start_year IS NOT NULL
+)
+SELECT start_year, lower(token) AS keyword, count(*) AS count FROM tokens
+WHERE regexp_full_match(token, '[a-zA-Z0-9]+')
+  AND lower(token) NOT IN (SELECT word FROM stop_words)
+GROUP BY start_year, lower(token)
+"""

@@ -25,11 +25,16 @@ def read_title_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFra
                     F.col("value").alias("line")))
 
 
-def parse_title_lines(lines: DataFrame) -> DataFrame:
-    """``src_file, title_id, title_type, primary_title`` for lines with three fields."""
+def parse_title_lines(lines: DataFrame, with_start_year: bool = False) -> DataFrame:
+    """``src_file, title_id, title_type, primary_title`` for lines with three
+    fields, plus ``start_year`` (the sixth field when it is a four-digit year,
+    else null) on request."""
     fields = computed_once(lines, ["src_file"], "f", tab_fields("line"))
+    year = F.get(F.col("f"), 5)
+    extra = [F.when(year.rlike(r"^[0-9]{4}$"), year.cast("int")).alias("start_year")] \
+        if with_start_year else []
     return (fields.where(F.size("f") >= 3)
             .select("src_file",
                     F.col("f")[0].alias("title_id"),
                     F.col("f")[1].alias("title_type"),
-                    F.col("f")[2].alias("primary_title")))
+                    F.col("f")[2].alias("primary_title"), *extra))

@@ -19,6 +19,8 @@ CASES = [
      keywords.top_keywords_movies_shorts),
     ("top_keywords_movies", keywords.TOP_KEYWORDS_MOVIES_SQL, keywords.top_keywords_movies),
     ("top_keywords_per_type", keywords.TOP_KEYWORDS_PER_TYPE_SQL, keywords.top_keywords_per_type),
+    ("keyword_counts_by_start_year", keywords.KEYWORD_COUNTS_BY_START_YEAR_SQL,
+     keywords.keyword_counts_by_start_year),
     ("customer_year_revenue", retail.CUSTOMER_YEAR_REVENUE_SQL, retail.customer_year_revenue),
     ("top_customers_per_year", retail.TOP_CUSTOMERS_PER_YEAR_SQL, retail.top_customers_per_year),
     ("product_totals", retail.PRODUCT_TOTALS_SQL, retail.product_totals),
