@@ -82,10 +82,11 @@ class KeyedTable:
 
     def __init__(self, spark: SparkSession, path: str, keys: list[str],
                  combine: Callable[[DataFrame], DataFrame] | None = None,
-                 compact_every: int = 32):
+                 compact_every: int = 32, spread_versions: int = 8):
         self.spark, self.path, self.keys = spark, path.rstrip("/"), list(keys)
         self.combine = combine
         self.compact_every = compact_every
+        self.spread_versions = spread_versions
         self.files = _Files(spark)
 
     def _attempt(self, kind: str) -> str:
@@ -187,7 +188,11 @@ class KeyedTable:
         if not files:
             return self.version()
         folder = self._attempt("deltas")
-        deltas.repartition("version").write.partitionBy("version").parquet(folder)
+        # Each version spreads over up to ``spread_versions`` tasks by key hash,
+        # so one large batch is not written by a single task, while a version
+        # still gets only a few files.
+        bucket = F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.spread_versions))
+        deltas.repartition("version", bucket).write.partitionBy("version").parquet(folder)
         for v in sorted(files):
             self._commit(v, {"delta": f"{folder}/version={v}"}, files[v])
         return max(files)
