@@ -105,7 +105,7 @@ def frequent_keywords(tokens: DataFrame, support: float = 0.001) -> DataFrame:
     flagged = tokens.select("keyword").join(candidates, "keyword", "left")
     grouped = (flagged.groupBy(F.when(F.col("_candidate"), F.col("keyword")).alias("keyword"))
                .agg(F.count(F.lit(1)).alias("n")))
-    total = grouped.agg(F.sum("n").alias("total"))
-    return (grouped.where(F.col("keyword").isNotNull()).crossJoin(total)
-            .where(F.col("n") >= F.lit(support) * F.col("total"))
+    total = grouped.agg(F.sum("n")).scalar()
+    return (grouped.where(F.col("keyword").isNotNull())
+            .where(F.col("n") >= F.lit(support) * total)
             .select("keyword", F.col("n").cast("double").alias("estimate")))

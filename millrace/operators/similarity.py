@@ -203,9 +203,11 @@ def top_cosine_per_query(index: SearchIndex, qf: DataFrame, qstats: DataFrame, k
         .alias("cosine"))
     order = [F.col("cosine").desc(), F.col("id").desc()]
     best_pos = top_k_per_group(pos, ["query_id"], k, order, "_r").drop("_r")
-    # A fixed, limit-bounded set of at most 2k-1 ids.
-    largest = index.stats.select("id").orderBy(F.col("id").desc()).limit(2 * k - 1)
-    zero = (with_terms.select("query_id").crossJoin(F.broadcast(largest))
+    # At most 2k-1 ids (a limit-bounded list), offered to every query as a
+    # subquery value.
+    largest = (index.stats.select("id").orderBy(F.col("id").desc()).limit(2 * k - 1)
+               .agg(F.collect_list("id")).scalar())
+    zero = (with_terms.select("query_id", F.explode(largest).alias("id"))
             .join(best_pos.select("query_id", "id"), ["query_id", "id"], "left_anti")
             .withColumn("cosine", F.lit(0.0)))
     return top_k_per_group(best_pos.unionByName(zero), ["query_id"], k, order).select(

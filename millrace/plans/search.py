@@ -90,9 +90,12 @@ def pair_vocabulary(spark: SparkSession, tables_dir: str, query_id: int = 0) ->
     tf = _tf(spark, tables_dir)
     qf, _ = _query_side(spark, tables_dir, query_id)
     ids = tf.select("id").distinct()
-    # Every paper carries every term of this one query: the output itself
-    # holds (papers x query terms) rows, so the pairing is the result.
-    query_part = ids.crossJoin(qf.select("term", F.col("qf").alias("n")))
+    # Every paper carries every term of this one query (the output holds
+    # papers x query terms rows); the query's term counts, one short list,
+    # reach each paper as a subquery value.
+    terms = qf.agg(F.collect_list(F.struct("term", F.col("qf").alias("n"))).alias("t")).scalar()
+    query_part = ids.select("id", F.inline(F.coalesce(terms, F.array().cast(
+        "array<struct<term:string,n:bigint>>"))))
     both = tf.select("id", "term", F.col("tf").alias("n")).unionByName(query_part)
     return both.groupBy("id", "term").agg(F.sum("n").cast("long").alias("count"))
 

@@ -118,3 +118,29 @@ def test_scoring_plan_has_no_python_and_no_cartesian_product(spark, sf001):
     plan = search.top_papers_per_query_cosine(spark, sf001)._jdf.queryExecution() \
         .executedPlan().toString()
     assert "Python" not in plan and "CartesianProduct" not in plan
+
+
+def test_pair_vocabulary_matches_brute_force_on_odd_rows(spark, odd):
+    import re
+    from collections import Counter
+
+    import duckdb
+
+    from millrace.plans import search
+    con = duckdb.connect()
+    papers = con.execute(f"select id, summary from '{odd}/papers.parquet'").fetchall()
+    text = con.execute(
+        f"select text from '{odd}/search_queries.parquet' where query_id = 0").fetchone()[0]
+    stops = {w for (w,) in con.execute(
+        f"select word from '{odd}/stop_words.parquet' where lang = 'english'").fetchall()}
+    bags = {}
+    for pid, s in papers:
+        if s is not None:
+            for t in re.findall(r"[^\s\x1c-\x1f]+", s):
+                if t not in stops:
+                    bags.setdefault(pid, Counter())[t.lower()] += 1
+    q = Counter(t for t in (x.lower() for x in re.findall(r"[^\s\x1c-\x1f]+", text))
+                if t not in stops)
+    want = {(pid, t): b[t] + q[t] for pid, b in bags.items() for t in set(b) | set(q)}
+    got = {(r.id, r.term): r["count"] for r in search.pair_vocabulary(spark, odd).collect()}
+    assert got == want
