@@ -57,3 +57,12 @@ def test_totals_do_not_depend_on_partitioning(spark, odd):
     many = sorted(rt.customer_year_revenue(rt.valid_lines(rt.checked_lines(
         lines.repartition(13, "line")))).collect())
     assert one == many
+
+
+def test_scores_stay_in_range(spark, sf001):
+    from millrace.plans import search
+    for qid in (0, 7, 11, 19):
+        for r in search.paper_jaccard_distances(spark, sf001, qid).collect():
+            assert 0.0 <= r.distance <= 1.0 and 0.0 <= r.set_distance <= 1.0
+        for r in search.paper_cosine_scores(spark, sf001, qid).collect():
+            assert r.cosine is None or -1e-12 <= r.cosine <= 1.0 + 1e-12
