@@ -9,8 +9,10 @@ def write_result_lines(df: DataFrame, line: Column | str, order: list[Column | s
                        path: str) -> None:
     """Writes ``line`` of every row as text, in ``order``.
 
-    Result sets written this way are small (top-k lists, winners), so one
-    ordered file is produced.
+    Result sets written this way are bounded (top-k lists, winners, one line
+    per year), so they are gathered into one partition and sorted there: one
+    ordered file, without the sampling pass of a global sort.
     """
-    (df.orderBy(*order).select(line if isinstance(line, Column) else df[line])
-     .coalesce(1).write.mode("errorifexists").text(path))
+    (df.coalesce(1).sortWithinPartitions(*order)
+     .select(line if isinstance(line, Column) else df[line])
+     .write.mode("errorifexists").text(path))
