@@ -17,8 +17,13 @@ def spread(df: DataFrame) -> DataFrame:
     Large inputs already split into at least that many tasks and pass through
     untouched, so no shuffle is added where parallelism is already there.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) read the scan as planned.
+        return df
+    return df.repartition(target) if partitions < target else df
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
