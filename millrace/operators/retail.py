@@ -33,12 +33,14 @@ def checked_lines(lines: DataFrame) -> DataFrame:
     """
     step = computed_once(lines, ["src_file", "loaded_at", "line"], "f",
                          decoded_fields(F.col("line")))
-    typed = step.select(
+    amounts = computed_once(step, ["src_file", "loaded_at", "line", "f"], "a", F.struct(
+        parse_amount(F.col("f")[3]).alias("quantity"),
+        parse_amount(F.col("f")[5]).alias("price")))
+    typed = amounts.select(
         "src_file", "loaded_at", "line",
         *[F.col("f")[i].alias(n) for i, n in enumerate(FIELD_NAMES)
           if n not in ("quantity", "price")],
-        parse_amount(F.col("f")[3]).alias("quantity"),
-        parse_amount(F.col("f")[5]).alias("price"))
+        F.col("a.quantity").alias("quantity"), F.col("a.price").alias("price"))
     return typed.withColumn("valid", F.col("quantity").isNotNull() & F.col("price").isNotNull())
 
 
