@@ -12,9 +12,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.llm.credentials import scan_credentials
 from millrace.llm.lexicon import decode_ids, encode_texts
+from millrace.llm.licences import scan_licences
+from millrace.llm.neighbours import nearest_vectors
 from millrace.llm.packing import pack_documents
+from millrace.llm.quality import judge_quality
 from millrace.llm.token_counts import count_tokens
+from millrace.llm.toxicity import score_toxicity, train
 from millrace.sources.tables import read_table
 
 CONTEXT_TOKENS = 1024
@@ -47,3 +52,40 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.encode("text", "UTF-8"), 256).alias("decoded_sha256"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every vector whose id is divisible by 20."""
+    vectors_df = read_table(spark, tables_dir, "embeddings")
+    return nearest_vectors(vectors_df, vectors_df.where("vec_id % 20 = 0"), k=20)
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's toxicity score; a third of the labels is held out of learning."""
+    documents_df = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = train(documents_df, read_table(spark, tables_dir, "labels").where(~held_out))
+    return score_toxicity(documents_df, model).select(
+        "doc_id", held_out.alias("held_out"), "score",
+        (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licences named in each document, and the licence sentences found."""
+    return scan_licences(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's plain counts and whether it reads like the trusted ones."""
+    trusted_df = read_table(spark, tables_dir, "labels").where("quality = 1")
+    judged_df = judge_quality(read_table(spark, tables_dir, "documents").select("doc_id", "text"),
+                              trusted_df)
+    return judged_df.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
+                            "n_repeat_words", "base_failed", "kept", "score")
+
+
+def document_credentials(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's secrets, and which of them a single owner holds."""
+    return scan_credentials(read_table(spark, tables_dir, "documents")).select(
+        "doc_id", "n_assign", "n_access", "n_hex", F.sha2("base", 256).alias("base_sha256"),
+        "spans", "n_owned", "most_repositories")

@@ -14,8 +14,8 @@ import numpy as np
 
 _MULTIPLIERS = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
 _BYTE_CODES = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64)
-_SPACES = np.zeros(256, dtype=bool)
-_SPACES[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+SPACES = np.zeros(256, dtype=bool)
+SPACES[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -29,11 +29,16 @@ def mix(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return out
 
 
-def word_codes(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Fingerprint of every word and the index of the text that holds it."""
+def word_codes(texts: Sequence[bytes], spaces: np.ndarray = SPACES,
+               beginning: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Fingerprint of every word and the index of the text that holds it.
+
+    ``spaces`` marks the bytes between words. With ``beginning`` a word counts by
+    its first bytes only.
+    """
     lengths = np.fromiter(map(len, texts), np.int64, len(texts)) + 1
     data = _LOWER[np.frombuffer(b" ".join(texts) + b" ", np.uint8)]
-    inside = ~_SPACES[data]
+    inside = ~spaces[data]
     edges = np.flatnonzero(np.diff(inside, prepend=False))
     starts, ends = edges[::2], edges[1::2]
     if not len(starts):
@@ -43,7 +48,11 @@ def word_codes(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     letters = data[inside]
     firsts = np.cumsum(sizes) - sizes
     places = np.arange(len(letters)) - np.repeat(firsts, sizes)
-    codes = np.add.reduceat(_BYTE_CODES[letters] * powers[places], firsts)
+    letters = _BYTE_CODES[letters] * powers[places]
+    if beginning:
+        letters[places >= beginning] = 0
+        sizes = np.minimum(sizes, beginning)
+    codes = np.add.reduceat(letters, firsts)
     owners = np.searchsorted(np.cumsum(lengths), starts, side="right")
     return mix(codes, sizes.astype(np.uint64)), owners
 
