@@ -9,16 +9,18 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.llm.credentials import scan_credentials
+from millrace.llm.jaccard import shingle_groups
 from millrace.llm.lexicon import decode_ids, encode_texts
 from millrace.llm.licences import scan_licences
 from millrace.llm.neighbours import nearest_vectors
 from millrace.llm.packing import pack_documents
 from millrace.llm.quality import judge_quality
 from millrace.llm.token_counts import count_tokens
+from millrace.llm.repeats import remove_repeats
 from millrace.llm.toxicity import score_toxicity, train
 from millrace.sources.tables import read_table
 
@@ -29,6 +31,11 @@ def _tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def is_held_out(doc_id: Column) -> Column:
+    """Whether a document's label is kept for measuring and never learned from."""
+    return F.crc32(doc_id.cast("string")) % 3 == 1
+
+
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens and bytes of each document, and whether it exceeds the context length."""
     documents_df = read_table(spark, tables_dir, "documents").select(
@@ -63,7 +70,7 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's toxicity score; a third of the labels is held out of learning."""
     documents_df = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    held_out = is_held_out(F.col("doc_id"))
     model = train(documents_df, read_table(spark, tables_dir, "labels").where(~held_out))
     return score_toxicity(documents_df, model).select(
         "doc_id", held_out.alias("held_out"), "score",
@@ -89,3 +96,15 @@ def document_credentials(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scan_credentials(read_table(spark, tables_dir, "documents")).select(
         "doc_id", "n_assign", "n_access", "n_hex", F.sha2("base", 256).alias("base_sha256"),
         "spans", "n_owned", "most_repositories")
+
+
+def linked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    return shingle_groups(read_table(spark, tables_dir, "documents"), size=3, percent=90)
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each document loses when strings of 50 bytes from earlier ones are cut."""
+    documents_df = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return remove_repeats(documents_df, length=50).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

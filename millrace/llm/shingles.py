@@ -13,7 +13,7 @@ from collections.abc import Sequence
 import numpy as np
 
 _MULTIPLIERS = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
-_BYTE_CODES = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64)
+BYTE_CODES = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64)
 SPACES = np.zeros(256, dtype=bool)
 SPACES[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -48,7 +48,7 @@ def word_codes(texts: Sequence[bytes], spaces: np.ndarray = SPACES,
     letters = data[inside]
     firsts = np.cumsum(sizes) - sizes
     places = np.arange(len(letters)) - np.repeat(firsts, sizes)
-    letters = _BYTE_CODES[letters] * powers[places]
+    letters = BYTE_CODES[letters] * powers[places]
     if beginning:
         letters[places >= beginning] = 0
         sizes = np.minimum(sizes, beginning)
