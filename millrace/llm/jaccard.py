@@ -45,7 +45,7 @@ def size_bands(percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             empty = count * math.exp(-low / count)
             if count - empty - 2 * math.sqrt(empty) >= most + 1:
                 break
-            count += 1
+            count += 1 + count // 256
         parts.append(count)
     return np.array(starts[:-1]), np.array(differ), np.array(parts)
 
