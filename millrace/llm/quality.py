@@ -7,8 +7,6 @@ whole corpus, and a text's score is its mean log ratio of the two.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +21,9 @@ LEAST_SCORE = -0.1
 BLANK = r"[\x20\x09-\x0D]+"
 
 
-def without(text: Column, letters: str) -> Column:
-    return reduce(lambda rest, letter: F.replace(rest, F.lit(letter)), letters, text)
+def count_letters(text: Column, letters: str) -> Column:
+    """How many letters of ``text`` match a one-letter pattern."""
+    return (F.size(F.split(text, letters, -1)) - 1).cast("long")
 
 
 def word_hashes(text: Column) -> Column:
@@ -115,8 +114,8 @@ def judge_quality(documents_df: DataFrame, trusted_df: DataFrame) -> DataFrame:
     kept = [name for name in documents_df.columns if name not in [*made, "text"]]
     df = computed_once(documents_df, [*kept, "text"], "lines", lines)
     df = computed_once(df.select(
-        *kept, "text", F.length(without(text, " \t\n\x0b\f\r")).cast("long").alias("word_chars"),
-        (F.length(text) - F.length(without(text, "#*$%&|<>"))).cast("long").alias("n_symbols"),
+        *kept, "text", (F.length(text) - count_letters(text, r"[\x20\x09-\x0D]")).alias("word_chars"),
+        count_letters(text, "[#*$%&|<>]").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines")),
         [*kept, "word_chars", "n_symbols", "n_dup_lines"], "codes", word_hashes(text))
 
