@@ -62,7 +62,7 @@ def tab_fields(col: Column | str) -> Column:
 
 def json_string(col: Column | str) -> Column:
     """The value as a JSON string literal, quotes and control characters escaped."""
-    return F.regexp_extract(F.to_json(F.array(_c(col))), r"^\[(.*)\]$", 1)
+    return F.regexp_extract(F.to_json(F.array(_c(col))), r"(?s)^\[(.*)\]$", 1)
 
 
 def _c(col: Column | str) -> Column:

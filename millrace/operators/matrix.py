@@ -65,10 +65,15 @@ def nonzero(cells: DataFrame) -> DataFrame:
     return cells.where(F.col("v") != 0)
 
 
-def dense_rows(cells: DataFrame, n_cols) -> DataFrame:
-    """``i, values``: each row as an array of ``n_cols`` values, missing cells 0."""
+def dense_rows(cells: DataFrame, n_cols, rows: DataFrame | None = None) -> DataFrame:
+    """``i, values``: each row as an array of ``n_cols`` values, missing cells 0.
+
+    ``rows`` (column ``i``) names all rows of the result, so that one without any
+    cell becomes a row of zeros."""
     per_row = cells.groupBy("i").agg(F.map_from_entries(F.collect_list(F.struct("j", "v")))
                                      .alias("m"))
+    if rows is not None:
+        per_row = rows.select("i").distinct().join(per_row, "i", "left")
     with_cols = per_row.select("i", "m", F.sequence(F.lit(0).cast("long"),
                                                     (F.lit(n_cols) - 1).cast("long")).alias("c"))
     return with_cols.select("i", F.transform("c", lambda c: F.coalesce(

@@ -183,10 +183,10 @@ WHERE rank <= 10
 
 KEYWORD_COUNTS_BY_START_YEAR_SQL = r"""
 WITH parsed AS (
-    SELECT regexp_extract_all(line, '[^\t]+') AS f FROM title_lines
+    SELECT regexp_extract_all(line, '[^\t]+') AS f, string_split(line, chr(9))[6] AS y FROM title_lines
 ), titles AS (
     SELECT f[2] AS title_type, f[3] AS primary_title,
-           CASE WHEN regexp_full_match(f[6], '[0-9]{4}') THEN CAST(f[6] AS INTEGER) END AS start_year
+           CASE WHEN regexp_full_match(y, '[0-9]{4}') THEN CAST(y AS INTEGER) END AS start_year
     FROM parsed WHERE len(f) >= 3
 ), tokens AS (
     SELECT start_year, unnest(regexp_extract_all(primary_title,

@@ -66,8 +66,8 @@ def matrix_product(spark: SparkSession, tables_dir: str, out_dir: str | None = N
 def matrix_product_dense_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """m x n as one dense array per result row."""
     n = _cells(spark, tables_dir, "factor_lines", "n")
-    product = mx.multiply(_cells(spark, tables_dir, "matrix_lines", "m"), n)
-    return mx.dense_rows(product, n.agg(F.max("j") + 1).scalar())
+    m = _cells(spark, tables_dir, "matrix_lines", "m")
+    return mx.dense_rows(mx.multiply(m, n), n.agg(F.max("j") + 1).scalar(), rows=m)
 
 
 def sparse_matrix_product(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from functools import lru_cache
 
 from pyspark.sql import SparkSession
 
@@ -27,7 +28,16 @@ def build_session(app_name: str = "millrace", master: str | None = None,
         builder = builder.master(master)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    if spark.sparkContext.master.startswith("local"):
+        shared_dir(spark)       # so that checkpoints have a folder
+    return spark
+
+
+@lru_cache(maxsize=1)
+def _local_dir() -> str:
+    """This process's temporary folder for sessions in local mode."""
+    return tempfile.mkdtemp(prefix="millrace-")
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -35,16 +45,15 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs write staged files, keyed tables and checkpoints below it, so every
     executor can read what another wrote. When the setting is absent and the
-    session runs in local mode (tests, a laptop), a fresh temporary folder is
-    taken and recorded as the checkpoint folder; on a cluster the setting is
+    session runs in local mode (tests, a laptop), one temporary folder per
+    process takes its place; on a cluster the setting is
     required.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
     if spark.sparkContext.master.startswith("local"):
-        folder = tempfile.mkdtemp(prefix="millrace-")
-        spark.conf.set("spark.checkpoint.dir", folder)
+        folder = _local_dir()
         spark.sparkContext.setCheckpointDir(folder)
         return folder
     raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")

@@ -35,11 +35,11 @@ def read_invoice_files(spark: SparkSession, paths: str | Sequence[str]) -> DataF
     ``loaded_at`` is the file's modification time, taken as its landing time.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    return (spark.read.text(paths)
+    return (spark.read.text(paths, lineSep="\n")
             .select(F.col("_metadata.file_path").alias("src_file"),
                     F.col("_metadata.file_modification_time").cast("timestamp_ntz")
                     .alias("loaded_at"),
-                    F.col("value").alias("line")))
+                    F.regexp_replace("value", r"\r\z", "").alias("line")))
 
 
 def decoded_fields(line: Column) -> Column:

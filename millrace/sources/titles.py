@@ -20,17 +20,17 @@ from millrace.functions.text import computed_once, tab_fields
 def read_title_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Raw lines of delivered TSV files: ``src_file, line``. Files split freely."""
     paths = [paths] if isinstance(paths, str) else list(paths)
-    return (spark.read.text(paths)
+    return (spark.read.text(paths, lineSep="\n")
             .select(F.col("_metadata.file_path").alias("src_file"),
-                    F.col("value").alias("line")))
+                    F.regexp_replace("value", r"\r\z", "").alias("line")))
 
 
 def parse_title_lines(lines: DataFrame, with_start_year: bool = False) -> DataFrame:
     """``src_file, title_id, title_type, primary_title`` for lines with three
-    fields, plus ``start_year`` (the sixth field when it is a four-digit year,
-    else null) on request."""
-    fields = computed_once(lines, ["src_file"], "f", tab_fields("line"))
-    year = F.get(F.col("f"), 5)
+    fields, plus ``start_year`` (the sixth field, counting empty ones, when it is a
+    four-digit year, else null) on request."""
+    fields = computed_once(lines, ["src_file", "line"], "f", tab_fields("line"))
+    year = F.get(F.split("line", "\t"), F.lit(5))
     extra = [F.when(year.rlike(r"^[0-9]{4}$"), year.cast("int")).alias("start_year")] \
         if with_start_year else []
     return (fields.where(F.size("f") >= 3)

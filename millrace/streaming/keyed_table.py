@@ -193,8 +193,11 @@ class KeyedTable:
         # still gets only a few files.
         bucket = F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.spread_versions))
         deltas.repartition("version", bucket).write.partitionBy("version").parquet(folder)
+        written = set(self.files.names(folder))
         for v in sorted(files):
-            self._commit(v, {"delta": f"{folder}/version={v}"}, files[v])
+            # A batch without rows has no folder; its files still count as merged.
+            name = f"version={v}"
+            self._commit(v, {"delta": f"{folder}/{name}"} if name in written else {}, files[v])
         return max(files)
 
     def replace(self, data: DataFrame, files: Sequence[str], version: int | None = None) -> int:

@@ -4,10 +4,10 @@ keyed tables stay current.
 Each stream reads text files with Structured Streaming (oldest file first,
 ``files_per_batch`` files per micro-batch) and merges every micro-batch into
 a ``KeyedTable`` inside ``foreachBatch``. Totals live in the keyed table, not
-in streaming state, and version n+1 of the table is written by micro-batch
-n: a batch that Spark replays after a restart either finds its version
-committed (and is skipped) or rewrites it, so every file counts exactly
-once. No watermark is set, so late lines are never dropped.
+in streaming state, and the table's ledger names the files it has merged: a
+micro-batch merges those of its files that the ledger lacks, so every file
+counts exactly once, whether Spark replays a batch after a restart, another
+job has written to the table, or the stream starts anew. No watermark is set, so late lines are never dropped.
 """
 
 from __future__ import annotations
@@ -25,12 +25,13 @@ from millrace.streaming.keyed_table import KeyedTable, sum_by
 
 
 def _file_stream(spark: SparkSession, landing: str, files_per_batch: int) -> DataFrame:
-    return (spark.readStream.format("text").option("maxFilesPerTrigger", files_per_batch)
+    return (spark.readStream.format("text").option("lineSep", "\n")
+            .option("maxFilesPerTrigger", files_per_batch)
             .load(landing)
             .select(F.col("_metadata.file_path").alias("src_file"),
                     F.col("_metadata.file_modification_time").cast("timestamp_ntz")
                     .alias("loaded_at"),
-                    F.col("value").alias("line")))
+                    F.regexp_replace("value", r"\r\z", "").alias("line")))
 
 
 def _run(stream: DataFrame, handler, checkpoint: str, once: bool) -> StreamingQuery:
@@ -44,10 +45,6 @@ def _files(batch: DataFrame) -> list[str]:
     return [r.src_file for r in batch.select("src_file").distinct().collect()]
 
 
-def _already_done(table: KeyedTable, batch_id: int) -> bool:
-    return table.version() >= batch_id + 1
-
-
 def keyword_count_stream(spark: SparkSession, landing: str, stops: DataFrame, table_path: str,
                          checkpoint: str, types=kw.MOVIE_AND_SHORT, files_per_batch: int = 16,
                          once: bool = True) -> StreamingQuery:
@@ -55,11 +52,13 @@ def keyword_count_stream(spark: SparkSession, landing: str, stops: DataFrame, ta
     table = KeyedTable(spark, table_path, ["keyword"], sum_by(["keyword"], ["count"]))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if _already_done(table, batch_id):
+        batch = table.pending_files(batch)
+        files = _files(batch)
+        if not files:
             return
         titles = kw.titles_of_types(parse_title_lines(batch), types)
         counts = kw.keyword_counts(kw.keyword_tokens(titles, stops, keep=()))
-        table.merge(counts, _files(batch), version=batch_id + 1)
+        table.merge(counts, files)
 
     return _run(_file_stream(spark, landing, files_per_batch), merge, checkpoint, once)
 
@@ -77,20 +76,22 @@ def customer_revenue_stream(spark: SparkSession, landing: str, table_path: str,
     top = KeyedTable(spark, top_path, ["year", "rank"]) if top_path else None
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if not _already_done(table, batch_id):
-            checked = rt.checked_lines(batch).persist()
+        fresh = table.pending_files(batch)
+        files = _files(fresh)
+        if files:
+            checked = rt.checked_lines(fresh).persist()
             try:
                 # Rejected lines go to a fresh folder that the version's
                 # commit names, so a replayed batch never duplicates them.
                 rejected = f"{quarantine_path}/{uuid.uuid4().hex}"
                 rt.rejected_lines(checked).write.parquet(rejected)
                 totals = rt.customer_year_revenue(rt.valid_lines(checked))
-                table.merge(totals, _files(batch), version=batch_id + 1,
-                            attach={"quarantine": rejected})
+                table.merge(totals, files, attach={"quarantine": rejected})
             finally:
                 checked.unpersist()
-        if top is not None and not _already_done(top, batch_id):
+        unranked = _files(top.pending_files(batch)) if top is not None else []
+        if unranked:
             ranked = rt.top_customers_per_year(table.read(), k).drop("report")
-            top.replace(ranked, _files(batch), version=batch_id + 1)
+            top.replace(ranked, unranked)
 
     return _run(_file_stream(spark, landing, files_per_batch), merge, checkpoint, once)

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import datetime
+import json
 import os
 import time
 from decimal import Decimal
 
-from millrace.streaming import streams
+from millrace.functions.text import json_string
+from millrace.sources.invoices import read_invoice_files
+from millrace.streaming import streams, upserts
 from millrace.streaming.keyed_table import KeyedTable, sum_by
 from millrace.streaming.upserts import upsert_customer_year_revenue
 from tests.conftest import words_frame
@@ -109,3 +113,42 @@ def test_compaction_keeps_table_and_ledger(spark, scratch):
     assert sorted(r.src_file for r in table.ledger().collect()) == [f"f{n}" for n in range(1, 8)]
     pending = table.pending_files(spark.createDataFrame([("f3",), ("f9",)], "src_file string"))
     assert [r.src_file for r in pending.collect()] == ["f9"]
+
+
+def test_stream_keeps_files_that_land_after_an_upsert(spark, scratch):
+    """An upsert, a stream and a stream with a new checkpoint share one table."""
+    landing, table = f"{scratch}/landing", f"{scratch}/table"
+    os.makedirs(landing)
+
+    def land(customer):
+        with open(f"{landing}/{customer}.csv", "w", encoding="utf-8") as file:
+            file.write(f"1,A,thing,2,01/02/2019 10:00:00,1.5,{customer},UK\n")
+
+    def stream(checkpoint):
+        streams.customer_revenue_stream(spark, landing, table, f"{scratch}/bad",
+                                        f"{scratch}/{checkpoint}").awaitTermination()
+
+    land("c1")
+    upserts.upsert_customer_year_revenue(spark, read_invoice_files(spark, landing), table)
+    land("c2")
+    stream("first")
+    land("c3")
+    stream("second")
+    totals = upserts.upsert_customer_year_revenue(
+        spark, read_invoice_files(spark, landing), table).read()
+    assert {(r.customer_id, float(r.amount)) for r in totals.collect()} == {
+        ("c1", 3.0), ("c2", 3.0), ("c3", 3.0)}
+
+
+def test_upsert_survives_a_date_with_rejected_lines_only(spark, scratch):
+    good = "1,A,thing,2,01/02/2019 10:00:00,1.5,c1,UK"
+    rows = [("a.csv", datetime.datetime(2020, 1, 1), "broken"),
+            ("b.csv", datetime.datetime(2020, 1, 2), good)]
+    lines = spark.createDataFrame(rows, "src_file string, loaded_at timestamp_ntz, line string")
+    table = upserts.upsert_customer_year_revenue(spark, lines, f"{scratch}/t")
+    assert [r.customer_id for r in table.read().collect()] == ["c1"]
+
+
+def test_json_string_keeps_line_separators(spark):
+    df = spark.createDataFrame([("a\u2028b\u0085c",)], "t string")
+    assert json.loads(df.select(json_string("t")).first()[0]) == "a\u2028b\u0085c"

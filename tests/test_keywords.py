@@ -147,10 +147,10 @@ def test_no_python_udf_in_counting_plan(spark, sf001):
 
 def test_start_year_is_the_sixth_field_when_it_is_a_year(spark):
     # Made-up catalogue lines: a complete line, one whose empty type field
-    # shifts the year left, and one with no year.
+    # is dropped but counts for the year's place, and one with no year.
     lines = ["t1\tmovie\tDark Night\tDark Night\t0\t1999\t\\N\t90\tDrama",
              "t2\t\tNight\tNight\t0\t2001\t\\N\t80\tDrama",
              "t3\tshort\tDark\tDark\t0\t\\N\t\\N\t5\tShort"]
     titles = parse_title_lines(lines_frame(spark, lines), with_start_year=True)
     got = {r.title_id: (r.title_type, r.start_year) for r in titles.collect()}
-    assert got == {"t1": ("movie", 1999), "t2": ("Night", None), "t3": ("short", None)}
+    assert got == {"t1": ("movie", 1999), "t2": ("Night", 2001), "t3": ("short", None)}

@@ -58,6 +58,8 @@ def test_sparse_product_and_dense_rows(spark):
     assert [(r.i, r.j, r.v) for r in prod.collect()] == [(0, 0, 6.0)]
     rows = {r.i: r.values for r in mx.dense_rows(prod, 2).collect()}
     assert rows == {0: [6.0, 0.0]}
+    every = mx.dense_rows(prod, 2, spark.createDataFrame([(0,), (1,)], "i long"))
+    assert {r.i: r.values for r in every.collect()} == {0: [6.0, 0.0], 1: [0.0, 0.0]}
 
 
 def test_power_and_gram(spark):
