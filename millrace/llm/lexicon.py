@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -86,7 +87,8 @@ class Lexicon:
     def pack(words: list[bytes], ids: list[list[int]]) -> bytes:
         """The file's content for sorted distinct ``words`` and the ids of each."""
         firsts = np.cumsum([0, *map(len, ids)])
-        parts = [*compile_automaton(words), firsts, np.array(sum(ids, []), np.int64)]
+        parts = [*compile_automaton(words), firsts,
+                 np.fromiter(chain.from_iterable(ids), np.int64)]
         return np.concatenate([[len(parts)], [len(part) for part in parts], *parts]
                               ).astype(np.int64).tobytes()
 
