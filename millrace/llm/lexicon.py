@@ -27,6 +27,8 @@ from millrace.session import work_area
 LEXICON_WORDS = 1 << 16
 #: Texts with these have a space that a token may reach across; they are encoded whole.
 UNSAFE = f"\0|[{SPACE}] [{SPACE}]"
+#: Encoding and decoding hold some 25 bytes of indices for each byte of a batch.
+BATCH_BYTES = 4 << 20
 
 
 def compile_automaton(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -163,7 +165,7 @@ def encode_texts(documents_df: DataFrame, tokenizer_path: str,
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lexicon, encoder = open_lexicon(name), byte_level_encoder(tokenizer_path)
-        for batch in (part for whole in batches for part in slices(whole, "text")):
+        for batch in (part for whole in batches for part in slices(whole, "text", BATCH_BYTES)):
             texts = batch.column("text").fill_null("")
             unsafe = pa.compute.match_substring_regex(texts, UNSAFE)
             units = split_units(pa.compute.if_else(unsafe, "", texts), keep_space=True)
@@ -202,7 +204,7 @@ def decode_ids(ids_df: DataFrame, tokenizer_path: str) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = byte_level_encoder(tokenizer_path)
         spelled, lengths = encoder.spellings()
-        for batch in (part for whole in batches for part in slices(whole, "ids")):
+        for batch in (part for whole in batches for part in slices(whole, "ids", BATCH_BYTES)):
             raw = batch.column("ids").to_pylist()
             codes = np.frombuffer(b"".join(value or b"" for value in raw), "<u4")
             text = gather(spelled, lengths, codes)
