@@ -97,8 +97,9 @@ def scan_credentials(documents_df: DataFrame, owner: str = "source",
     none = F.array().cast(SPAN)
     bare_df = found_df.where(F.size("found") == 0).select(
         "doc_id", "found", none.alias("own"), F.lit(0).cast("long").alias("most_repositories"))
-    counts = [F.size(F.filter("found", lambda span, kind=kind: span["kind"] == kind)).cast("long")
-              .alias(f"n_{PATTERNS[kind][0]}") for kind in range(len(PATTERNS))]
+    kinds = F.transform("found", lambda span: span["kind"])
+    counts = [(F.size("found") - F.size(F.array_remove(kinds, kind))).cast("long")
+              .alias(f"n_{name}") for kind, (name, *_) in enumerate(PATTERNS)]
     return extra_df.unionByName(bare_df).select(
         "doc_id", *counts, listed(F.col("found")).alias("base"),
         listed(F.sort_array(F.concat("found", "own"))).alias("spans"),
