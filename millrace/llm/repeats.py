@@ -16,6 +16,8 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -72,17 +74,31 @@ def file_runs(texts: list[bytes], length: int) -> tuple[Runs, np.ndarray, np.nda
     return Runs(owner[new], place[new], many, halves[filed[new]], name), ranks, starts
 
 
+def squeeze(column: np.ndarray) -> bytes:
+    """A column's steps from row to row, compressed with like bytes side by side."""
+    steps = np.diff(column, prepend=column.dtype.type(0))
+    return zstandard.compress(steps.view(np.uint8).reshape(len(steps), -1).T.tobytes(), 1)
+
+
+def widen(value: bytes, kind: str) -> np.ndarray:
+    """The column that ``squeeze`` took."""
+    flat = np.frombuffer(zstandard.decompress(value), np.uint8)
+    steps = np.ascontiguousarray(flat.reshape(np.dtype(kind).itemsize, -1).T).view(kind)[:, 0]
+    return np.cumsum(steps, dtype=kind)
+
+
 def _packed(bucket: np.ndarray, *columns: np.ndarray) -> pd.DataFrame:
     """One row per bucket, its part of each column as bytes."""
     order = np.argsort(bucket, kind="stable")
     names, edges = np.unique(bucket[order], return_index=True)
     parts = [np.split(column[order], edges[1:]) for column in columns] if len(names) else [[]] * len(columns)
     return pd.DataFrame({"bucket": names} | {
-        f"part{n}": [x.tobytes() for x in part] for n, part in enumerate(parts)})
+        f"part{n}": [squeeze(x) for x in part] for n, part in enumerate(parts)})
 
 
 def _columns(rows: pd.DataFrame, *kinds: str) -> list[np.ndarray]:
-    return [np.frombuffer(b"".join(rows[f"part{n}"]), kind) for n, kind in enumerate(kinds)]
+    return [np.concatenate([widen(value, kind) for value in rows[f"part{n}"]])
+            for n, kind in enumerate(kinds)]
 
 
 def _group_least(keys: list[np.ndarray], documents: np.ndarray) -> np.ndarray:
@@ -98,7 +114,7 @@ def _group_least(keys: list[np.ndarray], documents: np.ndarray) -> np.ndarray:
 def compare_runs(rows: pd.DataFrame) -> pd.DataFrame:
     """What is known of each run after sorting one bucket: ``spans`` holds
     first * 2 ** 7 + count * 2 + (1 if its strings must be ranked one by one)."""
-    half, name, documents, first, count = _columns(rows, "<u8", "<u8", "<i8", "<i4", "u1")
+    half, name, documents, first, count = _columns(rows, "<u4", "<u8", "<i8", "<i4", "u1")
     order = np.lexsort((documents, name, half))
     half, name, documents = half[order], name[order], documents[order]
     same = _group_least([half, name], documents)
@@ -146,26 +162,31 @@ def remove_repeats(documents_df: DataFrame, length: int = 50) -> DataFrame:
     document with a smaller doc_id; strings are judged on the input and never reach
     across documents. Columns: n_bytes, n_removed, n_spans (maximal removed runs) and
     kept (the remaining bytes). Null texts are empty; repeated rows of one doc_id are
-    one document. Columns already named so are replaced. ``length`` is 2 to 120.
+    one document. A text without doc_id is kept whole and takes nothing from others.
+    Columns already named so are replaced. ``length`` is 2 to 120.
     """
     buckets = 4 * int(documents_df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    texts_df = documents_df.select("doc_id", F.encode("text", "UTF-8").alias("text"))
+    texts_df = (documents_df.where("doc_id is not null")
+                .select("doc_id", F.encode("text", "UTF-8").alias("text")))
 
     def filed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole, "text", BATCH_BYTES)):
             runs, _, _ = file_runs([text or b"" for text in batch.column("text").to_pylist()], length)
-            ids = batch.column("doc_id").to_numpy()
+            ids = batch.column("doc_id").to_numpy().astype("<i8")
+            # Half strings that only seem equal are told apart later, so half a rank will do.
             yield pa.RecordBatch.from_pandas(_packed(
-                (runs.half % np.uint64(buckets)).astype(np.int64), runs.half, runs.name, ids[runs.owner],
+                (runs.half % np.uint64(buckets)).astype(np.int64),
+                (runs.half >> np.uint64(32)).astype("<u4"), runs.name, ids[runs.owner],
                 runs.first.astype("<i4"), runs.count.astype("u1")), schema=pa.schema(
                     [("bucket", pa.int64()), *((f"part{n}", pa.binary()) for n in range(5))]))
 
     def opened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in slices(whole, "text", BATCH_BYTES)):
-            runs, ranks, starts = file_runs(batch.column("text").to_pylist(), length)
-            ids = batch.column("doc_id").to_numpy()
+        asking = (whole.filter(pc.is_valid(whole.column("_runs"))) for whole in batches)
+        for batch in (part for whole in asking for part in slices(whole, "_text", BATCH_BYTES)):
+            runs, ranks, starts = file_runs(batch.column("_text").to_pylist(), length)
+            ids = batch.column("doc_id").to_numpy().astype("<i8")
             asked = np.concatenate([np.array(spans, np.int64) + (row << 40) for row, spans in
-                                    enumerate(batch.column("spans").to_pylist())] or [[]]).astype(np.int64)
+                                    enumerate(batch.column("_runs").to_pylist())] or [[]]).astype(np.int64)
             asked = asked[(asked & 1) == 1]
             use = np.isin((runs.owner << 40) + (runs.first << 7) + (runs.count << 1) + 1, asked)
             owner, first, count, half = (part[use] for part in runs[:4])
@@ -179,11 +200,7 @@ def remove_repeats(documents_df: DataFrame, length: int = 50) -> DataFrame:
     runs_df = (texts_df.mapInArrow(filed, "bucket long, part0 binary, part1 binary, part2 binary, "
                                    "part3 binary, part4 binary")
                .groupBy("bucket").applyInPandas(compare_runs, "doc_id long, span long")
-               .groupBy("doc_id").agg(F.collect_list("span").alias("spans")).checkpoint())
-    strings_df = (texts_df.join(runs_df.where(F.exists("spans", lambda span: span % 2 == 1)), "doc_id")
-                  .mapInArrow(opened, "bucket long, part0 binary, part1 binary, part2 binary")
-                  .groupBy("bucket").applyInPandas(compare_strings, "doc_id long, span long")
-                  .groupBy("doc_id").agg(F.collect_list("span").alias("strings")))
+               .groupBy("doc_id").agg(F.collect_list("span").alias("_runs")).checkpoint())
     made = {"n_bytes": "long", "n_removed": "long", "n_spans": "long", "kept": "binary"}
     names = [name for name in documents_df.columns if name not in (*made, "text")]
     schema = documents_df.select(*names, *(F.lit(None).cast(kind).alias(name)
@@ -205,7 +222,11 @@ def remove_repeats(documents_df: DataFrame, length: int = 50) -> DataFrame:
                  *(pa.array(column, pa.binary() if name == "kept" else pa.int64())
                    for name, column in zip(made, columns, strict=True))], names=[*names, *made])
 
-    return (documents_df.select(*names, F.encode("text", "UTF-8").alias("_text"))
-            .join(runs_df.withColumnRenamed("spans", "_runs"), "doc_id", "left")
-            .join(strings_df.withColumnRenamed("strings", "_strings"), "doc_id", "left")
+    # Both uses read the same columns, so Spark shuffles the texts once.
+    known_df = (documents_df.select(*names, F.encode("text", "UTF-8").alias("_text"))
+                .join(runs_df, "doc_id", "left").select(*names, "_text", "_runs"))
+    strings_df = (known_df.mapInArrow(opened, "bucket long, part0 binary, part1 binary, part2 binary")
+                  .groupBy("bucket").applyInPandas(compare_strings, "doc_id long, span long")
+                  .groupBy("doc_id").agg(F.collect_list("span").alias("_strings")))
+    return (known_df.join(strings_df, "doc_id", "left")
             .select(*names, "_text", "_runs", "_strings").mapInArrow(cut, schema))

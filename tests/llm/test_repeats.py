@@ -43,3 +43,10 @@ def test_equals_brute_force(spark, length):
 
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_text_without_id_is_kept_whole(spark):
+    text = "a passage made up for the test, longer than fifty bytes in all"
+    df = spark.createDataFrame([(None, text), (1, text), (2, text)], "doc_id int, text string")
+    found = {row.doc_id: bytes(row.kept).decode() for row in remove_repeats(df).collect()}
+    assert found == {None: text, 1: text, 2: ""}
