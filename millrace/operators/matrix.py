@@ -61,6 +61,36 @@ def checked_product(left: DataFrame, right: DataFrame,
         F.raise_error(F.lit("matrix shapes do not match: left width != right rows"))).alias("v"))
 
 
+def small_matrix(cells: DataFrame, most: int = BROADCAST_CELLS) -> np.ndarray | None:
+    """The cells as one array, or None when it would have more than ``most``."""
+    size = cells.agg(F.coalesce(F.max("i") + 1, F.lit(0)).alias("rows"),
+                     F.coalesce(F.max("j") + 1, F.lit(0)).alias("columns"),
+                     F.count(F.lit(1)).alias("cells")).first()
+    if max(size["rows"] * size["columns"], size["cells"]) > most:
+        return None
+    found = np.zeros((size["rows"], size["columns"]))
+    held = cells.select("i", "j", "v").toPandas()
+    found[held["i"].to_numpy(int), held["j"].to_numpy(int)] = held["v"]
+    return found
+
+
+def multiply_rows(rows: DataFrame, right: np.ndarray) -> DataFrame:
+    """``i, values``: whole rows of the left matrix times a small right one.
+
+    Each batch of rows is one NumPy product, so nothing is shuffled. A row whose
+    length is not the right matrix's row count fails the job.
+    """
+    def products(batches):
+        for pdf in batches:
+            if (pdf["values"].map(len) != len(right)).any():
+                raise ValueError("matrix shapes do not match: left width != right rows")
+            if len(pdf):
+                yield pd.DataFrame({"i": pdf["i"],
+                                    "values": list(np.stack(pdf["values"].to_numpy()) @ right)})
+
+    return rows.select("i", "values").mapInPandas(products, "i long, values array<double>")
+
+
 def nonzero(cells: DataFrame) -> DataFrame:
     return cells.where(F.col("v") != 0)
 

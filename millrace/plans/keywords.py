@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from millrace.operators import keywords as kw
 from millrace.session import work_area
 from millrace.sources.results import write_result_lines
-from millrace.sources.tables import read_table, stop_words
+from millrace.sources.tables import read_table, standard_stop_words, stop_words
 from millrace.sources.titles import parse_title_lines, read_title_files
 
 ALL_LANGUAGES = None
@@ -74,10 +74,14 @@ def run_top_keywords(spark: SparkSession, lines: DataFrame, stops: DataFrame, ou
     return ranked
 
 
-def top_keywords_from_files(spark: SparkSession, paths: str | Sequence[str], stops: DataFrame,
-                            out_dir: str, k: int = 50,
-                            types: Sequence[str] = kw.MOVIE_AND_SHORT) -> DataFrame:
-    """Entry point: catalogue TSV files in, top-k keywords out (table and lines)."""
+def top_keywords_from_files(spark: SparkSession, paths: str | Sequence[str], out_dir: str,
+                            k: int = 50, types: Sequence[str] = kw.MOVIE_AND_SHORT,
+                            stops: DataFrame | None = None) -> DataFrame:
+    """Entry point: catalogue TSV files in, top-k keywords out (table and lines).
+
+    Without ``stops``, Spark's English, French and Spanish stop words are left out."""
+    if stops is None:
+        stops = standard_stop_words(spark, ("english", "french", "spanish"))
     return run_top_keywords(spark, read_title_files(spark, paths), stops, out_dir, types, k)
 
 

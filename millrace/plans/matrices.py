@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from millrace.operators import matrix as mx
 from millrace.session import work_area
-from millrace.sources.matrices import line_cells, read_matrix_lines as read_text_matrix
+from millrace.sources.matrices import line_cells, line_values
+from millrace.sources.matrices import read_matrix_lines as read_text_matrix
 from millrace.sources.tables import read_table
 
 
@@ -42,9 +43,14 @@ def run_matrix_product(spark: SparkSession, left_rows: DataFrame, right_rows: Da
                        out_dir: str) -> DataFrame:
     """Whole product job over text rows (``matrix, row_index, line``): checks the
     shapes, writes the result cells to ``out_dir/cells`` and returns them."""
-    left = line_cells(left_rows).select("i", "j", "v")
     right = line_cells(right_rows).select("i", "j", "v")
-    mx.checked_product(left, right).write.parquet(f"{out_dir}/cells")
+    factor = mx.small_matrix(right)
+    if factor is None:
+        cells = mx.checked_product(line_cells(left_rows).select("i", "j", "v"), right)
+    else:
+        cells = mx.multiply_rows(line_values(left_rows), factor).select(
+            "i", F.posexplode("values").alias("j", "v")).withColumn("j", F.col("j").cast("long"))
+    cells.write.parquet(f"{out_dir}/cells")
     return spark.read.parquet(f"{out_dir}/cells")
 
 
@@ -66,6 +72,9 @@ def matrix_product(spark: SparkSession, tables_dir: str, out_dir: str | None = N
 def matrix_product_dense_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """m x n as one dense array per result row."""
     n = _cells(spark, tables_dir, "factor_lines", "n")
+    factor = mx.small_matrix(n)
+    if factor is not None:
+        return mx.multiply_rows(line_values(_rows(spark, tables_dir, "matrix_lines", "m")), factor)
     m = _cells(spark, tables_dir, "matrix_lines", "m")
     return mx.dense_rows(mx.multiply(m, n), n.agg(F.max("j") + 1).scalar(), rows=m)
 

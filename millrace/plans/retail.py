@@ -34,21 +34,18 @@ def read_invoice_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_validation(spark: SparkSession, lines: DataFrame, out_dir: str
                    ) -> tuple[DataFrame, DataFrame]:
-    """Validates raw lines in one pass into a typed table and a quarantine.
+    """Validates raw lines into a typed table (``out_dir/valid``) and a quarantine of
+    the rest (``out_dir/quarantine``: ``src_file, line``); returns both.
 
-    Both land in ``out_dir/checked`` partitioned by ``status`` (``valid`` or
-    ``rejected``), so the input is scanned once; returns (valid, rejected).
+    Either table may be empty.
     """
     checked = rt.checked_lines(lines)
-    status = F.when(F.col("valid"), F.lit("valid")).otherwise(F.lit("rejected"))
-    (checked.select(*[F.when(F.col("valid"), F.col(c)).alias(c) for c in rt.VALID_COLUMNS
-                      if c != "src_file"],
-                    "src_file", F.when(~F.col("valid"), F.col("line")).alias("line"),
-                    status.alias("status"))
-     .write.partitionBy("status").parquet(f"{out_dir}/checked"))
-    stored = spark.read.parquet(f"{out_dir}/checked")
-    valid = stored.where(F.col("status") == "valid").select(*rt.VALID_COLUMNS)
-    rejected = stored.where(F.col("status") == "rejected").select("src_file", "line")
+    tables = {"valid": rt.valid_lines(checked).select(*rt.VALID_COLUMNS),
+              "quarantine": rt.rejected_lines(checked).select("src_file", "line")}
+    for name, table in tables.items():
+        table.write.parquet(f"{out_dir}/{name}")
+    valid, rejected = (spark.read.schema(table.schema).parquet(f"{out_dir}/{name}")
+                       for name, table in tables.items())
     return valid, rejected
 
 
@@ -125,13 +122,10 @@ def run_best_products(spark: SparkSession, lines: DataFrame, out_dir: str,
     """Whole best-product job over raw lines: two winners, written as result lines."""
     valid = rt.valid_lines(rt.checked_lines(lines))
     if by_code:
-        totals, keys = rt.product_totals_by_code(valid), ["stock_code"]
-        best = rt.best_per_metric(totals, keys)
-        names = totals.select("stock_code", "name")
-        best = best.join(names, "stock_code").select("metric", "stock_code", "name", "value")
+        totals = rt.product_totals_by_code(valid)       # one name per code, so no ties by name
     else:
-        keys = ["stock_code", "name"]
-        best = rt.best_per_metric(rt.product_totals(valid), keys)
+        totals = rt.product_totals(valid)
+    best = rt.best_per_metric(totals, ["stock_code", "name"])
     best.write.parquet(f"{out_dir}/winners")
     winners = spark.read.parquet(f"{out_dir}/winners")
     write_result_lines(rt.product_result_lines(winners, ["stock_code", "name"]), "line",

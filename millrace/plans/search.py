@@ -19,7 +19,7 @@ from millrace.functions.text import json_string
 from millrace.sources.papers import read_papers_json
 from millrace.sources.queries import read_query_files
 from millrace.sources.results import write_result_lines
-from millrace.sources.tables import read_table, stop_words
+from millrace.sources.tables import read_table, standard_stop_words, stop_words
 from millrace.streaming.upserts import upsert_paper_token_bags
 
 ENGLISH = ("english",)
@@ -126,7 +126,7 @@ def run_jaccard_search(spark: SparkSession, papers: DataFrame, queries: DataFram
     best = sim.best_jaccard_per_query(index, qf, sim.query_stats(queries, qf))
     best.select("id", "distance").write.parquet(f"{out_dir}/best")
     result = spark.read.parquet(f"{out_dir}/best")
-    line = F.concat(json_string(F.lit("Minimum Jaccard distance and most matching paper")),
+    line = F.concat(json_string(F.lit("closest paper by Jaccard distance")),
                     F.lit("\t"), F.to_json(F.array(F.col("distance").cast("string"), "id")))
     write_result_lines(result.select(line.alias("line")), "line", ["line"], f"{out_dir}/lines")
     return result
@@ -141,24 +141,26 @@ def run_cosine_search(spark: SparkSession, papers: DataFrame, queries: DataFrame
     best = sim.top_cosine_per_query(index, qf, sim.query_stats(queries, qf), 1)
     best.select("id", "cosine").write.parquet(f"{out_dir}/best")
     result = spark.read.parquet(f"{out_dir}/best")
-    line = F.concat(json_string(F.lit("Cosine value and most matching paper")),
+    line = F.concat(json_string(F.lit("closest paper by cosine")),
                     F.lit("\t"), F.to_json(F.array(F.col("cosine").cast("string"), "id")))
     write_result_lines(result.select(line.alias("line")), "line", ["line"], f"{out_dir}/lines")
     return result
 
 
 def jaccard_search_from_files(spark: SparkSession, corpus: str | Sequence[str], query_file: str,
-                              stops: DataFrame, out_dir: str) -> DataFrame:
-    """Entry point: JSON array corpus files and one query text file."""
-    return run_jaccard_search(spark, read_papers_json(spark, corpus),
-                              read_query_files(spark, query_file), stops, out_dir)
+                              out_dir: str, stops: DataFrame | None = None) -> DataFrame:
+    """Entry point: JSON array corpus files and one query text file; English stop
+    words by default."""
+    return run_jaccard_search(spark, read_papers_json(spark, corpus), read_query_files(spark, query_file),
+                              standard_stop_words(spark) if stops is None else stops, out_dir)
 
 
 def cosine_search_from_files(spark: SparkSession, corpus: str | Sequence[str], query_file: str,
-                             stops: DataFrame, out_dir: str) -> DataFrame:
-    """Entry point: JSON array corpus files and one query text file."""
-    return run_cosine_search(spark, read_papers_json(spark, corpus),
-                             read_query_files(spark, query_file), stops, out_dir)
+                             out_dir: str, stops: DataFrame | None = None) -> DataFrame:
+    """Entry point: JSON array corpus files and one query text file; English stop
+    words by default."""
+    return run_cosine_search(spark, read_papers_json(spark, corpus), read_query_files(spark, query_file),
+                              standard_stop_words(spark) if stops is None else stops, out_dir)
 
 
 def jaccard_search(spark: SparkSession, tables_dir: str, query_id: int = 0,

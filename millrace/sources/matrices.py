@@ -3,12 +3,23 @@ spaces, the row index implied by the line's position in the file."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
+def _number(text: Column) -> Column:
+    return F.when(text.rlike(NUMBER), text.cast("double")).otherwise(F.raise_error(
+        F.concat(F.lit("matrix field is not a number: '"), text, F.lit("'"))))
+
+
+def line_values(rows: DataFrame) -> DataFrame:
+    """``i, values``: each text row as one array. A field that is not a number fails the job."""
+    return rows.select(F.col("row_index").alias("i"),
+                       F.transform(F.split("line", " ", -1), _number).alias("values"))
+
+
 def line_cells(rows: DataFrame) -> DataFrame:
     """``matrix, i, j, v`` from rows ``matrix, row_index, line``.
 
@@ -17,10 +28,8 @@ def line_cells(rows: DataFrame) -> DataFrame:
     """
     fields = rows.select("matrix", F.col("row_index").alias("i"),
                          F.posexplode(F.split("line", " ", -1)).alias("j", "text"))
-    value = F.when(F.col("text").rlike(NUMBER), F.col("text").cast("double")).otherwise(
-        F.raise_error(F.concat(F.lit("matrix field is not a number: '"), F.col("text"),
-                               F.lit("'"))))
-    return fields.select("matrix", "i", F.col("j").cast("long").alias("j"), value.alias("v"))
+    return fields.select("matrix", "i", F.col("j").cast("long").alias("j"),
+                         _number(F.col("text")).alias("v"))
 
 
 def read_matrix_lines(spark: SparkSession, path: str, name: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +33,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spread(df) if name in GROWING_TABLES else df
 
 
+def standard_stop_words(spark: SparkSession, languages: tuple[str, ...] = ("english",)) -> DataFrame:
+    """Spark's own stop words (column ``word``) of the given languages."""
+    words = {word for name in languages for word in StopWordsRemover.loadDefaultStopWords(name)}
+    return spark.createDataFrame([(word,) for word in sorted(words)], "word string")
+
+
 def stop_words(spark: SparkSession, tables_dir: str,
                languages: tuple[str, ...] | None = None) -> DataFrame:
     """Stop words (column ``word``) of the given languages, or of all.

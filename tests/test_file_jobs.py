@@ -29,8 +29,8 @@ def test_keyword_job_from_tsv_files(spark, scratch):
     a = _write(scratch, "a.tsv", "id\ttype\ttitle\nt1\tmovie\tDark Night\nt2\tshort\tDark\n")
     b = _write(scratch, "b.tsv", "id\ttype\ttitle\nt3\tmovie\tthe Night of Dark\n")
     out = os.path.join(scratch, "out")
-    ranked = keywords.top_keywords_from_files(spark, [a, b], words_frame(spark, ["the", "of"]),
-                                              out, k=2)
+    ranked = keywords.top_keywords_from_files(spark, [a, b], out, k=2,
+                                              stops=words_frame(spark, ["the", "of"]))
     assert [(r.rank, r.keyword, r["count"]) for r in ranked.orderBy("rank").collect()] == [
         (1, "dark", 3), (2, "night", 2)]
     assert _lines(spark, out) == ['"dark"\t3', '"night"\t2']
@@ -60,8 +60,8 @@ def test_search_jobs_from_json_and_query_files(spark, scratch):
     path = _write(scratch, "papers.json", json.dumps(corpus, indent=2))
     query = _write(scratch, "q.txt", "The GRAPH model\\nquery")
     stops = words_frame(spark, ["the", "a", "of"])
-    jac = search.jaccard_search_from_files(spark, path, query, stops, os.path.join(scratch, "j"))
-    cos = search.cosine_search_from_files(spark, path, query, stops, os.path.join(scratch, "c"))
+    jac = search.jaccard_search_from_files(spark, path, query, os.path.join(scratch, "j"), stops)
+    cos = search.cosine_search_from_files(spark, path, query, os.path.join(scratch, "c"), stops)
     assert [r.id for r in jac.collect()] == ["a"]
     assert [r.id for r in cos.collect()] == ["c"]
     assert len(_lines(spark, os.path.join(scratch, "j"))) == 1
@@ -73,15 +73,31 @@ def test_nearest_paper_job_from_json_files(spark, scratch):
               {"id": "p2", "title": "Two", "summary": "alpha beta gamma"},
               {"id": "p3", "title": "Three", "summary": "zeta"}]
     path = _write(scratch, "papers.json", json.dumps(corpus))
-    best = nearest.nearest_paper_from_files(spark, path, words_frame(spark, ["the"]),
-                                            os.path.join(scratch, "n"), seed=0)
+    best = nearest.nearest_paper_from_files(spark, path, os.path.join(scratch, "n"), seed=0,
+                                            stops=words_frame(spark, ["the"]))
     row = best.collect()[0]
     assert row.id == "p2" and row.distance == pytest.approx(40.0)
 
 
 def test_matrix_job_from_text_files(spark, scratch):
-    left = _write(scratch, "m.txt", "1 2 3\n4 5 6\n7 8 9\n10 11 12\n")
-    right = _write(scratch, "n.txt", "7 8 1 2\n9 10 3 4\n11 12 5 6\n")
+    left = _write(scratch, "m.txt", "2 0\n-1 3\n0 0\n")
+    right = _write(scratch, "n.txt", "5 1 4\n2 -2 0.5\n")
     cells = matrices.multiply_text_files(spark, left, right, os.path.join(scratch, "p"))
     got = {(r.i, r.j): r.v for r in cells.collect()}
-    assert got[(0, 0)] == 58 and got[(3, 3)] == 136 and len(got) == 16
+    want = [[10, 2, 8], [1, -7, -2.5], [0, 0, 0]]
+    assert got == {(i, j): v for i, row in enumerate(want) for j, v in enumerate(row)}
+    with pytest.raises(Exception, match="shapes"):
+        matrices.multiply_text_files(spark, right, right, os.path.join(scratch, "q"))
+
+
+def test_jobs_bring_their_own_stop_words(spark, scratch):
+    # Made-up titles and papers for the test.
+    titles = _write(scratch, "t.tsv", "t1\tmovie\tThe Harbour and the Lighthouse\n")
+    ranked = keywords.top_keywords_from_files(spark, titles, os.path.join(scratch, "k"))
+    assert {r.keyword for r in ranked.collect()} == {"harbour", "lighthouse"}
+    papers = _write(scratch, "p.json", json.dumps([
+        {"id": "a", "title": "A", "summary": "the of and the"},
+        {"id": "b", "title": "B", "summary": "harbour the"}]))
+    query = _write(scratch, "q.txt", "the harbour")
+    best = search.cosine_search_from_files(spark, papers, query, os.path.join(scratch, "s"))
+    assert [(r.id, round(r.cosine, 9)) for r in best.collect()] == [("b", 1.0)]

@@ -21,8 +21,8 @@ def _dense(rows, shape):
     return out
 
 
-A = [[1, 2, 3], [4, 5, 6], [7, 8, 9], [10, 11, 12]]
-B = [[7, 8, 1, 2], [9, 10, 3, 4], [11, 12, 5, 6]]
+A = [[3, 0, -1], [2, 5, 4], [0, 0, 0], [-6, 1, 9]]
+B = [[1, 4, -2, 0], [0, 3, 8, 5], [7, -1, 2, 6]]
 
 
 def test_rectangular_product(spark):

@@ -100,13 +100,48 @@ def test_totals_do_not_depend_on_file_split(spark):
 
 def test_validation_job_writes_both_tables(spark, sf001, scratch):
     valid = plans.valid_invoice_lines(spark, sf001, out_dir=scratch)
-    stored = spark.read.parquet(f"{scratch}/checked")
+    quarantine = spark.read.parquet(f"{scratch}/quarantine")
     n_lines = spark.read.parquet(f"{sf001}/invoice_lines.parquet").count()
-    n_rejected = stored.where(F.col("status") == "rejected").count()
-    assert valid.count() + n_rejected == n_lines
+    assert quarantine.columns == ["src_file", "line"] and quarantine.count() > 0
+    assert valid.count() + quarantine.count() == n_lines
     assert dict(valid.dtypes)["quantity"] == "decimal(18,3)"
 
 
+def test_validation_of_no_lines_gives_two_empty_tables(spark, scratch):
+    valid, rejected = plans.run_validation(spark, lines_frame(spark, []), scratch)
+    assert valid.count() == 0 and rejected.count() == 0
+    assert "quantity" in valid.columns and rejected.columns == ["src_file", "line"]
+
+
+def test_line_revenue_and_overall_customers(spark):
+    valid = rt.valid_lines(_checked(spark))
+    lines = sorted((r.year, r.customer_id, r.stock_code, float(r.revenue))
+                   for r in rt.line_revenue(valid).collect())
+    assert lines == [("2019-05-18", "C1", "P6", 6.003), ("2020", "C1", "P1", -5.0),
+                     ("2020", "C1", "P1", 25.0), ("2020", "C2", "P2", 40.0), ("2021", "", "P1", 22.5),
+                     ("2021", "C1", "P3", 6.0), ("2021", "C3", "P4", -8.0)]
+    top = rt.top_customers_overall(rt.customer_revenue(valid), 3).orderBy("rank").collect()
+    assert [(r.rank, r.customer_id, r.amount) for r in top] == [
+        (1, "C2", Decimal("40")), (2, "C1", Decimal("32.003")), (3, "", Decimal("22.5"))]
+
+
+def test_products_per_year(spark):
+    totals = rt.product_totals_per_year(rt.valid_lines(_checked(spark)))
+    assert {(r.year, r.stock_code): (float(r.quantity), float(r.revenue)) for r in totals.collect()} == {
+        ("2019-05-18", "P6"): (3, 6.003), ("2020", "P1"): (8, 20), ("2020", "P2"): (1, 40),
+        ("2021", "P1"): (9, 22.5), ("2021", "P3"): (12, 6), ("2021", "P4"): (-1, -8)}
+    best = rt.best_per_metric(totals, ["stock_code"], by=["year"]).where("year like '202_'")
+    assert {(r.year, r.metric): r.stock_code for r in best.collect()} == {
+        ("2020", "amount"): "P1", ("2020", "revenue"): "P2",
+        ("2021", "amount"): "P3", ("2021", "revenue"): "P1"}
+
+
+def test_best_product_by_code_carries_its_smallest_name(spark, scratch):
+    best = plans.run_best_products(spark, lines_frame(spark, LINES), scratch, by_code=True)
+    assert {r.metric: (r.stock_code, r.name, float(r.value)) for r in best.collect()} == {
+        "amount": ("P1", "MUG", 17.0), "revenue": ("P1", "MUG", 42.5)}
+
+
 def test_approx_distinct_customers_within_bound(spark, odd):
     exact = {r.year: r.n for r in rt.customer_year_revenue(plans._valid(spark, odd))
              .groupBy("year").agg(F.count(F.lit(1)).alias("n")).collect()}
