@@ -130,7 +130,8 @@ def nearest_vectors(vectors_df: DataFrame, queries_df: DataFrame, k: int = 20,
         parts = max(1, -(-df.count() // size))
         return df.where(sound).select(
             "vec_id", values.alias("embedding"), F.size("embedding").alias("width"),
-            F.pmod(F.xxhash64("vec_id"), F.lit(parts)).alias(name)), parts
+            # Both sides' keys need one type: equal int and long values hash differently.
+            F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int").alias(name)), parts
 
     rows_df, shards = usable(vectors_df, SHARD_ROWS, "shard")
     asked_df, blocks = usable(queries_df, BLOCK_QUERIES, "block")
