@@ -55,8 +55,8 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Puts a mark in the place of each credential."""
-    return _with_text(redact(docs), F.col("text"), docs.columns)
+    """Puts a mark in the place of each credential that only few sources hold."""
+    return _with_text(redact(docs, owner="source"), F.col("text"), docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -64,6 +64,17 @@ def find_credentials(documents_df: DataFrame) -> DataFrame:
         *(spans(text, kind) for kind in range(len(PATTERNS))))))
 
 
+def count_holders(found_df: DataFrame) -> DataFrame:
+    """``value`` with the number of its ``owners`` and ``repositories``, for all of ``found``."""
+    values_df = found_df.select("owner", "repository", F.explode("found").alias("span")).select(
+        "owner", "repository", F.col("span.value").alias("value"))
+    # Two steps: a value that a third of all texts hold becomes one row per owner first.
+    return (values_df.groupBy("value", "owner")
+            .agg(F.approx_count_distinct("repository").alias("repositories"))
+            .groupBy("value").agg(F.count("*").alias("owners"),
+                                  F.sum("repositories").alias("repositories")))
+
+
 def scan_credentials(documents_df: DataFrame, owner: str = "source",
                      repository: str = "doc_id") -> DataFrame:
     """Per document its candidates, and those whose value only few owners hold.
@@ -78,13 +89,7 @@ def scan_credentials(documents_df: DataFrame, owner: str = "source",
     found_df = find_credentials(documents_df.select(
         "doc_id", "text", F.col(owner).alias("owner"), F.col(repository).alias("repository"))
     ).drop("text").checkpoint()
-    values_df = found_df.select("owner", "repository", F.explode("found").alias("span")).select(
-        "owner", "repository", F.col("span.value").alias("value"))
-    # Two steps: a value that a third of all texts hold becomes one row per owner first.
-    holders_df = (values_df.groupBy("value", "owner")
-                  .agg(F.approx_count_distinct("repository").alias("repositories"))
-                  .groupBy("value").agg(F.count("*").alias("owners"),
-                                        F.sum("repositories").alias("repositories")))
+    holders_df = count_holders(found_df)
     owned = F.col("owners") < EXAMPLE_OWNERS
     extra_df = (found_df.select("doc_id", "found", F.explode("found").alias("span"))
                 .withColumn("value", F.col("span.value")).join(holders_df, "value")
@@ -106,8 +111,33 @@ def scan_credentials(documents_df: DataFrame, owner: str = "source",
         F.size("own").cast("long").alias("n_owned"), "most_repositories")
 
 
-def redact(documents_df: DataFrame, mark: str = "[secret]") -> DataFrame:
-    """``documents_df`` with each candidate's value replaced by ``mark`` in its text."""
+def drop_examples(found_df: DataFrame, owner: str, repository: str) -> DataFrame:
+    """``found_df`` with only those spans in ``found`` whose value few owners hold."""
+    values = F.transform("found", lambda span: span["value"])
+    held_df = found_df.where(F.size("found") > 0)
+    spans_df = held_df.select(F.col(owner).alias("owner"), F.col(repository).alias("repository"),
+                              "found").checkpoint()
+    examples_df = count_holders(spans_df).where(F.col("owners") >= EXAMPLE_OWNERS)
+    # Texts with the same values have the same examples, so each list is looked up once.
+    lists_df = (spans_df.select(values.alias("found_values")).distinct()
+                .select("found_values", F.explode("found_values").alias("value"))
+                .join(examples_df, "value")
+                .groupBy("found_values").agg(F.collect_set("value").alias("found_examples")))
+    owned = F.filter("found", lambda span: ~F.coalesce(
+        F.array_contains("found_examples", span["value"]), F.lit(False)))
+    owned_df = (held_df.join(lists_df, values == F.col("found_values"), "left")
+                .withColumn("found", owned).select(*found_df.columns))
+    # Texts without candidates, most of them, need no join.
+    return owned_df.union(found_df.where(F.size("found") == 0))
+
+
+def redact(documents_df: DataFrame, mark: str = "[secret]", owner: str | None = None,
+           repository: str = "doc_id") -> DataFrame:
+    """``documents_df`` with each candidate's value replaced by ``mark`` in its text.
+
+    If ``owner`` names the column that tells whose a text is, values that at least
+    ``EXAMPLE_OWNERS`` owners hold are copied examples and stay.
+    """
     def cut(seen: Column, span: Column) -> Column:
         fresh = span["value_start"] >= seen["place"]
         return F.struct(
@@ -121,5 +151,8 @@ def redact(documents_df: DataFrame, mark: str = "[secret]") -> DataFrame:
             span["value_start"].alias("value_start"), span["end"].alias("end")))),
         F.struct(F.lit("").alias("text"), F.lit(0).alias("place")), cut,
         lambda seen: F.concat(seen["text"], F.substring("text", seen["place"] + 1, F.length("text"))))
-    return find_credentials(documents_df).withColumn(
+    found_df = find_credentials(documents_df)
+    if owner is not None:
+        found_df = drop_examples(found_df, owner, repository)
+    return found_df.withColumn(
         "text", F.when(F.size("found") > 0, whole).otherwise(F.col("text"))).drop("found")

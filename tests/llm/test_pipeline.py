@@ -49,3 +49,16 @@ def test_cuts_and_masks_change_only_what_they_name(spark):
     found = {row.doc_id: row.text for row in masked.collect()}
     assert found[5] == "api_key = [secret] and more" and found[2] == f"{passage} é two"
     assert found[3] is None and found[4] == ""
+
+
+def test_masks_credentials_of_few_sources_and_keeps_copied_examples(spark):
+    # Both values are made up for the test.
+    example, own = "0123456789abcdef" * 2, "Zx81mmPq72LkWv"
+    rows = [(n, f"sum {example} ok", "en", f"site{n}", 0) for n in range(3)]
+    rows += [(3, f"sum {example} token={own}", "en", "site3", 0), (None, f"token={own}", "en", None, 0),
+             (5, "clean", "en", "site3", 0)]
+    masked = pipeline.mask_secrets(spark, spark.createDataFrame(rows, COLUMNS), "").collect()
+    assert {row.doc_id: row.text for row in masked} == {
+        **{n: f"sum {example} ok" for n in range(3)}, 3: f"sum {example} token=[secret]",
+        None: "token=[secret]", 5: "clean"}
+    assert len(masked) == len(rows)
