@@ -1,8 +1,9 @@
 """Licence recognition by sentences: known sentences get ids, ids in order name a licence.
 
-Texts are cut into sentences and normalised; those in ``SENTENCES`` become ids, and a
-licence is found where all ids of one of its ``RULES`` follow each other. Sentences
-that are no licence text may stand between them.
+Texts are normalised, and the sentences in ``SENTENCES`` become ids, however their
+lines are wrapped. A licence is found where all ids of one of its ``RULES`` follow each
+other. Sentences that are no licence text may stand between them. SPDX lines name
+licences by themselves.
 """
 
 from __future__ import annotations
@@ -45,22 +46,65 @@ SENTENCES = {
     19: "licensed under cc by nc 4 0",
     20: "this work is licensed under a creative commons attribution 4 0 international license",
     21: "this source code form is subject to the terms of the mozilla public license v 2 0",
+    22: "you can redistribute it and or modify it under the terms of the gnu general public "
+        "license as published by the free software foundation either version 2 of the license "
+        "or at your option any later version",
+    23: "you can redistribute it and or modify it under the terms of the gnu general public "
+        "license as published by the free software foundation either version 3 of the license "
+        "or at your option any later version",
+    24: "this work is licensed under a creative commons attribution sharealike 4 0 "
+        "international license",
+    25: "this work is licensed under a creative commons attribution noncommercial 4 0 "
+        "international license",
 }
 #: Sentence ids that must follow each other, and the licence that they name.
 RULES = (
     ((1,), "MIT"), ((2,), "MIT"), ((3, 4), "MIT"),
-    ((5,), "Apache-2.0"), ((6, 7), "Apache-2.0"),
+    ((5,), "Apache-2.0"), ((6,), "Apache-2.0"),
     ((8,), "GPL-2.0"), ((10, 11, 12), "GPL-2.0"), ((9,), "GPL-3.0"), ((10, 11, 13), "GPL-3.0"),
+    ((10, 22), "GPL-2.0"), ((10, 23), "GPL-3.0"),
     ((14, 15, 16), "BSD"), ((17,), "CC-BY-4.0"), ((20,), "CC-BY-4.0"),
     ((18,), "CC-BY-SA-4.0"), ((19,), "CC-BY-NC-4.0"), ((21,), "MPL-2.0"),
+    ((24,), "CC-BY-SA-4.0"), ((25,), "CC-BY-NC-4.0"),
 )
+#: SPDX identifiers in lower case, and the licence that each names.
+SPDX = {
+    "mit": "MIT", "apache-2.0": "Apache-2.0", "mpl-2.0": "MPL-2.0",
+    "bsd-2-clause": "BSD", "bsd-3-clause": "BSD", "bsd-4-clause": "BSD",
+    "cc-by-4.0": "CC-BY-4.0", "cc-by-sa-4.0": "CC-BY-SA-4.0", "cc-by-nc-4.0": "CC-BY-NC-4.0",
+    **{f"gpl-{version}{form}": f"GPL-{version}" for version in ("2.0", "3.0")
+       for form in ("", "+", "-only", "-or-later")},
+}
+_NAME = r"[(\x20]*[a-z0-9.-]*[a-z0-9+][)\x20]*"
+SPDX_LINE = rf"(?i)spdx-license-identifier:[\x20\t]*({_NAME}(?:\b(?:and|or|with)\b{_NAME})*)"
+#: Ends a sentence in normalised text, where a line feed may also lie inside one.
+END = "\x1e"
+
+
+def known_sentences(text: Column) -> Column:
+    """Those of ``SENTENCES`` that ``text`` has, in their order and with their line feeds.
+
+    They begin and end at a sentence's end or a line's. A line that starts in lower
+    case continues the last one; any other may do so.
+    """
+    plain = F.lower(F.regexp_replace(text, r"\r?\n[\s#/*]*(?=[a-z(])", " "))
+    for pattern, mark in ((r"(?:[;:!?]|(?<!\bv)\.)(?=\s)", END),     # not after "v. 2.0"
+                          (rf"[^a-z0-9\n{END}]+", " "),
+                          (rf"\x20?([\n{END}])[\x20\n{END}]*", "$1")):
+        plain = F.regexp_replace(plain, pattern, mark)
+    # Of two sentences that start alike the longer one counts.
+    lines = "|".join(line.replace(" ", r"[\x20\n]")
+                     for line in sorted(SENTENCES.values(), key=len, reverse=True))
+    return F.regexp_extract_all(F.trim(plain), F.lit(rf"(?<![^\n{END}])(?:{lines})(?![^\n{END}])"),
+                                F.lit(0))
 
 
-def sentences(text: Column) -> Column:
-    """Normalised sentences; a line that starts in lower case continues the last one."""
-    unwrapped = F.regexp_replace(text, r"\r?\n[\s#/*]*(?=[a-z(])", " ")
-    return F.transform(F.split(unwrapped, r"[.;:!?]+(?=\s)|\n"),
-                       lambda line: F.trim(F.regexp_replace(F.lower(line), "[^a-z0-9]+", " ")))
+def spdx_names(text: Column) -> Column:
+    """The licences, null for unknown ones, in the SPDX lines of ``text``."""
+    known = F.create_map(*(F.lit(part) for pair in SPDX.items() for part in pair))
+    parts = F.split(F.lower(F.array_join(F.regexp_extract_all(text, F.lit(SPDX_LINE), F.lit(1)), " ")),
+                    r"[()\x20]+")
+    return F.transform(parts, lambda part: F.element_at(known, part))
 
 
 def scan_licences(documents_df: DataFrame) -> DataFrame:
@@ -73,14 +117,16 @@ def scan_licences(documents_df: DataFrame) -> DataFrame:
     """
     known = F.create_map(*(part for number, line in SENTENCES.items()
                            for part in (F.lit(line), F.lit(number))))
-    ids = F.filter(F.transform(sentences(F.coalesce("text", F.lit(""))),
-                               lambda line: F.element_at(known, line)), F.isnotnull)
+    text = F.coalesce("text", F.lit(""))
+    ids = F.transform(known_sentences(text),
+                      lambda line: F.element_at(known, F.translate(line, "\n", " ")))
     trail = F.concat(F.lit(","), F.array_join(F.col("sentence_ids").cast("array<string>"), ","),
                      F.lit(","))
     found = [F.when(trail.contains(f",{','.join(map(str, rule))},"), F.lit(name))
              for rule, name in RULES]
+    names = F.concat(F.array(*found), spdx_names(text))
     return (documents_df.withColumn("sentence_ids", ids)
-            .withColumn("licences", F.array_sort(F.array_distinct(F.array_compact(F.array(*found)))))
+            .withColumn("licences", F.array_sort(F.array_distinct(F.array_compact(names))))
             .drop("text"))
 
 
