@@ -40,10 +40,31 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
             .select(*docs.columns))
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``row_number``: one for each row, in the order of doc_id.
+
+    Rows that repeat both doc_id and text become one; those without doc_id come last.
+    """
+    unclear_df = docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1 or doc_id is null")
+    if unclear_df.isEmpty():
+        return docs.withColumn("row_number", F.col("doc_id"))
+    return (docs.where("doc_id is not null").dropDuplicates(["doc_id", "text"])
+            .union(docs.where("doc_id is null"))
+            .orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"))
+            .withColumn("row_number", F.monotonically_increasing_id()).checkpoint())
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group linked by shared shingles."""
-    first_df = shingle_groups(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first_df, "doc_id", "left_semi").select(*docs.columns)
+    """Keeps the document with the smallest id of each group linked by shared shingles.
+
+    Rows without doc_id are documents of their own, after all others. Of rows that
+    repeat a doc_id and its text one stays; different texts of one doc_id are compared
+    like those of different documents.
+    """
+    rows_df = _numbered(docs)
+    first_df = (shingle_groups(rows_df.select(F.col("row_number").alias("doc_id"), "text"))
+                .where("doc_id = component_id").select(F.col("doc_id").alias("row_number")))
+    return rows_df.join(first_df, "row_number", "left_semi").select(*docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -62,3 +62,14 @@ def test_masks_credentials_of_few_sources_and_keeps_copied_examples(spark):
         **{n: f"sum {example} ok" for n in range(3)}, 3: f"sum {example} token=[secret]",
         None: "token=[secret]", 5: "clean"}
     assert len(masked) == len(rows)
+
+
+def test_near_copies_of_rows_without_or_with_repeated_ids(spark):
+    one, two, three = (" ".join(f"{word}{n}" for n in range(40)) for word in ("oak", "elm", "fir"))
+    rows = [(1, one), (1, one), (1, two), (2, two + " more"), (3, ""), (3, ""),
+            (None, three), (None, three), (None, one), (None, None), (None, None)]
+    docs = spark.createDataFrame([(n, text, "en", "web", 0) for n, text in rows], COLUMNS)
+    kept = pipeline.drop_near_copies(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(((row.doc_id, row.text) for row in kept.collect()), key=str) == sorted(
+        [(1, one), (1, two), (3, ""), (None, three), (None, None), (None, None)], key=str)
