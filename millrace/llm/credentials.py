@@ -68,9 +68,9 @@ def count_holders(found_df: DataFrame) -> DataFrame:
     """``value`` with the number of its ``owners`` and ``repositories``, for all of ``found``."""
     values_df = found_df.select("owner", "repository", F.explode("found").alias("span")).select(
         "owner", "repository", F.col("span.value").alias("value"))
-    # Two steps: a value that a third of all texts hold becomes one row per owner first.
-    return (values_df.groupBy("value", "owner")
-            .agg(F.approx_count_distinct("repository").alias("repositories"))
+    # Step by step: a value that a third of all texts hold becomes one row per owner first.
+    return (values_df.distinct()
+            .groupBy("value", "owner").agg(F.count("*").alias("repositories"))
             .groupBy("value").agg(F.count("*").alias("owners"),
                                   F.sum("repositories").alias("repositories")))
 
@@ -84,6 +84,8 @@ def scan_credentials(documents_df: DataFrame, owner: str = "source",
     base (the candidates, as ``kind:start:end`` joined by commas); spans (the same
     with an ``owned`` span around each value of fewer than ``EXAMPLE_OWNERS`` owners);
     n_owned; and most_repositories, the most that hold one of the document's values.
+    Owners alone decide: a credential that its only owner repeats in many repositories
+    may be as live as one in a single place.
     Rows that share a doc_id are told apart by their candidates.
     """
     found_df = find_credentials(documents_df.select(

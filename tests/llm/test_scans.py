@@ -60,6 +60,13 @@ def test_only_values_of_few_owners_are_owned(spark):
     assert found[0].most_repositories == 5
 
 
+def test_repositories_are_counted_exactly_and_owners_decide(spark):
+    value = "c3" * 10                           # made up for the test
+    df = spark.range(3000).selectExpr("id % 1500 AS doc_id", f"'token={value}' AS text", "'one' AS source")
+    found = scan_credentials(df).select("most_repositories", "n_owned").distinct().collect()
+    assert [tuple(row) for row in found] == [(1500, 1)]
+
+
 def test_masking_leaves_no_value_and_keeps_the_rest(secrets):
     found = {row.doc_id: row.text for row in redact(secrets.drop("found")).collect()}
     assert found[0] is None and found[2] == SECRETS[2]
