@@ -25,6 +25,8 @@ from millrace.session import work_area
 
 #: Upper bound of the lexicon's words, and so of what the driver and workers hold.
 LEXICON_WORDS = 1 << 16
+#: Longer units stay out of it: where texts have no spaces, a unit can be a whole text.
+UNIT_BYTES = 64
 #: Texts with these have a space that a token may reach across; they are encoded whole.
 UNSAFE = f"\0|[{SPACE}] [{SPACE}]"
 #: Encoding and decoding hold some 25 bytes of indices for each byte of a batch.
@@ -122,13 +124,14 @@ def open_lexicon(name: str) -> Lexicon:
 
 
 def frequent_units(documents_df: DataFrame, limit: int = LEXICON_WORDS) -> DataFrame:
-    """The ``limit`` most frequent space-led units of all texts, ties by unit."""
+    """The ``limit`` most frequent space-led units of up to ``UNIT_BYTES``, ties by unit."""
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole, "text")):
             units = split_units(batch.column("text"), keep_space=True)
             made = np.bincount(units.codes, minlength=len(units.distinct))
+            short = pa.compute.less_equal(pa.compute.binary_length(units.distinct), UNIT_BYTES)
             yield pa.RecordBatch.from_arrays([units.distinct, pa.array(made, pa.int64())],
-                                             names=["unit", "made"])
+                                             names=["unit", "made"]).filter(short)
 
     return (documents_df.select("text").mapInArrow(counts, "unit string, made long")
             .groupBy("unit").agg(F.sum("made").alias("made"))

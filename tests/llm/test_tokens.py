@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from millrace.llm.lexicon import Lexicon, decode_ids, encode_texts
+from millrace.llm.lexicon import Lexicon, decode_ids, encode_texts, frequent_units
 from millrace.llm.packing import pack_documents, piece_lengths
 from millrace.llm.token_counts import count_tokens
 
@@ -79,6 +79,12 @@ def test_lexicon_numbers_each_word_and_no_other(tmp_path):
     assert len(lexicon.ends) < 9          # shared endings
 
 
+def test_lexicon_leaves_out_long_units(spark):
+    texts = ["漢字" * 5000, "漢" * 21 + "a", "漢" * 21 + "ab"]
+    df = spark.createDataFrame([(text,) for text in texts], "text string")
+    assert [row.unit for row in frequent_units(df).collect()] == ["漢" * 21 + "a"]
+
+
 def test_empty_tables(spark):
     df = spark.createDataFrame([], "doc_id long, text string")
     assert count_tokens(df, tokenizer_path(BYTES)).count() == 0
