@@ -87,6 +87,16 @@ class ByteLevelEncoder:
             return self.slow.encode(text, add_special_tokens=False).ids
         return self.fast.encode_ordinary(text)
 
+    def encode_plain(self, text: str) -> np.ndarray:
+        """The text's ids if strings of special tokens in it are ordinary text."""
+        if self.covered:
+            return self.fast.encode_to_numpy(text, disallowed_special=())
+        self.slow.encode_special_tokens = True
+        try:
+            return np.array(self.slow.encode(text, add_special_tokens=False).ids, np.uint32)
+        finally:
+            self.slow.encode_special_tokens = False
+
     def spellings(self) -> tuple[np.ndarray, np.ndarray]:
         """The bytes of all tokens by id, end to end, and how many each has."""
         letters = _letters()

@@ -78,6 +78,31 @@ def compile_automaton(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.nd
             np.array([ends for ends, _ in reversed(states)], np.int64))
 
 
+def look_up(words: pa.Array, keys: np.ndarray, targets: np.ndarray, adds: np.ndarray,
+            ends: np.ndarray, state: np.ndarray, number: np.ndarray) -> np.ndarray:
+    """Each word's number, or -1; all words advance through the automaton byte by byte.
+
+    ``state`` and ``number`` say where each word starts and what it starts to count from.
+    """
+    raw = words.cast(pa.binary())
+    offsets = np.frombuffer(raw.buffers()[1], np.int32)[raw.offset:raw.offset + len(raw) + 1]
+    data = np.frombuffer(raw.buffers()[2] or b"", np.uint8)
+    starts, lengths = offsets[:-1].astype(np.int64), np.diff(offsets)
+    found = np.full(len(words), -1, np.int64)
+    live, step = np.arange(len(words)), 0
+    while len(live) and len(keys):
+        over = lengths[live] == step
+        done = over & (ends[state] == 1)
+        found[live[done]] = number[done]
+        live, state, number = live[~over], state[~over], number[~over]
+        key = state * 256 + data[starts[live] + step]
+        edge = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
+        there = keys[edge] == key
+        live, edge = live[there], edge[there]
+        state, number, step = targets[edge], number[there] + adds[edge], step + 1
+    return found
+
+
 class Lexicon:
     """A memory-mapped transducer file: words to token ids."""
 
@@ -97,25 +122,9 @@ class Lexicon:
                               ).astype(np.int64).tobytes()
 
     def numbers(self, words: pa.Array) -> np.ndarray:
-        """Each word's number in the lexicon, or -1; all words advance byte by byte."""
-        raw = words.cast(pa.binary())
-        offsets = np.frombuffer(raw.buffers()[1], np.int32)[raw.offset:raw.offset + len(raw) + 1]
-        data = np.frombuffer(raw.buffers()[2] or b"", np.uint8)
-        starts, lengths = offsets[:-1].astype(np.int64), np.diff(offsets)
-        found = np.full(len(words), -1, np.int64)
-        live, state = np.arange(len(words)), np.zeros(len(words), np.int64)
-        number, step = np.zeros(len(words), np.int64), 0
-        while len(live) and len(self.keys):
-            over = lengths[live] == step
-            done = over & (self.ends[state] == 1)
-            found[live[done]] = number[done]
-            live, state, number = live[~over], state[~over], number[~over]
-            key = state * 256 + data[starts[live] + step]
-            edge = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
-            there = self.keys[edge] == key
-            live, edge = live[there], edge[there]
-            state, number, step = self.targets[edge], number[there] + self.adds[edge], step + 1
-        return found
+        """Each word's number in the lexicon, or -1."""
+        return look_up(words, self.keys, self.targets, self.adds, self.ends,
+                       np.zeros(len(words), np.int64), np.zeros(len(words), np.int64))
 
 
 @lru_cache(maxsize=2)

@@ -12,7 +12,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.llm import languages
+from millrace.llm.alignment import align_tokens, weigh_links
 from millrace.llm.credentials import scan_credentials
+from millrace.llm.divergence import audit_sources
 from millrace.llm.jaccard import shingle_groups
 from millrace.llm.lexicon import decode_ids, encode_texts
 from millrace.llm.licences import scan_licences
@@ -108,3 +111,30 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     documents_df = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return remove_repeats(documents_df, length=50).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of each document; a third of them is held out of learning."""
+    documents_df = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    held_out = is_held_out(F.col("doc_id"))
+    model = languages.train(documents_df.where(~held_out))
+    return languages.predict_languages(documents_df, model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far apart the word shares of each language's sources lie, and the words
+    that each source uses more than its language does."""
+    return audit_sources(read_table(spark, tables_dir, "documents"))
+
+
+def aligned_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where two tokenizers' tokens end together in each document, and how usual the
+    id pairs are that do."""
+    aligned_df = align_tokens(read_table(spark, tables_dir, "documents"),
+                              _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return weigh_links(aligned_df.select(
+        "doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"),
+        digest.alias("groups_sha256"), "links")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
