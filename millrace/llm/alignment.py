@@ -14,12 +14,14 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.bpe import byte_level_encoder
-from millrace.llm.units import gather, slices
+from millrace.llm.lexicon import UNSAFE
+from millrace.llm.units import gather, slices, split_units, sums
 from millrace.session import work_area
 
 BATCH_BYTES = 2 << 20
@@ -40,6 +42,26 @@ def piece_model(path: str) -> tuple[sentencepiece.SentencePieceProcessor, np.nda
             np.fromiter(map(len, spelled), np.int64, len(spelled)))
 
 
+@lru_cache(maxsize=4)
+def separable(path: str) -> bool:
+    """Whether spaces only begin pieces of the model, so that none crosses to the next word."""
+    model = piece_model(path)[0]
+    return not any("▁" in model.id_to_piece(number).lstrip("▁") for number in range(model.get_piece_size()))
+
+
+def split_apart(texts: pa.Array, may_cut: bool) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Distinct parts between single spaces, the part at each place, and places per text.
+
+    Texts in which a token may reach across a space are one part.
+    """
+    joined = pc.match_substring_regex(texts, f"{UNSAFE}|^ |  | $" if may_cut else ".|\n")
+    units = split_units(pc.if_else(joined, "", texts))
+    codes = units.codes.astype(np.int64)
+    held = joined.to_numpy(zero_copy_only=False)
+    codes[(np.cumsum(units.counts) - units.counts)[held]] = len(units.distinct) + np.arange(held.sum())
+    return [*units.distinct.to_pylist(), *texts.filter(joined).to_pylist()], codes, units.counts
+
+
 def merge_ends(ends_a: np.ndarray, ends_b: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The tokens of both sides that end at the same offset, in order.
 
@@ -65,11 +87,13 @@ def merge_ends(ends_a: np.ndarray, ends_b: np.ndarray, starts: np.ndarray) -> tu
     return np.sort(np.concatenate(found_a)), np.sort(np.concatenate(found_b))
 
 
-def _digits(numbers: np.ndarray) -> np.ndarray:
-    """Decimal digits of all numbers in rows of bytes, unused places zero, one place free."""
-    width = len(str(int(numbers.max(initial=0))))
+@lru_cache(maxsize=4)
+def _digits(size: int) -> np.ndarray:
+    """Decimal digits of all numbers below ``size``, a row of bytes for each: unused
+    places are zero, and one after the digits is free."""
+    numbers, width = np.arange(size), len(str(size - 1))
     powers = 10 ** np.arange(width - 1, -1, -1)
-    out = np.zeros((len(numbers), width + 1), np.uint8)
+    out = np.zeros((size, width + 1), np.uint8)
     out[:, :-1] = np.where((numbers[:, None] >= powers) | (powers == 1), numbers[:, None] // powers % 10 + 48, 0)
     return out
 
@@ -81,7 +105,7 @@ def write_groups(ids_a: np.ndarray, ids_b: np.ndarray, last_a: np.ndarray, last_
     places_b = np.arange(len(ids_b)) + np.repeat(last_a + 1, np.diff(last_b, prepend=-1))
     numbers = np.empty(len(ids_a) + len(ids_b), np.int64)
     numbers[places_a], numbers[places_b] = ids_a, ids_b
-    letters = _digits(numbers)
+    letters = _digits(1 << int(numbers.max(initial=1)).bit_length())[numbers]
     letters[:, -1] = ord(",")
     letters[places_a[last_a], -1] = ord("|")
     letters[places_b[last_b], -1] = ord(";")
@@ -108,16 +132,17 @@ def align_tokens(documents_df: DataFrame, byte_level_path: str, piece_path: str)
         model, bytes_b, sizes_b = piece_model(piece_path)
         bytes_a, sizes_a = encoder.spellings()
         for batch in (part for whole in batches for part in slices(whole, "text", BATCH_BYTES)):
-            texts = batch.column("text").to_pylist()
-            raw = [f" {text}".encode() if text else b"" for text in texts]
+            texts = batch.column("text").fill_null("")
+            raw = [f" {text}".encode() if text else b"" for text in texts.to_pylist()]
             lengths = np.fromiter(map(len, raw), np.int64, len(raw))
-            found_a = [encoder.encode_plain(f" {text}") if text else np.empty(0, np.uint32) for text in texts]
-            found_b = model.encode([text or "" for text in texts], num_threads=1)
+            units, places, counts = split_apart(texts, separable(piece_path))
+            found_a = [encoder.encode_plain(f" {unit}") if unit else [] for unit in units]
+            found_b = model.encode(units, num_threads=1)
             sides = []
-            for ids, counts, spelled, sizes in (
-                    (np.concatenate(found_a).astype(np.int64), list(map(len, found_a)), bytes_a, sizes_a),
-                    (np.fromiter(chain.from_iterable(found_b), np.int64), list(map(len, found_b)), bytes_b, sizes_b)):
-                rows = np.repeat(np.arange(len(texts)), counts)
+            for found, spelled, sizes in ((found_a, bytes_a, sizes_a), (found_b, bytes_b, sizes_b)):
+                made = np.fromiter(map(len, found), np.int64, len(found))
+                ids = gather(np.fromiter(chain.from_iterable(found), np.int64), made, places)
+                rows = np.repeat(np.arange(len(texts)), sums(made[places], counts))
                 whole = np.bincount(rows, sizes[ids], len(texts)) == lengths
                 ids, rows = ids[whole[rows]], rows[whole[rows]]
                 wanted = np.frombuffer(b"".join(x for x, fits in zip(raw, whole, strict=True) if fits), np.uint8)

@@ -87,13 +87,13 @@ class ByteLevelEncoder:
             return self.slow.encode(text, add_special_tokens=False).ids
         return self.fast.encode_ordinary(text)
 
-    def encode_plain(self, text: str) -> np.ndarray:
+    def encode_plain(self, text: str) -> list[int]:
         """The text's ids if strings of special tokens in it are ordinary text."""
         if self.covered:
-            return self.fast.encode_to_numpy(text, disallowed_special=())
+            return self.fast.encode_ordinary(text)
         self.slow.encode_special_tokens = True
         try:
-            return np.array(self.slow.encode(text, add_special_tokens=False).ids, np.uint32)
+            return self.slow.encode(text, add_special_tokens=False).ids
         finally:
             self.slow.encode_special_tokens = False
 
