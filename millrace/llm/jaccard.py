@@ -1,17 +1,18 @@
 """Groups of texts whose word-shingle sets overlap by a given share.
 
-Linked sets differ in few shingles. Cut by hash into more parts than that, two
-linked sets have a part in common, so texts that share a part are candidates. The
-candidates of a block are then searched exactly: a text's inverted lists are merged
-where they are short and probed by binary search where they are long (DivideSkip),
-and texts that reach the required overlap are linked.
+Linked sets differ in few shingles. Take a few more than that of each set, rare ones
+first, and two linked sets have one of them in common, so texts that share one are
+candidates. How rare a shingle is only decides how many candidates there are, so a
+table of fixed size with rough counts will do. The candidates of a block are then
+searched exactly: a text's inverted lists are merged where they are short and probed by
+binary search where they are long (DivideSkip), and texts that reach the required
+overlap are linked.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.components import connected_components
+from millrace.llm.rough_counts import count_roughly, group_bits, level_of
 from millrace.llm.shingles import mix, shingle_sets
 
 #: Texts in one block of the exact search; larger groups are searched block by block.
@@ -26,61 +28,20 @@ BLOCK_TEXTS = 2000
 BATCH_TEXTS = 1000
 
 
-@lru_cache(maxsize=64)
-def size_bands(percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First set size of each band, the most shingles in which linked sets differ when
-    the smaller lies in the band, and the parts that sets of the band are cut into.
-
-    Linked sets lie in the same band or in neighbouring ones.
-    """
-    starts = [1]
-    while starts[-1] < 1 << 31:
-        starts.append(starts[-1] * 100 // percent + 1)
-    differ = [(after - 1) * (100 - percent) // percent for after in starts[1:]]
-    parts = []
-    for low, most in zip(starts, differ, strict=False):
-        count = most + 1
-        # Parts that stay empty tell nothing; allow for those that chance leaves empty.
-        while count < 2 * most + 4:
-            empty = count * math.exp(-low / count)
-            if count - empty - 2 * math.sqrt(empty) >= most + 1:
-                break
-            count += 1 + count // 256
-        parts.append(count)
-    return np.array(starts[:-1]), np.array(differ), np.array(parts)
-
-
-def part_marks(codes: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Fingerprints of the parts of all sets, and the set that each belongs to."""
-    starts, differ, parts = size_bands(percent)
-    own = np.searchsorted(starts, sizes, side="right") - 1
+def rare_marks(codes: np.ndarray, sizes: np.ndarray, percent: int,
+               levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rarest shingles of all sets, of which linked sets share one, and the set of
+    each. Shingles that occur only once are left out, as nobody shares them."""
+    rows = np.repeat(np.arange(len(sizes)), sizes)
+    level = level_of(levels, codes)
     ends = np.cumsum(sizes)
-    marks, owners = [], []
-    for band in (own, own - 1):
-        # The band below holds smaller sets; skip it if none of them can be linked.
-        use = (sizes > 0) & (band >= 0)
-        use &= (band == own) | (sizes * percent <= 100 * (starts[np.minimum(band + 1, len(starts) - 1)] - 1))
-        use &= differ[band] > 0
-        owner = np.repeat(np.flatnonzero(use), sizes[use])
-        if not len(owner):
-            continue
-        shingles = codes[np.repeat(use, sizes)]
-        count = parts[band]
-        part = ((shingles >> np.uint64(32)) * count[owner].astype(np.uint64) >> np.uint64(32)).astype(np.int64)
-        first = np.flatnonzero(np.diff(owner, prepend=-1) | np.diff(part, prepend=-1))
-        total = np.add.reduceat(mix(shingles, np.uint64(7)), first)
-        names = mix(band[owner[first]].astype(np.uint64), part[first].astype(np.uint64))
-        marks.append(mix(total, names))
-        owners.append(owner[first])
-        filled = np.bincount(owner[first], minlength=len(sizes))
-        for row in np.flatnonzero(use & (filled <= differ[band])):
-            # Too many empty parts: linked sets then share one of their first shingles.
-            few = codes[ends[row] - sizes[row]:][:sizes[row] * (100 - percent) // 100 + 1]
-            marks.append(mix(few, np.uint64(9)))
-            owners.append(np.full(len(few), row))
-    if not marks:
-        return np.empty(0, np.uint64), np.empty(0, np.int64)
-    return np.concatenate(marks), np.concatenate(owners)
+    # Each set is sorted by fingerprint, which decides between equally rare ones.
+    order = np.argsort(rows * 256 + level, kind="stable")
+    places = np.arange(len(codes)) - np.repeat(ends - sizes, sizes)
+    needed = sizes - -(-sizes * percent // 100) + 1
+    chosen = order[places < needed[rows]]
+    chosen = chosen[level[chosen] > 0]
+    return codes[chosen], rows[chosen]
 
 
 def stars(marks: np.ndarray, names: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -152,7 +113,7 @@ def shingle_groups(documents_df: DataFrame, size: int = 5, percent: int = 80) ->
     nothing. Columns other than doc_id and text are ignored.
     """
     texts_df = documents_df.select("doc_id", "text")
-    buckets = 4 * int(texts_df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = 1 << group_bits(texts_df)
 
     def sets(batch: pd.DataFrame) -> Iterator[tuple[pd.DataFrame, np.ndarray, np.ndarray, np.ndarray]]:
         for first in range(0, len(batch), BATCH_TEXTS):
@@ -168,9 +129,12 @@ def shingle_groups(documents_df: DataFrame, size: int = 5, percent: int = 80) ->
         for part, _, sizes, found in (x for batch in batches for x in sets(batch)):
             yield pd.DataFrame({"doc_id": part["doc_id"], "n_shingles": sizes, "set": found})
 
+    shared = count_roughly(texts_df, lambda batch: np.concatenate(
+        [codes for _, codes, _, _ in sets(batch)] or [np.empty(0, np.uint64)]))
+
     def marked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for _, codes, sizes, found in (x for batch in batches for x in sets(batch)):
-            marks, owners = part_marks(codes, sizes, percent)
+            marks, owners = rare_marks(codes, sizes, percent, shared.value)
             held = found[owners]
             tied, least, kept = stars(marks, held)
             # What a batch has tied needs one name per mark to be tied to the rest.

@@ -4,8 +4,9 @@ Prefix doubling names every string by a rank: a string of twice the length is th
 pair of its halves' ranks. Ranks are fingerprints, so each worker names its own
 texts and only the order of equal ranks needs Spark. To sort few of them, every
 string of the full length is filed under its least half-length string: neighbours
-mostly share it and travel as one run, and a run whose half string no other
-document has is dropped there. Runs that agree in part are ranked string by string.
+mostly share it and travel as one run. Runs whose half string occurs only once never
+travel, and those whose half string no other document has are dropped on arrival. Runs
+that agree in part are ranked string by string.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.llm.rough_counts import count_roughly, group_bits, level_of
 from millrace.llm.shingles import BYTE_CODES, mix
 from millrace.llm.units import slices
 
@@ -144,6 +146,12 @@ def compare_strings(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"doc_id": documents[edges], "span": (first[edges] << 32) + count})
 
 
+def whole_letters(text: np.ndarray, gone: np.ndarray) -> np.ndarray:
+    """``gone`` without the bytes of letters that would stay in part."""
+    first = np.flatnonzero((text & 0xC0) != 0x80)
+    return np.repeat(np.logical_and.reduceat(gone, first), np.diff(first, append=len(text))) if len(text) else gone
+
+
 def _cover(size: int, length: int, runs: np.ndarray, strings: np.ndarray) -> np.ndarray:
     """Which of ``size`` bytes lie in a repeated string."""
     done = runs[(runs & 1) == 0]
@@ -155,24 +163,39 @@ def _cover(size: int, length: int, runs: np.ndarray, strings: np.ndarray) -> np.
     return np.cumsum(edge[:-1]) > 0
 
 
-def remove_repeats(documents_df: DataFrame, length: int = 50) -> DataFrame:
+def remove_repeats(documents_df: DataFrame, length: int = 50, letters: bool = False) -> DataFrame:
     """``documents_df`` without ``text``, with what is left of each text's UTF-8 bytes.
 
     A byte goes if it lies in a string of ``length`` bytes that also starts in a
     document with a smaller doc_id; strings are judged on the input and never reach
     across documents. Columns: n_bytes, n_removed, n_spans (maximal removed runs) and
-    kept (the remaining bytes). Null texts are empty; repeated rows of one doc_id are
-    one document. A text without doc_id is kept whole and takes nothing from others.
-    Columns already named so are replaced. ``length`` is 2 to 120.
+    kept (the remaining bytes). With ``letters`` a letter of several bytes stays if one
+    of them does, so what is left is valid text. Null texts are empty; repeated rows of
+    one doc_id are one document, so different texts need different ids. A text without
+    doc_id is kept whole and takes nothing from others. Columns already named so are
+    replaced. ``length`` is 2 to 120.
     """
-    buckets = 4 * int(documents_df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts_df = (documents_df.where("doc_id is not null")
                 .select("doc_id", F.encode("text", "UTF-8").alias("text")))
+    buckets = 1 << group_bits(texts_df)
+
+    def halves(batch: pd.DataFrame) -> np.ndarray:
+        texts, found, held, start = batch["text"].tolist(), [np.empty(0, np.uint64)], 0, 0
+        for end, text in enumerate(texts, 1):
+            held += len(text or b"")
+            if held >= BATCH_BYTES or end == len(texts):
+                found.append(file_runs([text or b"" for text in texts[start:end]], length)[0].half)
+                start, held = end, 0
+        return np.concatenate(found)
+
+    shared = count_roughly(texts_df, halves)
 
     def filed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole, "text", BATCH_BYTES)):
             runs, _, _ = file_runs([text or b"" for text in batch.column("text").to_pylist()], length)
             ids = batch.column("doc_id").to_numpy().astype("<i8")
+            often = level_of(shared.value, runs.half) > 0
+            runs = Runs(*(column[often] for column in runs))
             # Half strings that only seem equal are told apart later, so half a rank will do.
             yield pa.RecordBatch.from_pandas(_packed(
                 (runs.half % np.uint64(buckets)).astype(np.int64),
@@ -214,6 +237,8 @@ def remove_repeats(documents_df: DataFrame, length: int = 50) -> DataFrame:
                 text = text or b""
                 gone = _cover(len(text), length, np.array(runs or [], np.int64),
                               np.array(strings or [], np.int64))
+                if letters:
+                    gone = whole_letters(np.frombuffer(text, np.uint8), gone)
                 rows.append((len(text), int(gone.sum()), int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum()),
                              np.frombuffer(text, np.uint8)[~gone].tobytes()))
             columns = list(zip(*rows, strict=True)) or [()] * 4

@@ -37,6 +37,22 @@ def test_rejects_toxic_texts_and_copies_and_keeps_the_rest(spark, scratch):
     assert sum(filled.values()) == sum({row.doc_id: row.doc_tokens for row in pieces}.values())
 
 
+def test_cuts_spare_other_texts_of_one_id_and_marks_that_were_there(spark):
+    # The passages are made up for the test.
+    first, second = (f"{word} keeper of the northern lighthouse wrote down each ship" for word in ("an old", "a new"))
+    unique = " ".join(f"word{n}" for n in range(30))
+    rows = [(1, first), (2, f"x\ufffdy {first}é z"), (2, unique), (2, None), (None, second), (3, f"é{second}"), (3, f"é{second}")]
+    docs = spark.createDataFrame([(n, text, "en", "web", 0) for n, text in rows], COLUMNS)
+    found = {(row.doc_id, row.text) for row in pipeline.cut_repeats(spark, docs, "").collect()}
+    assert found == {(1, first), (2, "x\ufffdy é z"), (2, unique), (2, None), (3, "éa new"), (None, "")}
+
+
+def test_empty_tables_give_no_sequences(spark, scratch):
+    frame(spark, {}).write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    assert pipeline.run(spark, scratch).count() == 0
+
+
 def test_cuts_and_masks_change_only_what_they_name(spark):
     # The passage and the key are made up for the test.
     passage = "the keeper of the northern lighthouse wrote down every passing ship"
