@@ -68,11 +68,17 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cuts strings of 50 bytes that a document with a smaller id has out of the texts."""
-    left = F.make_valid_utf8(F.col("kept").cast("string"))
-    # A cut inside a letter leaves a part of it, which is dropped as well.
-    text = F.when(F.col("n_removed") > 0, F.replace(left, F.lit("\ufffd"), F.lit(""))).otherwise(left)
-    return _with_text(remove_repeats(docs), text, docs.columns)
+    """Cuts strings of 50 bytes that an earlier document has out of the texts.
+
+    Documents are in the order of doc_id, those without one last. Letters stay whole,
+    null texts stay null, and different texts of one doc_id are documents of their own;
+    rows that repeat a doc_id and its text become one.
+    """
+    rows_df = (_numbered(docs).withColumn("given_id", F.col("doc_id")).withColumn("doc_id", F.col("row_number"))
+               .withColumn("missing", F.col("text").isNull()))
+    cut_df = remove_repeats(rows_df, letters=True).withColumn("doc_id", F.col("given_id"))
+    text = F.when(~F.col("missing"), F.col("kept").cast("string"))
+    return _with_text(cut_df, text, docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
