@@ -26,7 +26,9 @@ from millrace.llm.rough_counts import count_roughly, group_bits, level_of
 from millrace.llm.shingles import BYTE_CODES, mix
 from millrace.llm.units import slices
 
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
+#: Half strings are chosen for their small ranks, so these are mixed again to be counted.
+SPREAD = np.uint64(5)
 PLACES = np.uint64((1 << 30) - 1)
 
 
@@ -184,7 +186,8 @@ def remove_repeats(documents_df: DataFrame, length: int = 50, letters: bool = Fa
         for end, text in enumerate(texts, 1):
             held += len(text or b"")
             if held >= BATCH_BYTES or end == len(texts):
-                found.append(file_runs([text or b"" for text in texts[start:end]], length)[0].half)
+                runs, _, _ = file_runs([text or b"" for text in texts[start:end]], length)
+                found.append(mix(runs.half, SPREAD))
                 start, held = end, 0
         return np.concatenate(found)
 
@@ -194,7 +197,7 @@ def remove_repeats(documents_df: DataFrame, length: int = 50, letters: bool = Fa
         for batch in (part for whole in batches for part in slices(whole, "text", BATCH_BYTES)):
             runs, _, _ = file_runs([text or b"" for text in batch.column("text").to_pylist()], length)
             ids = batch.column("doc_id").to_numpy().astype("<i8")
-            often = level_of(shared.value, runs.half) > 0
+            often = level_of(shared.value, mix(runs.half, SPREAD)) > 0
             runs = Runs(*(column[often] for column in runs))
             # Half strings that only seem equal are told apart later, so half a rank will do.
             yield pa.RecordBatch.from_pandas(_packed(
