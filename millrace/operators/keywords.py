@@ -63,6 +63,31 @@ def top_keywords_per_group(counts: DataFrame, group: str, k: int) -> DataFrame:
         group, F.col("rank").cast("int"), "keyword", "count")
 
 
+def distinctive_keywords(counts: DataFrame, k: int = 10) -> DataFrame:
+    """``genre, rank, keyword, count, score``: what sets each genre's titles apart.
+
+    ``counts`` holds ``genres, keyword, count`` with each title's array of genres. A
+    keyword's occurrences in a genre are weighed against those in all titles outside it
+    by their log-likelihood ratio; only keywords more usual in the genre are kept.
+    """
+    whole = counts.groupBy("keyword").agg(F.sum("count").alias("overall"))
+    inside = (counts.select(F.explode("genres").alias("genre"), "keyword", "count")
+              .groupBy("genre", "keyword").agg(F.sum("count").alias("a")))
+    sizes = (inside.groupBy("genre").agg(F.sum("a").alias("n"))
+             .crossJoin(counts.agg(F.sum("count").alias("total"))))       # one row with the total
+    a, b = F.col("a").cast("double"), F.col("b").cast("double")
+    n, m = F.col("n").cast("double"), F.col("m").cast("double")
+    share = (a + b) / (n + m)
+    score = 2 * (a * F.log(a / (n * share)) + F.when(F.col("b") == 0, 0.0).otherwise(b * F.log(b / (m * share))))
+    exact = [F.col(name).cast("decimal(19,0)") for name in "ambn"]
+    scored = (inside.join(whole, "keyword").join(sizes, "genre")
+              .withColumn("b", F.col("overall") - F.col("a")).withColumn("m", F.col("total") - F.col("n"))
+              .where(exact[0] * exact[1] > exact[2] * exact[3])
+              .select("genre", "keyword", F.col("a").alias("count"), score.alias("score")))
+    return top_k_per_group(scored, ["genre"], k, [F.col("score").desc(), F.col("keyword").asc()]).select(
+        "genre", F.col("rank").cast("int"), "keyword", "count", "score")
+
+
 def result_lines(ranked: DataFrame) -> DataFrame:
     """``rank, line`` with line = JSON keyword, tab, count."""
     return ranked.select("rank", F.concat(json_string("keyword"), F.lit("\t"),

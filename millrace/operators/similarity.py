@@ -213,3 +213,23 @@ def top_cosine_per_query(index: SearchIndex, qf: DataFrame, qstats: DataFrame, k
     return top_k_per_group(best_pos.unionByName(zero), ["query_id"], k, order).select(
         "query_id", F.col("rank").cast("int"), "id", "cosine")
 
+
+
+def matching_records(records: DataFrame, queries: DataFrame, stops: DataFrame, threshold: float) -> DataFrame:
+    """``src_file, id, query_id, cosine`` for each record and query whose term-count
+    cosine is at least ``threshold`` (above 0).
+
+    ``records`` has ``src_file, position, id, summary``; records that share an id are
+    not merged. Only records that share a term with a query are paired with it.
+    """
+    record = ["src_file", "position", "id"]
+    tf = (paper_tokens(records, stops, keep=["src_file", "position"])
+          .groupBy(*record, "term").agg(F.count(F.lit(1)).alias("tf")))
+    norms = tf.groupBy(*record).agg(F.sum(F.col("tf") * F.col("tf")).alias("sum_sq"))
+    qf = query_frequencies(queries, stops)
+    dots = tf.join(qf, "term").groupBy(*record, "query_id").agg(F.sum(F.col("tf") * F.col("qf")).alias("dot"))
+    cosine = F.col("dot") / (F.sqrt("sum_sq") * F.sqrt("query_sum_sq"))
+    # Records may lack an id, so that column takes no part in the joins.
+    return (dots.join(norms.drop("id"), ["src_file", "position"])
+            .join(query_stats(queries, qf).select("query_id", "query_sum_sq"), "query_id")
+            .select("src_file", "id", "query_id", cosine.alias("cosine")).where(F.col("cosine") >= threshold))

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.text import json_string
 from millrace.operators import keywords as kw
 from millrace.session import work_area
 from millrace.sources.results import write_result_lines
@@ -101,6 +102,39 @@ def top_keywords_movies(spark: SparkSession, tables_dir: str, k: int = 15,
                             out_dir or work_area(spark, "top-movie-keywords"), ("movie",), k)
 
 
+def run_distinctive_keywords(spark: SparkSession, lines: DataFrame, stops: DataFrame, out_dir: str,
+                             k: int = 10) -> DataFrame:
+    """Whole genre job over raw catalogue lines: the ``k`` keywords that most set each
+    genre's movie titles apart, as a table (``out_dir/ranking``) and as result lines
+    keyed by genre (``out_dir/lines``)."""
+    titles = parse_title_lines(lines, with_genres=True).where("title_type = 'movie'")
+    kw.keyword_counts(kw.keyword_tokens(titles, stops, keep=("genres",)), by=("genres",)).write.parquet(
+        f"{out_dir}/counts")
+    kw.distinctive_keywords(spark.read.parquet(f"{out_dir}/counts"), k).write.parquet(f"{out_dir}/ranking")
+    ranked = spark.read.parquet(f"{out_dir}/ranking")
+    line = F.concat(json_string("genre"), F.lit("\t"), F.to_json(F.array("keyword", F.col("score").cast("string"))))
+    write_result_lines(ranked, line, ["genre", "rank"], f"{out_dir}/lines")
+    return ranked
+
+
+def distinctive_keywords_from_files(spark: SparkSession, paths: str | Sequence[str], out_dir: str,
+                                    k: int = 10, stops: DataFrame | None = None) -> DataFrame:
+    """Entry point: catalogue TSV files in, each genre's distinctive keywords out.
+
+    Without ``stops``, Spark's English, French and Spanish stop words are left out."""
+    if stops is None:
+        stops = standard_stop_words(spark, ("english", "french", "spanish"))
+    return run_distinctive_keywords(spark, read_title_files(spark, paths), stops, out_dir, k)
+
+
+def distinctive_keywords_per_genre(spark: SparkSession, tables_dir: str, k: int = 10,
+                                   out_dir: str | None = None) -> DataFrame:
+    """The ten keywords that most set each genre's movie titles apart from other movies."""
+    return run_distinctive_keywords(spark, read_table(spark, tables_dir, "title_lines"),
+                                    stop_words(spark, tables_dir, ALL_LANGUAGES),
+                                    out_dir or work_area(spark, "distinctive-keywords"), k)
+
+
 def keyword_result_lines(spark: SparkSession, tables_dir: str,
                          out_dir: str | None = None) -> DataFrame:
     """The movie-and-short ranking rendered as result lines: ``rank, line``."""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from millrace.operators import matrix as mx
 from millrace.session import work_area
-from millrace.sources.matrices import line_cells, line_values
+from millrace.sources.matrices import line_cells, line_values, matrix_line, write_matrix_lines
 from millrace.sources.matrices import read_matrix_lines as read_text_matrix
 from millrace.sources.tables import read_table
 
@@ -54,6 +54,38 @@ def run_matrix_product(spark: SparkSession, left_rows: DataFrame, right_rows: Da
     return spark.read.parquet(f"{out_dir}/cells")
 
 
+def run_matrix_file(spark: SparkSession, left_rows: DataFrame, right_rows: DataFrame,
+                    out_dir: str) -> DataFrame:
+    """Multiplies two text matrices (``matrix, row_index, line``) into a third.
+
+    Writes the product as text files in row order (``out_dir/matrix``), rows of zeros
+    included, and returns its ``row_index, line``. Shapes that do not fit fail the job."""
+    right = line_cells(right_rows).select("i", "j", "v")
+    factor = mx.small_matrix(right)
+    if factor is None:
+        left = line_cells(left_rows).select("i", "j", "v")
+        rows = mx.dense_rows(mx.checked_product(left, right), right.agg(F.max("j") + 1).scalar(), rows=left)
+    else:
+        rows = mx.multiply_rows(line_values(left_rows), factor)
+    rows.select(F.col("i").alias("row_index"), matrix_line("values").alias("line")).write.parquet(f"{out_dir}/rows")
+    lines = spark.read.parquet(f"{out_dir}/rows")
+    write_matrix_lines(lines, f"{out_dir}/matrix")
+    return lines
+
+
+def matrix_file_from_files(spark: SparkSession, left_path: str, right_path: str, out_dir: str) -> DataFrame:
+    """Entry point: two text matrix files (or folders) in, their product as text files out."""
+    return run_matrix_file(spark, read_text_matrix(spark, left_path, "left"),
+                           read_text_matrix(spark, right_path, "right"), out_dir)
+
+
+def sparse_product_matrix_file(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """w x p written as a matrix text file, all-zero rows included."""
+    return run_matrix_file(spark, _rows(spark, tables_dir, "matrix_lines", "w"),
+                           _rows(spark, tables_dir, "factor_lines", "p"),
+                           out_dir or work_area(spark, "matrix-file"))
+
+
 def multiply_text_files(spark: SparkSession, left_path: str, right_path: str,
                         out_dir: str) -> DataFrame:
     """Entry point: two text matrix files (or folders) in, product cells out."""

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators import similarity as sim
-from millrace.operators.pairs import near_duplicate_pairs, similar_pairs
+from millrace.operators.pairs import cosine_pairs, near_duplicate_pairs, similar_pairs
 from millrace.session import work_area
 from millrace.functions.text import json_string
 from millrace.sources.papers import read_papers_json
@@ -292,3 +292,18 @@ def approx_top_papers_per_query_cosine(spark: SparkSession, tables_dir: str, k:
     qf, qstats = _query_side(spark, tables_dir)
     top = sim.top_cosine_per_query(_index(spark, tables_dir), qf, qstats, k)
     return top.select("query_id", "id", "cosine")
+
+
+def paper_cosine_pairs(spark: SparkSession, tables_dir: str, threshold: float = 0.9) -> DataFrame:
+    """All pairs of paper ids whose term-count cosine is at least ``threshold``."""
+    return cosine_pairs(_tf(spark, tables_dir), threshold)
+
+
+def paper_cosine_pairs_from_files(spark: SparkSession, paths: str | Sequence[str], threshold: float = 0.9,
+                                  stops: DataFrame | None = None) -> DataFrame:
+    """Entry point: paper files (JSON arrays) in, pairs of similar papers out.
+
+    Without ``stops``, Spark's English stop words are left out."""
+    if stops is None:
+        stops = standard_stop_words(spark, ENGLISH)
+    return cosine_pairs(sim.term_frequencies(sim.paper_tokens(read_papers_json(spark, paths), stops)), threshold)

@@ -3,6 +3,8 @@ spaces, the row index implied by the line's position in the file."""
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -32,6 +34,22 @@ def line_cells(rows: DataFrame) -> DataFrame:
                          _number(F.col("text")).alias("v"))
 
 
+def matrix_line(values: Column | str) -> Column:
+    """A row's values as plain decimal numbers between single spaces.
+
+    Each has as few digits as give the same number when read, and no exponent."""
+    @F.pandas_udf("string")
+    def written(rows: pd.Series) -> pd.Series:
+        return rows.map(lambda row: " ".join(np.format_float_positional(value + 0.0, trim="-") for value in row))
+
+    return written(values)
+
+
+def write_matrix_lines(rows: DataFrame, path: str) -> None:
+    """Writes ``line`` of ``row_index, line`` as text files whose order is the rows'."""
+    rows.orderBy("row_index").select("line").write.option("lineSep", "\n").text(path)
+
+
 def read_matrix_lines(spark: SparkSession, path: str, name: str) -> DataFrame:
     """``matrix, row_index, line`` of a text matrix (a file, or a folder read in
     path order), numbering lines by their position.

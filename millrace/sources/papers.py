@@ -30,6 +30,18 @@ PAPER_SCHEMA = T.StructType([
 PAPER_COLUMNS = [f.name for f in PAPER_SCHEMA.fields]
 
 
+def parse_paper_files(files: DataFrame) -> DataFrame:
+    """One row per object of whole files (``src_file, value``), with its ``position``.
+
+    A file that does not hold a JSON array fails the job."""
+    first = F.regexp_extract("value", r"^\s*(.)", 1)
+    checked = F.when(first == "[", F.col("value")).otherwise(
+        F.raise_error(F.concat(F.lit("not a JSON array: "), F.col("src_file"))))
+    records = files.select("src_file", F.posexplode(F.from_json(
+        checked, T.ArrayType(PAPER_SCHEMA), {"mode": "FAILFAST"})).alias("position", "p"))
+    return records.select(*[F.col(f"p.{c}").alias(c) for c in PAPER_COLUMNS], "src_file", "position")
+
+
 def read_papers_json(spark: SparkSession, paths: str | Sequence[str],
                      spread: int | None = None, keep_file: bool = False,
                      strict: bool = True) -> DataFrame:
@@ -45,12 +57,7 @@ def read_papers_json(spark: SparkSession, paths: str | Sequence[str],
     if strict:
         files = spark.read.text(paths, wholetext=True).select(
             F.col("_metadata.file_path").alias("src_file"), "value")
-        first = F.regexp_extract("value", r"^\s*(.)", 1)
-        checked = F.when(first == "[", F.col("value")).otherwise(
-            F.raise_error(F.concat(F.lit("not a JSON array: "), F.col("src_file"))))
-        records = files.select("src_file", F.explode(F.from_json(
-            checked, T.ArrayType(PAPER_SCHEMA), {"mode": "FAILFAST"})).alias("p"))
-        records = records.select(*[F.col(f"p.{c}").alias(c) for c in PAPER_COLUMNS], "src_file")
+        records = parse_paper_files(files).drop("position")
     else:
         records = (spark.read.schema(PAPER_SCHEMA).option("multiLine", True)
                    .option("mode", "FAILFAST").json(paths)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.text import computed_once, tab_fields
@@ -25,14 +25,25 @@ def read_title_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFra
                     F.regexp_replace("value", r"\r\z", "").alias("line")))
 
 
-def parse_title_lines(lines: DataFrame, with_start_year: bool = False) -> DataFrame:
+def title_genres(line: Column | str) -> Column:
+    """The genres of a title line, each once: its ninth field, counting empty ones, split
+    at commas; an empty array if that is missing, empty or ``\\N``."""
+    field = F.get(F.split(line, "\t"), F.lit(8))
+    return F.when(field.isNull() | field.isin("", "\\N"), F.array().cast("array<string>")).otherwise(
+        F.array_distinct(F.split(field, ",", -1)))
+
+
+def parse_title_lines(lines: DataFrame, with_start_year: bool = False,
+                      with_genres: bool = False) -> DataFrame:
     """``src_file, title_id, title_type, primary_title`` for lines with three
     fields, plus ``start_year`` (the sixth field, counting empty ones, when it is a
-    four-digit year, else null) on request."""
+    four-digit year, else null) and ``genres`` on request."""
     fields = computed_once(lines, ["src_file", "line"], "f", tab_fields("line"))
     year = F.get(F.split("line", "\t"), F.lit(5))
     extra = [F.when(year.rlike(r"^[0-9]{4}$"), year.cast("int")).alias("start_year")] \
         if with_start_year else []
+    if with_genres:
+        extra.append(title_genres("line").alias("genres"))
     return (fields.where(F.size("f") >= 3)
             .select("src_file",
                     F.col("f")[0].alias("title_id"),

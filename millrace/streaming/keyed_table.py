@@ -78,13 +78,17 @@ class _Files:
 
 
 class KeyedTable:
-    """Versions of one keyed table below ``path``."""
+    """Versions of one keyed table below ``path``.
+
+    With a ``schema`` a table without rows reads as an empty one.
+    """
 
     def __init__(self, spark: SparkSession, path: str, keys: list[str],
                  combine: Callable[[DataFrame], DataFrame] | None = None,
-                 compact_every: int = 32, spread_versions: int = 8):
+                 schema: str | None = None, compact_every: int = 32, spread_versions: int = 8):
         self.spark, self.path, self.keys = spark, path.rstrip("/"), list(keys)
         self.combine = combine
+        self.schema = schema
         self.compact_every = compact_every
         self.spread_versions = spread_versions
         self.files = _Files(spark)
@@ -135,7 +139,8 @@ class KeyedTable:
 
     def read(self) -> DataFrame | None:
         base, later = self._chain("snapshot")
-        return self._fold(base, [p["delta"] for _, p, _ in later if "delta" in p])
+        rows = self._fold(base, [p["delta"] for _, p, _ in later if "delta" in p])
+        return self.spark.createDataFrame([], self.schema) if rows is None and self.schema else rows
 
     def attached(self, kind: str) -> DataFrame | None:
         """The union of the extra folders of ``kind`` over all committed versions."""

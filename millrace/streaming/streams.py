@@ -20,8 +20,28 @@ from pyspark.sql.streaming import StreamingQuery
 
 from millrace.operators import keywords as kw
 from millrace.operators import retail as rt
+from millrace.operators import similarity as sim
+from millrace.sources.papers import parse_paper_files
 from millrace.sources.titles import parse_title_lines
 from millrace.streaming.keyed_table import KeyedTable, sum_by
+from millrace.streaming.upserts import CUSTOMER_YEAR_KEYS, CUSTOMER_YEAR_SCHEMA
+
+
+def keyword_count_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The table that ``keyword_count_stream`` keeps."""
+    return KeyedTable(spark, path, ["keyword"], sum_by(["keyword"], ["count"]), "keyword string, count long")
+
+
+def customer_revenue_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The table of totals that ``customer_revenue_stream`` keeps."""
+    return KeyedTable(spark, path, CUSTOMER_YEAR_KEYS, sum_by(CUSTOMER_YEAR_KEYS, ["amount"]),
+                      CUSTOMER_YEAR_SCHEMA)
+
+
+def top_customer_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The table of each year's best customers that ``customer_revenue_stream`` keeps."""
+    return KeyedTable(spark, path, ["year", "rank"],
+                      schema="year string, rank int, customer_id string, amount decimal(38,6)")
 
 
 def _file_stream(spark: SparkSession, landing: str, files_per_batch: int) -> DataFrame:
@@ -49,7 +69,7 @@ def keyword_count_stream(spark: SparkSession, landing: str, stops: DataFrame, ta
                          checkpoint: str, types=kw.MOVIE_AND_SHORT, files_per_batch: int = 16,
                          once: bool = True) -> StreamingQuery:
     """Keeps ``keyword, count`` over movie and short titles current in ``table_path``."""
-    table = KeyedTable(spark, table_path, ["keyword"], sum_by(["keyword"], ["count"]))
+    table = keyword_count_table(spark, table_path)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         batch = table.pending_files(batch)
@@ -71,9 +91,8 @@ def customer_revenue_stream(spark: SparkSession, landing: str, table_path: str,
     lines go below ``quarantine_path`` as they arrive (the table's
     ``attached("quarantine")`` reads them), and with ``top_path`` the top
     ``k`` customers of each year are rewritten after every micro-batch."""
-    table = KeyedTable(spark, table_path, ["year", "customer_id"],
-                       sum_by(["year", "customer_id"], ["amount"]))
-    top = KeyedTable(spark, top_path, ["year", "rank"]) if top_path else None
+    table = customer_revenue_table(spark, table_path)
+    top = top_customer_table(spark, top_path) if top_path else None
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         fresh = table.pending_files(batch)
@@ -95,3 +114,31 @@ def customer_revenue_stream(spark: SparkSession, landing: str, table_path: str,
             top.replace(ranked, unranked)
 
     return _run(_file_stream(spark, landing, files_per_batch), merge, checkpoint, once)
+
+
+def alert_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The table that ``paper_alert_stream`` appends to."""
+    return KeyedTable(spark, path, ["src_file"], lambda rows: rows,
+                      "src_file string, id string, query_id long, cosine double")
+
+
+def paper_alert_stream(spark: SparkSession, landing: str, queries: DataFrame, stops: DataFrame,
+                       table_path: str, checkpoint: str, threshold: float = 0.6, files_per_batch: int = 16,
+                       once: bool = True) -> StreamingQuery:
+    """Appends ``src_file, id, query_id, cosine`` for each new paper record that matches a
+    stored query (``query_id, text``).
+
+    Papers arrive as files that each hold a JSON array. The table's ledger names the
+    files whose alerts it holds, so each file's appear once, also after a restart."""
+    table = alert_table(spark, table_path)
+    files = (spark.readStream.format("text").option("wholetext", True)
+             .option("maxFilesPerTrigger", files_per_batch).load(landing)
+             .select(F.col("_metadata.file_path").alias("src_file"), "value"))
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        fresh = table.pending_files(batch)
+        names = _files(fresh)
+        if names:
+            table.merge(sim.matching_records(parse_paper_files(fresh), queries, stops, threshold), names)
+
+    return _run(files, merge, checkpoint, once)

@@ -16,6 +16,7 @@ from millrace.operators import similarity as sim
 from millrace.streaming.keyed_table import KeyedTable, sum_by
 
 CUSTOMER_YEAR_KEYS = ["year", "customer_id"]
+CUSTOMER_YEAR_SCHEMA = "year string, customer_id string, amount decimal(38,6)"
 
 
 def _pending_batches(table: KeyedTable, files: DataFrame) -> list[list[str]]:
@@ -54,7 +55,7 @@ def upsert_customer_year_revenue(spark: SparkSession, lines: DataFrame, table_pa
     are committed in date order.
     """
     table = KeyedTable(spark, table_path, CUSTOMER_YEAR_KEYS,
-                       sum_by(CUSTOMER_YEAR_KEYS, ["amount"]))
+                       sum_by(CUSTOMER_YEAR_KEYS, ["amount"]), CUSTOMER_YEAR_SCHEMA)
     files = lines.select(F.to_date("loaded_at").alias("batch"), "src_file")
     batches = _pending_batches(table, files)[:max_batches]
     if not batches:
@@ -71,7 +72,8 @@ def upsert_paper_token_bags(spark: SparkSession, papers: DataFrame, stops: DataF
     """Merges paper records (with ``src_file``) into an ``id, tokens, size``
     table one file per version in file order, appending tokens to existing
     ids; pending files are merged with one pass over their records."""
-    table = KeyedTable(spark, table_path, ["id"], merge_bags)
+    table = KeyedTable(spark, table_path, ["id"], merge_bags,
+                       "id string, tokens array<string>, size long")
     files = papers.select(F.col("src_file").alias("batch"), "src_file")
     batches = _pending_batches(table, files)[:max_batches]
     if not batches:

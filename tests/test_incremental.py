@@ -13,7 +13,7 @@ from millrace.sources.invoices import read_invoice_files
 from millrace.streaming import streams, upserts
 from millrace.streaming.keyed_table import KeyedTable, sum_by
 from millrace.streaming.upserts import upsert_customer_year_revenue
-from tests.conftest import words_frame
+from tests.conftest import lines_frame, words_frame
 
 # Made-up retail files for the test.
 FILES = {
@@ -152,3 +152,15 @@ def test_upsert_survives_a_date_with_rejected_lines_only(spark, scratch):
 def test_json_string_keeps_line_separators(spark):
     df = spark.createDataFrame([("a\u2028b\u0085c",)], "t string")
     assert json.loads(df.select(json_string("t")).first()[0]) == "a\u2028b\u0085c"
+
+
+def test_empty_input_gives_empty_tables(spark, scratch):
+    lines = lines_frame(spark, []).limit(0)
+    assert upserts.upsert_customer_year_revenue(spark, lines, f"{scratch}/one").read().count() == 0
+    rejected = lines_frame(spark, ["broken"])
+    assert upserts.upsert_customer_year_revenue(spark, rejected, f"{scratch}/two").read().count() == 0
+    papers = spark.createDataFrame([], "src_file string, id string, summary string")
+    bags = upserts.upsert_paper_token_bags(spark, papers, words_frame(spark, ["the"]), f"{scratch}/three").read()
+    assert bags.columns == ["id", "tokens", "size"] and bags.count() == 0
+    for table in (streams.keyword_count_table, streams.customer_revenue_table, streams.top_customer_table):
+        assert table(spark, f"{scratch}/four").read().count() == 0
