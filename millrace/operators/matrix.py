@@ -146,3 +146,40 @@ def gram(rows: DataFrame) -> DataFrame:
 
     parts = rows.select("values").mapInPandas(partial_grams, "a long, b long, v double")
     return parts.groupBy("a", "b").agg(F.sum("v").alias("v"))
+
+
+def principal_components(rows: DataFrame, k: int = 5) -> tuple[list[tuple[int, float, float, list[float]]], np.ndarray]:
+    """The ``k`` directions in which ``rows`` (``i, values``) vary most, and the column means.
+
+    Each direction is ``component, variance, share, loadings``, its largest loading
+    positive; those with a share below 1e-9 are left out. Tasks add up their rows'
+    products; the driver only gets one value for each pair of columns, and refuses
+    matrices with more than ``BROADCAST_CELLS`` pairs.
+    """
+    if k < 1:
+        raise ValueError("k must be at least 1")
+    width = rows.agg(F.max(F.size("values"))).first()[0] or 0
+    if width * width > BROADCAST_CELLS:
+        raise ValueError(f"a matrix with {width} columns is too wide")
+    columns = (rows.select(F.posexplode("values").alias("j", "v")).groupBy("j")
+               .agg(F.count("v").alias("n"), F.min("v").alias("least"), F.max("v").alias("most"),
+                    F.avg("v").alias("mean")).orderBy("j").toPandas())
+    # The mean of equal values may differ from them in its last digit.
+    means = columns["mean"].where(columns["least"] < columns["most"], columns["least"]).to_numpy(float)
+    if not width or columns["n"].max() < 2:
+        return [], means
+    centre = F.array(*(F.lit(float(mean)) for mean in means))
+    cells = gram(rows.select(F.zip_with("values", centre, lambda v, mean: v - mean).alias("values"))).toPandas()
+    products = np.zeros((width, width))
+    products[cells["a"], cells["b"]] = cells["v"] / (columns["n"].max() - 1)
+    total = np.trace(products)
+    variances, directions = np.linalg.eigh(products)
+    found = []
+    for place in range(1, min(k, width) + 1):
+        variance, loadings = variances[-place], directions[:, -place]
+        if total <= 0 or variance / total < 1e-9:
+            break
+        largest = np.argmax(np.abs(loadings) >= np.abs(loadings).max() - 1e-12)
+        loadings = loadings * np.sign(loadings[largest])
+        found.append((place, float(variance), float(variance / total), loadings.tolist()))
+    return found, means

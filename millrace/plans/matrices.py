@@ -8,6 +8,7 @@ The whole job multiplies two matrices given as text files.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -130,6 +131,35 @@ def matrix_gram(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mx.gram(rows)
 
 
+def run_principal_components(spark: SparkSession, rows: DataFrame, out_dir: str, k: int = 5) -> DataFrame:
+    """The directions in which text rows (``matrix, row_index, line``) vary most.
+
+    Writes each row's place along them (``row_index, positions``) to ``out_dir/positions``."""
+    values = line_values(rows)
+    found, means = mx.principal_components(values, k)
+    if found:
+        loadings = np.array([loading for *_, loading in found]).T
+        centre = F.array(*(F.lit(float(mean)) for mean in means))
+        values = values.withColumn("values", F.zip_with("values", centre, lambda v, mean: v - mean))
+        places = mx.multiply_rows(values, loadings)
+    else:
+        places = values.select("i", F.array().cast("array<double>").alias("values"))
+    places.select(F.col("i").alias("row_index"), F.col("values").alias("positions")).write.parquet(
+        f"{out_dir}/positions")
+    return spark.createDataFrame(found, "component int, variance double, share double, loadings array<double>")
+
+
+def principal_components_from_file(spark: SparkSession, path: str, out_dir: str, k: int = 5) -> DataFrame:
+    """Entry point: a text matrix file (or folder) in, its ``k`` main directions out."""
+    return run_principal_components(spark, read_text_matrix(spark, path, "matrix"), out_dir, k)
+
+
+def matrix_principal_components(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The five directions in which the rows of m vary most."""
+    return run_principal_components(spark, _rows(spark, tables_dir, "matrix_lines", "m"),
+                                    out_dir or work_area(spark, "components"))
+
+
 # Reference SQL (DuckDB dialect) over ``matrix_lines`` and ``factor_lines``.
 _CELLS_SQL = r"""
 WITH rows AS (SELECT matrix, row_index, string_split(line, ' ') AS f FROM matrix_lines

@@ -11,7 +11,7 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.operators import purchases
+from millrace.operators import customers, purchases
 from millrace.operators import retail as rt
 from millrace.sources.invoices import read_invoice_files
 from millrace.sources.tables import read_table
@@ -58,3 +58,23 @@ def resent_invoice_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files delivered again under another name, and the revenue they count twice."""
     lines = read_table(spark, tables_dir, "invoice_lines")
     return purchases.resent_files(lines, _valid(lines))
+
+
+def customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every customer's scores for how recently, how often and for how much they bought."""
+    return customers.customer_segments(_valid(read_table(spark, tables_dir, "invoice_lines")))
+
+
+def customer_segments_from_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Entry point: retail CSV files in, scored customers out."""
+    return customers.customer_segments(_valid(read_invoice_files(spark, paths)))
+
+
+def demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quantity of each product to expect per week."""
+    return customers.demand_forecast(_valid(read_table(spark, tables_dir, "invoice_lines")))
+
+
+def demand_forecast_from_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Entry point: retail CSV files in, the quantity of each product to expect out."""
+    return customers.demand_forecast(_valid(read_invoice_files(spark, paths)))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from millrace.operators import similarity as sim
 from millrace.operators.pairs import cosine_pairs, near_duplicate_pairs, similar_pairs
+from millrace.operators.topics import find_topics, strongest_terms
 from millrace.session import work_area
 from millrace.functions.text import json_string
 from millrace.sources.papers import read_papers_json
@@ -307,3 +308,25 @@ def paper_cosine_pairs_from_files(spark: SparkSession, paths: str | Sequence[str
     if stops is None:
         stops = standard_stop_words(spark, ENGLISH)
     return cosine_pairs(sim.term_frequencies(sim.paper_tokens(read_papers_json(spark, paths), stops)), threshold)
+
+
+def run_paper_topics(papers: DataFrame, stops: DataFrame, out_dir: str, k: int = 20) -> DataFrame:
+    """Each paper's topic and its cosine with the topic's centre.
+
+    Writes the ten strongest terms of each topic to ``out_dir/terms``."""
+    members, centres = find_topics(sim.term_frequencies(sim.paper_tokens(papers, stops)), f"{out_dir}/rounds", k)
+    strongest_terms(centres).write.parquet(f"{out_dir}/terms")
+    return members
+
+
+def paper_topics(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """All papers in twenty topics."""
+    return run_paper_topics(_papers(spark, tables_dir), _stops(spark, tables_dir),
+                            out_dir or work_area(spark, "paper-topics"))
+
+
+def paper_topics_from_files(spark: SparkSession, paths: str | Sequence[str], out_dir: str, k: int = 20,
+                            stops: DataFrame | None = None) -> DataFrame:
+    """Entry point: paper files (JSON arrays) in, ``k`` topics out; English stop words by default."""
+    return run_paper_topics(read_papers_json(spark, paths),
+                            standard_stop_words(spark) if stops is None else stops, out_dir, k)
