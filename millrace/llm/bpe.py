@@ -87,6 +87,12 @@ class ByteLevelEncoder:
             return self.slow.encode(text, add_special_tokens=False).ids
         return self.fast.encode_ordinary(text)
 
+    def encode_batch(self, texts: list[str]) -> list[list[int]]:
+        """The ids of each text, from one call for all of them."""
+        if not self.covered or any(special in text for special in self.specials for text in texts):
+            return [found.ids for found in self.slow.encode_batch_fast(texts, add_special_tokens=False)]
+        return self.fast.encode_ordinary_batch(texts, num_threads=1)
+
     def encode_plain(self, text: str) -> list[int]:
         """The text's ids if strings of special tokens in it are ordinary text."""
         if self.covered:

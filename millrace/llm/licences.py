@@ -87,7 +87,9 @@ def known_sentences(text: Column) -> Column:
     They begin and end at a sentence's end or a line's. A line that starts in lower
     case continues the last one; any other may do so.
     """
-    plain = F.lower(F.regexp_replace(text, r"\r?\n[\s#/*]*(?=[a-z(])", " "))
+    # Of many blank lines two stay, as the next pattern would look through the rest from each of them.
+    plain = F.regexp_replace(text, r"\n[\s#/*]*\n", "\n\n")
+    plain = F.lower(F.regexp_replace(plain, r"\r?\n[\s#/*]*(?=[a-z(])", " "))
     for pattern, mark in ((r"(?:[;:!?]|(?<!\bv)\.)(?=\s)", END),     # not after "v. 2.0"
                           (rf"[^a-z0-9\n{END}]+", " "),
                           (rf"\x20?([\n{END}])[\x20\n{END}]*", "$1")):

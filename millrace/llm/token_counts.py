@@ -28,10 +28,7 @@ def piece_counter(path: str) -> tuple[Callable[[list[str]], list[int]], bool]:
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         return lambda texts: [len(ids) for ids in model.encode(texts, num_threads=1)], False
     encoder = byte_level_encoder(path)
-    if encoder.covered:
-        return lambda texts: [len(encoder.encode(text)) for text in texts], True
-    return lambda texts: [len(found) for found in encoder.slow.encode_batch_fast(
-        texts, add_special_tokens=False)], False
+    return lambda texts: [len(ids) for ids in encoder.encode_batch(texts)], encoder.covered
 
 
 def byte_groups(sized: list[tuple[int, str]], limit: int) -> Iterator[list[tuple[int, str]]]:
@@ -39,7 +36,7 @@ def byte_groups(sized: list[tuple[int, str]], limit: int) -> Iterator[list[tuple
     group, held = [], 0
     for owner, piece in sized:
         group.append((owner, piece))
-        held += len(piece)
+        held += len(piece) if piece.isascii() else len(piece.encode())
         if held >= limit:
             yield group
             group, held = [], 0

@@ -60,3 +60,14 @@ def test_every_notice_is_found_in_any_wrapping(spark):
     found = {row.doc_id: row.licences for row in scan_licences(df).collect()}
     assert [(cases[n], names) for n, names in found.items() if names != cases[n][0]] == []
     assert len(found) == len(cases)
+
+
+def test_blank_lines_and_columns_of_the_same_names(spark):
+    blank = "\n" * 30_000
+    texts = [f"Title{blank}Released under the MIT License.{blank}End", f"Released{blank}under the mit license",
+             "Released under the\r\n\r\n# \r\n  MIT license"]
+    df = spark.createDataFrame([(n, text, "mine", 7) for n, text in enumerate(texts)],
+                               "doc_id long, text string, licences string, sentence_ids int")
+    found = scan_licences(df)
+    assert sorted(found.columns) == ["doc_id", "licences", "sentence_ids"]
+    assert {row.doc_id: row.licences for row in found.collect()} == {0: ["MIT"], 1: ["MIT"], 2: ["MIT"]}
