@@ -16,7 +16,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.llm.bpe import SPACE, byte_level_encoder
@@ -133,7 +133,8 @@ def open_lexicon(name: str) -> Lexicon:
 
 
 def frequent_units(documents_df: DataFrame, limit: int = LEXICON_WORDS) -> DataFrame:
-    """The ``limit`` most frequent space-led units of up to ``UNIT_BYTES``, ties by unit."""
+    """The most frequent space-led units of up to ``UNIT_BYTES``: at most ``limit``, and
+    of units that are equally frequent all or none, so that no task has to rank them."""
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole, "text", BATCH_BYTES)):
             units = split_units(batch.column("text"), keep_space=True)
@@ -142,9 +143,13 @@ def frequent_units(documents_df: DataFrame, limit: int = LEXICON_WORDS) -> DataF
             yield pa.RecordBatch.from_arrays([units.distinct, pa.array(made, pa.int64())],
                                              names=["unit", "made"]).filter(short)
 
-    return (documents_df.select("text").mapInArrow(counts, "unit string, made long")
-            .groupBy("unit").agg(F.sum("made").alias("made"))
-            .orderBy(F.desc("made"), "unit").limit(limit))
+    counted_df = (documents_df.select("text").mapInArrow(counts, "unit string, made long")
+                  .groupBy("unit").agg(F.sum("made").alias("made")).checkpoint())
+    # One row for each frequency that occurs, far fewer than units.
+    often_df = counted_df.groupBy("made").agg(F.count("*").alias("units")).withColumn(
+        "units", F.sum("units").over(Window.orderBy(F.desc("made"))))
+    least_df = often_df.where(F.col("units") <= limit).agg(F.min("made").alias("least"))
+    return counted_df.join(F.broadcast(least_df), F.col("made") >= F.col("least")).select("unit", "made")
 
 
 def share_lexicon(spark: SparkSession, units: list[str], tokenizer_path: str) -> str:

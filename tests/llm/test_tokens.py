@@ -122,3 +122,11 @@ def test_piece_lengths_waste_little():
         pieces = piece_lengths(tokens, 2048, 1 / 64)
         assert sum(pieces) == tokens
         assert all(2048 - 2048 // piece * piece <= 2048 // 16 for piece in pieces)
+
+
+def test_frequent_units_of_equal_count_stay_together(spark):
+    texts = ["a a a a b b b", "c c c d d", "e"]       # " a" and " b" 3, " c" and " d" 2, others 1
+    df = spark.createDataFrame([(text,) for text in texts], "text string")
+    for limit, wanted in ((1, set()), (3, {" a", " b"}), (4, {" a", " b", " c", " d"}),
+                          (99, {"a", " a", " b", "c", " c", " d", "e"})):
+        assert {row.unit for row in frequent_units(df, limit).collect()} == wanted
