@@ -35,9 +35,7 @@ def test_plan_shape(spark, data_root, query):
         assert node not in plan, node
 
 
-@pytest.mark.parametrize("query", [keywords.top_keywords_per_type, search.top_papers_per_query_cosine,
-                                   retail.best_products_per_year])
+@pytest.mark.parametrize("query", [keywords.top_keywords_per_type, search.top_papers_per_query_cosine])
 def test_grouped_top_k_is_limited_before_the_shuffle(spark, data_root, query):
     plan = _plan(query(spark, os.path.join(data_root, "sf0.001")))
-    if "Window" in plan:
-        assert "WindowGroupLimit" in plan
+    assert "WindowGroupLimit" in plan
