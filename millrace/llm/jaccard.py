@@ -1,9 +1,10 @@
 """Groups of texts whose word-shingle sets overlap by a given share.
 
-Linked sets differ in few shingles. Take a few more than that of each set, rare ones
-first, and two linked sets have one of them in common, so texts that share one are
-candidates. How rare a shingle is only decides how many candidates there are, so a
-table of fixed size with rough counts will do. The candidates of a block are then
+Linked sets differ in few shingles. Cut each set into more pieces than that, take one
+piece more than can differ, rare ones first, and two linked sets have one of them in
+common, so texts that share one are candidates. A piece holds several shingles, which
+texts that merely use the same phrases do not share as a whole. How rare a piece is only
+decides how many candidates there are, so a table of fixed size with rough counts will do. The candidates of a block are then
 searched exactly: a text's inverted lists are merged where they are short and probed by
 binary search where they are long (DivideSkip), and texts that reach the required
 overlap are linked.
@@ -26,22 +27,61 @@ from millrace.llm.shingles import mix, shingle_sets
 #: Texts in one block of the exact search; larger groups are searched block by block.
 BLOCK_TEXTS = 2000
 BATCH_TEXTS = 1000
+#: Sets up to this size are compared by single shingles.
+SMALL_SET = 64
+
+
+def shared_pieces(codes: np.ndarray, sizes: np.ndarray,
+                  percent: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Pieces of all sets, the set of each, and how many of its rarest each set needs so
+    that linked sets have one in common.
+
+    A piece is what a set has in one of many equal ranges of fingerprints. Sets that
+    differ in at most ``k`` shingles differ in at most ``k`` ranges, so ``k + 1`` pieces
+    do. The number of ranges must be the same for both: sets are banded by size, and each
+    is cut for its own band and for the next. Small sets, and those with too few pieces,
+    are cut into single shingles.
+    """
+    rows = np.repeat(np.arange(len(sizes)), sizes)
+    width = math.log(100 / (percent - 0.5))       # more than linked sizes can differ
+    own_band = np.floor(np.log(np.maximum(sizes, 1)) / width)
+    single = np.zeros(len(sizes), bool)
+    for band in (own_band, own_band + 1):
+        largest = np.floor(np.exp((band + 1) * width)).astype(np.int64) + 1
+        differing = 2 * largest * (100 - percent) // (100 + percent)
+        ranges = differing + differing // 2 + 1
+        small = largest <= SMALL_SET
+        inside = ~small[rows]
+        part, owners = codes[inside], rows[inside]
+        # Sets are sorted by fingerprint, so the shingles of a range stand together.
+        places = (part >> np.uint64(32)) * ranges[owners].astype(np.uint64) >> np.uint64(32)
+        fresh = np.ones(len(part), bool)
+        fresh[1:] = (places[1:] != places[:-1]) | (owners[1:] != owners[:-1])
+        firsts = np.flatnonzero(fresh)
+        owners = owners[firsts]
+        single |= small | (np.bincount(owners, minlength=len(sizes)) <= differing)
+        if len(firsts):
+            yield mix(np.add.reduceat(part, firsts), band[owners].astype(np.uint64)), owners, differing + 1
+    inside = single[rows]
+    yield codes[inside], rows[inside], sizes - -(-sizes * percent // 100) + 1
 
 
 def rare_marks(codes: np.ndarray, sizes: np.ndarray, percent: int,
                levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The rarest shingles of all sets, of which linked sets share one, and the set of
-    each. Shingles that occur only once are left out, as nobody shares them."""
-    rows = np.repeat(np.arange(len(sizes)), sizes)
-    level = level_of(levels, codes)
-    ends = np.cumsum(sizes)
-    # Each set is sorted by fingerprint, which decides between equally rare ones.
-    order = np.argsort(rows * 256 + level, kind="stable")
-    places = np.arange(len(codes)) - np.repeat(ends - sizes, sizes)
-    needed = sizes - -(-sizes * percent // 100) + 1
-    chosen = order[places < needed[rows]]
-    chosen = chosen[level[chosen] > 0]
-    return codes[chosen], rows[chosen]
+    """The rarest pieces of all sets, of which linked sets share one, and the set of
+    each. Pieces that occur only once are left out, as nobody shares them."""
+    marks, holders = [], []
+    for pieces, rows, needed in shared_pieces(codes, sizes, percent):
+        level = level_of(levels, pieces)
+        counts = np.bincount(rows, minlength=len(sizes))
+        # Pieces are in the order of fingerprints, which decides between equally rare ones.
+        order = np.argsort(rows * 256 + level, kind="stable")
+        places = np.arange(len(pieces)) - np.repeat(np.cumsum(counts) - counts, counts)
+        chosen = order[places < needed[rows]]
+        chosen = chosen[level[chosen] > 0]
+        marks.append(pieces[chosen])
+        holders.append(rows[chosen])
+    return np.concatenate(marks), np.concatenate(holders)
 
 
 def stars(marks: np.ndarray, names: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -130,7 +170,8 @@ def shingle_groups(documents_df: DataFrame, size: int = 5, percent: int = 80) ->
             yield pd.DataFrame({"doc_id": part["doc_id"], "n_shingles": sizes, "set": found})
 
     shared = count_roughly(texts_df, lambda batch: np.concatenate(
-        [codes for _, codes, _, _ in sets(batch)] or [np.empty(0, np.uint64)]))
+        [pieces for _, codes, sizes, _ in sets(batch) for pieces, _, _ in shared_pieces(codes, sizes, percent)]
+        or [np.empty(0, np.uint64)]))
 
     def marked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for _, codes, sizes, found in (x for batch in batches for x in sets(batch)):

@@ -3,11 +3,14 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from millrace.llm import jaccard
 from millrace.llm.components import connected_components
 from millrace.llm.jaccard import shingle_groups
+from millrace.llm.rough_counts import PLACE_BITS
+from millrace.llm.shingles import shingle_sets
 
 
 def shingles(text, size):
@@ -65,6 +68,18 @@ def test_empty_table(spark):
     assert shingle_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_common_phrases_tie_no_texts_together():
+    """Made-up texts that all use the same phrases, but none as a copy of another."""
+    draw = random.Random(5)
+    phrases = [" ".join(f"w{draw.randrange(900)}" for _ in range(6)) for _ in range(300)]
+    made = [" ".join(draw.choices(phrases, k=60)).encode() for _ in range(400)]
+    codes, sizes = shingle_sets(made, 3)
+    full = np.full(1 << PLACE_BITS, 3, np.uint8)        # a table in which nothing looks rare
+    marks, rows = jaccard.rare_marks(codes, sizes, 90, full)
+    tied, _, _ = jaccard.stars(marks, rows)
+    assert len(set(tied.tolist())) < 200
+
+
 def test_components_of_a_chain_and_a_star(spark):
     edges = [(n, n + 1) for n in range(0, 40)] + [(100, n) for n in range(101, 130)] + [(5, 5), (7, 6)]
     found = connected_components(spark.createDataFrame(edges, "a long, b long"))
