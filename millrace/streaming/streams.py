@@ -1,8 +1,9 @@
 """File streams: catalogue and retail files arrive in a landing folder and
 keyed tables stay current.
 
-Each stream reads text files with Structured Streaming (oldest file first,
-``files_per_batch`` files per micro-batch) and merges every micro-batch into
+Each stream reads text files with Structured Streaming (oldest file first, up to
+``BATCH_BYTES`` per micro-batch, or ``files_per_batch`` files where that is given: files
+are often small, and each micro-batch has its own fixed cost) and merges every micro-batch into
 a ``KeyedTable`` inside ``foreachBatch``. Totals live in the keyed table, not
 in streaming state, and the table's ledger names the files it has merged: a
 micro-batch merges those of its files that the ledger lacks, so every file
@@ -27,6 +28,16 @@ from millrace.streaming.keyed_table import KeyedTable, sum_by
 from millrace.streaming.upserts import CUSTOMER_YEAR_KEYS, CUSTOMER_YEAR_SCHEMA
 
 
+#: Size of the files that one micro-batch takes.
+BATCH_BYTES = 512 << 20
+
+
+def _limit(files_per_batch: int | None) -> dict[str, str]:
+    """The file source's option that limits a micro-batch."""
+    return ({"maxFilesPerTrigger": str(files_per_batch)} if files_per_batch
+            else {"maxBytesPerTrigger": str(BATCH_BYTES)})
+
+
 def keyword_count_table(spark: SparkSession, path: str) -> KeyedTable:
     """The table that ``keyword_count_stream`` keeps."""
     return KeyedTable(spark, path, ["keyword"], sum_by(["keyword"], ["count"]), "keyword string, count long")
@@ -44,9 +55,9 @@ def top_customer_table(spark: SparkSession, path: str) -> KeyedTable:
                       schema="year string, rank int, customer_id string, amount decimal(38,6)")
 
 
-def _file_stream(spark: SparkSession, landing: str, files_per_batch: int) -> DataFrame:
+def _file_stream(spark: SparkSession, landing: str, files_per_batch: int | None) -> DataFrame:
     return (spark.readStream.format("text").option("lineSep", "\n")
-            .option("maxFilesPerTrigger", files_per_batch)
+            .options(**_limit(files_per_batch))
             .load(landing)
             .select(F.col("_metadata.file_path").alias("src_file"),
                     F.col("_metadata.file_modification_time").cast("timestamp_ntz")
@@ -66,7 +77,7 @@ def _files(batch: DataFrame) -> list[str]:
 
 
 def keyword_count_stream(spark: SparkSession, landing: str, stops: DataFrame, table_path: str,
-                         checkpoint: str, types=kw.MOVIE_AND_SHORT, files_per_batch: int = 16,
+                         checkpoint: str, types=kw.MOVIE_AND_SHORT, files_per_batch: int | None = None,
                          once: bool = True) -> StreamingQuery:
     """Keeps ``keyword, count`` over movie and short titles current in ``table_path``."""
     table = keyword_count_table(spark, table_path)
@@ -85,7 +96,7 @@ def keyword_count_stream(spark: SparkSession, landing: str, stops: DataFrame, ta
 
 def customer_revenue_stream(spark: SparkSession, landing: str, table_path: str,
                             quarantine_path: str, checkpoint: str, top_path: str | None = None,
-                            k: int = 10, files_per_batch: int = 16, once: bool = True
+                            k: int = 10, files_per_batch: int | None = None, once: bool = True
                             ) -> StreamingQuery:
     """Keeps ``year, customer_id, amount`` current in ``table_path``; rejected
     lines go below ``quarantine_path`` as they arrive (the table's
@@ -123,7 +134,7 @@ def alert_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def paper_alert_stream(spark: SparkSession, landing: str, queries: DataFrame, stops: DataFrame,
-                       table_path: str, checkpoint: str, threshold: float = 0.6, files_per_batch: int = 16,
+                       table_path: str, checkpoint: str, threshold: float = 0.6, files_per_batch: int | None = None,
                        once: bool = True) -> StreamingQuery:
     """Appends ``src_file, id, query_id, cosine`` for each new paper record that matches a
     stored query (``query_id, text``).
@@ -132,7 +143,7 @@ def paper_alert_stream(spark: SparkSession, landing: str, queries: DataFrame, st
     files whose alerts it holds, so each file's appear once, also after a restart."""
     table = alert_table(spark, table_path)
     files = (spark.readStream.format("text").option("wholetext", True)
-             .option("maxFilesPerTrigger", files_per_batch).load(landing)
+             .options(**_limit(files_per_batch)).load(landing)
              .select(F.col("_metadata.file_path").alias("src_file"), "value"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:

@@ -164,3 +164,14 @@ def test_empty_input_gives_empty_tables(spark, scratch):
     assert bags.columns == ["id", "tokens", "size"] and bags.count() == 0
     for table in (streams.keyword_count_table, streams.customer_revenue_table, streams.top_customer_table):
         assert table(spark, f"{scratch}/four").read().count() == 0
+
+
+def test_small_files_share_a_micro_batch(spark, scratch):
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    for n in range(40):
+        _land(landing, f"{n}.tsv", [f"t{n}\tmovie\tDark Night"], time.time() - 100 + n)
+    streams.keyword_count_stream(spark, landing, words_frame(spark, ["of"]), f"{scratch}/t",
+                                 f"{scratch}/c").awaitTermination()
+    table = streams.keyword_count_table(spark, f"{scratch}/t")
+    assert table.versions() == [1] and {r["count"] for r in table.read().collect()} == {40}
