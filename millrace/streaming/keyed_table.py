@@ -9,7 +9,7 @@ so a stop at any point leaves the committed versions intact; folders of an
 attempt that never committed are simply never read.
 
 Version kinds: ``delta`` (rows to fold into the table), ``snapshot`` (the
-whole table, every ``compact_every`` versions, with ``ledger``: every source
+whole table, every ``compact_every`` versions or more, with ``ledger``: every source
 file merged so far), and any extra folders a job attaches (a quarantine).
 Reading folds the latest snapshot and the later deltas with the table's
 ``combine`` (a grouped aggregate by key). The ledger is the latest stored
@@ -161,10 +161,13 @@ class KeyedTable:
         old = self.ledger()
         return files if old is None else files.join(old.distinct(), "src_file", "left_anti")
 
-    def _commit(self, version: int, parts: dict[str, str], files: Sequence[str]) -> int:
-        if version % self.compact_every == 0 and "delta" in parts:
+    def _commit(self, version: int, parts: dict[str, str], files: Sequence[str],
+                compact: bool | None = None) -> int:
+        if compact is None:
+            compact = version % self.compact_every == 0 and "delta" in parts
+        if compact:
             base, later = self._chain("snapshot", version - 1)
-            deltas = [p["delta"] for _, p, _ in later if "delta" in p] + [parts["delta"]]
+            deltas = [p["delta"] for p in [*(p for _, p, _ in later), parts] if "delta" in p]
             snapshot = self._attempt("snapshots")
             self._fold(base, deltas).write.parquet(snapshot)
             old = self.ledger()
@@ -189,7 +192,8 @@ class KeyedTable:
     def merge_many(self, deltas: DataFrame, files: dict[int, Sequence[str]]) -> int:
         """Commits several versions at once: ``deltas`` carries a ``version``
         column, ``files`` the source files of each version. One job writes all
-        deltas; versions are then committed in ascending order."""
+        deltas; versions are then committed in ascending order. The table is
+        compacted once at most, with the last of them."""
         if not files:
             return self.version()
         folder = self._attempt("deltas")
@@ -198,12 +202,15 @@ class KeyedTable:
         # still gets only a few files.
         bucket = F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.spread_versions))
         deltas.repartition("version", bucket).write.partitionBy("version").parquet(folder)
-        written = set(self.files.names(folder))
+        written = {name for name in self.files.names(folder) if name.startswith("version=")}
+        last, before = max(files), min(files) - 1
+        due = bool(written) and last // self.compact_every > before // self.compact_every
         for v in sorted(files):
             # A batch without rows has no folder; its files still count as merged.
             name = f"version={v}"
-            self._commit(v, {"delta": f"{folder}/{name}"} if name in written else {}, files[v])
-        return max(files)
+            self._commit(v, {"delta": f"{folder}/{name}"} if name in written else {}, files[v],
+                         compact=due and v == last)
+        return last
 
     def replace(self, data: DataFrame, files: Sequence[str], version: int | None = None) -> int:
         """Commits ``data`` as the whole table (a snapshot)."""

@@ -175,3 +175,12 @@ def test_small_files_share_a_micro_batch(spark, scratch):
                                  f"{scratch}/c").awaitTermination()
     table = streams.keyword_count_table(spark, f"{scratch}/t")
     assert table.versions() == [1] and {r["count"] for r in table.read().collect()} == {40}
+
+
+def test_many_versions_are_compacted_once(spark, scratch):
+    table = KeyedTable(spark, f"{scratch}/t", ["k"], sum_by(["k"], ["v"]), compact_every=3)
+    rows = [(n, key, 1) for n in range(1, 11) for key in ("all", f"k{n}")]
+    table.merge_many(spark.createDataFrame(rows, "version int, k string, v long"), {n: [f"f{n}"] for n in range(1, 11)})
+    assert len(os.listdir(f"{scratch}/t/snapshots")) == 1
+    assert {r.k: r.v for r in table.read().collect()} == {"all": 10, **{f"k{n}": 1 for n in range(1, 11)}}
+    assert table.ledger().distinct().count() == 10
