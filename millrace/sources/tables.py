@@ -11,12 +11,17 @@ from pyspark.sql import functions as F
 GROWING_TABLES = frozenset({"invoice_lines", "title_lines", "papers", "matrix_lines"})
 
 
-def spread(df: DataFrame) -> DataFrame:
+#: Papers that one task takes: each yields hundreds of terms, which are counted in memory.
+PAPERS_PER_TASK = 20_000
+
+
+def spread(df: DataFrame, rows_per_task: int | None = None) -> DataFrame:
     """Round-robin the rows over the session's parallelism when the scan yields
     fewer partitions (a file holding a single row group is read by one task).
 
     Large inputs already split into at least that many tasks and pass through
-    untouched, so no shuffle is added where parallelism is already there.
+    untouched, so no shuffle is added where parallelism is already there. With
+    ``rows_per_task`` the number of tasks grows with the rows.
     """
     try:
         target = df.sparkSession.sparkContext.defaultParallelism
@@ -24,13 +29,17 @@ def spread(df: DataFrame) -> DataFrame:
     except Exception:
         # Sessions without RDD access (Spark Connect) read the scan as planned.
         return df
+    if rows_per_task:
+        target = max(target, -(-df.count() // rows_per_task))
     return df.repartition(target) if partitions < target else df
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of ``tables_dir``; growing tables are spread."""
     df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-    return spread(df) if name in GROWING_TABLES else df
+    if name not in GROWING_TABLES:
+        return df
+    return spread(df, PAPERS_PER_TASK if name == "papers" else None)
 
 
 def standard_stop_words(spark: SparkSession, languages: tuple[str, ...] = ("english",)) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 from millrace.sources.matrices import read_matrix_lines
 from millrace.sources.papers import read_papers_json
 from millrace.sources.staged import read_staged_corpus, write_staged_corpus
+from millrace.sources.tables import spread
 from millrace.sources.titles import parse_title_lines, read_title_files
 
 COLS = ("clean_title", "clean_summary")
@@ -88,3 +89,9 @@ def test_json_stream_parse_reads_the_same_records(spark, scratch):
     strict = sorted(tuple(r) for r in read_papers_json(spark, path).collect())
     loose = sorted(tuple(r) for r in read_papers_json(spark, path, strict=False).collect())
     assert strict == loose and len(strict) == 5
+
+
+def test_tasks_grow_with_the_rows(spark):
+    one = spark.range(1000, numPartitions=1)
+    assert spread(one, rows_per_task=20).rdd.getNumPartitions() == 50
+    assert spread(one, rows_per_task=20).count() == 1000
