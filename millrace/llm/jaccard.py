@@ -4,8 +4,8 @@ Linked sets differ in few shingles. Cut each set into more pieces than that, tak
 piece more than can differ, rare ones first, and two linked sets have one of them in
 common, so texts that share one are candidates. A piece holds several shingles, which
 texts that merely use the same phrases do not share as a whole. How rare a piece is only
-decides how many candidates there are, so a table of fixed size with rough counts will do. The candidates of a block are then
-searched exactly: a text's inverted lists are merged where they are short and probed by
+decides how many candidates there are, so a table of fixed size with rough counts will do. Large groups
+of candidates are first split by sketches of their sets. The candidates of a block are then searched exactly: a text's inverted lists are merged where they are short and probed by
 binary search where they are long (DivideSkip), and texts that reach the required
 overlap are linked.
 """
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from millrace.llm.components import connected_components
 from millrace.llm.rough_counts import count_roughly, group_bits, level_of
 from millrace.llm.shingles import mix, shingle_sets
+from millrace.llm.sketches import alike_sets, sketches
 
 #: Texts in one block of the exact search; larger groups are searched block by block.
 BLOCK_TEXTS = 2000
@@ -143,6 +144,14 @@ def search_block(codes: np.ndarray, sizes: np.ndarray, sides: np.ndarray,
             yield row, found[linked]
 
 
+def _grouped(tied_df: DataFrame) -> DataFrame:
+    """set, component and members, the size of its group, of all sets tied to another."""
+    groups_df = tied_df.select(F.col("node").alias("set"), "component").union(
+        tied_df.select("component", "component").distinct())
+    return groups_df.join(groups_df.groupBy("component").agg(F.count("*").alias("members")), "component").select(
+        "set", "component", "members")
+
+
 def shingle_groups(documents_df: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """doc_id, n_shingles, component_id and n_links for each row of ``documents_df``.
 
@@ -166,8 +175,9 @@ def shingle_groups(documents_df: DataFrame, size: int = 5, percent: int = 80) ->
             yield part, codes, sizes, mix(names, sizes.astype(np.uint64)).astype(np.int64)
 
     def names(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part, _, sizes, found in (x for batch in batches for x in sets(batch)):
-            yield pd.DataFrame({"doc_id": part["doc_id"], "n_shingles": sizes, "set": found})
+        for part, codes, sizes, found in (x for batch in batches for x in sets(batch)):
+            yield pd.DataFrame({"doc_id": part["doc_id"], "n_shingles": sizes, "set": found,
+                                "sketch": sketches(codes, sizes)})
 
     shared = count_roughly(texts_df, lambda batch: np.concatenate(
         [pieces for _, codes, sizes, _ in sets(batch) for pieces, _, _ in shared_pieces(codes, sizes, percent)]
@@ -197,19 +207,20 @@ def shingle_groups(documents_df: DataFrame, size: int = 5, percent: int = 80) ->
             "two": np.concatenate([two, np.frombuffer(b"".join(blocks["least"]), np.int64)])})
 
     named_df = texts_df.mapInPandas(
-        names, "doc_id long, n_shingles long, set long").checkpoint()
+        names, "doc_id long, n_shingles long, set long, sketch binary").checkpoint()
     copies_df = named_df.where("n_shingles > 0").groupBy("set").agg(
         F.min("doc_id").alias("first"), F.count("*").alias("copies"))
     pairs_df = (texts_df.mapInPandas(marked, "bucket long, marks binary, sets binary, least binary")
                 .groupBy("bucket").applyInPandas(tied, "one long, two long"))
-    near_df = connected_components(pairs_df)
-    groups_df = near_df.select(F.col("node").alias("set"), "component").union(
-        near_df.select("component", "component").distinct())
-    counts_df = groups_df.groupBy("component").agg(F.count("*").alias("members"))
+    groups_df = _grouped(connected_components(pairs_df))
+    large_df = groups_df.where(F.col("members") > BLOCK_TEXTS)
+    if not large_df.isEmpty():
+        groups_df = groups_df.where(F.col("members") <= BLOCK_TEXTS).union(
+            _grouped(alike_sets(large_df, named_df, percent)))
     blocks = max(1, -(-groups_df.count() // BLOCK_TEXTS))
     # Small groups share a block; a large one is cut, and its cuts meet two by two.
     cuts = F.ceil(F.col("members") / BLOCK_TEXTS).cast("int")
-    placed_df = (groups_df.join(counts_df, "component").join(copies_df, "set")
+    placed_df = (groups_df.join(copies_df, "set")
                  .withColumn("cuts", cuts)
                  .withColumn("block", F.when(F.col("cuts") == 1, F.pmod(F.xxhash64("component"), F.lit(blocks)))
                              .otherwise(F.col("component")))

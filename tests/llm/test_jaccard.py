@@ -11,6 +11,7 @@ from millrace.llm.components import connected_components
 from millrace.llm.jaccard import shingle_groups
 from millrace.llm.rough_counts import PLACE_BITS
 from millrace.llm.shingles import shingle_sets
+from millrace.llm.sketches import sketches, tie_alike
 
 
 def shingles(text, size):
@@ -85,3 +86,26 @@ def test_components_of_a_chain_and_a_star(spark):
     found = connected_components(spark.createDataFrame(edges, "a long, b long"))
     assert {tuple(row) for row in found.collect()} == (
         {(n, 0) for n in range(1, 41)} | {(n, 100) for n in range(101, 130)})
+
+
+@pytest.mark.parametrize("size", [300, 2000])
+def test_sketches_split_a_group_into_those_that_may_be_linked(size):
+    """Made-up sets: ten near copies of each of 30 unrelated sets, all in one group."""
+    draw, sets = np.random.default_rng(5), []
+    for _ in range(30):
+        whole = draw.integers(1, 2**63, size, dtype=np.uint64)
+        for _ in range(10):
+            own = whole.copy()
+            own[:size // 20] = draw.integers(1, 2**63, size // 20, dtype=np.uint64)
+            sets.append(own)
+    sizes = np.full(300, size)
+    labels = tie_alike(sketches(np.concatenate(sets), sizes), sizes, np.full(300, 2), 80)
+    assert labels.tolist() == [row // 10 * 10 for row in range(300)]
+
+
+def test_groups_compared_by_sketches_in_several_blocks(spark, texts, monkeypatch):
+    monkeypatch.setattr(jaccard, "BLOCK_TEXTS", 3)
+    monkeypatch.setattr("millrace.llm.sketches.BLOCK_SKETCHES", 4)
+    found = {row.doc_id: (row.n_shingles, row.component_id, row.n_links) for row in shingle_groups(
+        spark.createDataFrame(list(texts.items()), "doc_id long, text string"), 5, 80).collect()}
+    assert found == brute_force(texts, 5, 80)
