@@ -19,7 +19,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.bpe import byte_level_encoder
+from millrace.llm.bpe import byte_level_encoder, token_spellings
 from millrace.llm.lexicon import UNSAFE
 from millrace.llm.units import gather, slices, split_units, sums
 from millrace.session import work_area
@@ -130,7 +130,7 @@ def align_tokens(documents_df: DataFrame, byte_level_path: str, piece_path: str)
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = byte_level_encoder(byte_level_path)
         model, bytes_b, sizes_b = piece_model(piece_path)
-        bytes_a, sizes_a = encoder.spellings()
+        bytes_a, sizes_a = token_spellings(byte_level_path)
         for batch in (part for whole in batches for part in slices(whole, "text", BATCH_BYTES)):
             texts = batch.column("text").fill_null("")
             raw = [f" {text}".encode() if text else b"" for text in texts.to_pylist()]

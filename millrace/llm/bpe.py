@@ -103,15 +103,22 @@ class ByteLevelEncoder:
         finally:
             self.slow.encode_special_tokens = False
 
-    def spellings(self) -> tuple[np.ndarray, np.ndarray]:
-        """The bytes of all tokens by id, end to end, and how many each has."""
-        letters = _letters()
-        tokens = [b""] * self.slow.get_vocab_size()
-        for token, number in self.slow.get_vocab().items():
-            tokens[number] = (token.encode() if token in self.specials
-                              else bytes(letters[letter] for letter in token))
-        return (np.frombuffer(b"".join(tokens), np.uint8),
-                np.fromiter(map(len, tokens), np.int64, len(tokens)))
+
+@lru_cache(maxsize=4)
+def token_spellings(path: str) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all tokens of a byte-level vocabulary by id, end to end, and how many
+    each has. Decoding needs no more than this, so no encoder is built for it."""
+    with open(path, encoding="utf-8") as file:
+        settings = json.load(file)
+    letters = _letters()
+    specials = {x["content"]: x["id"] for x in settings["added_tokens"]}
+    numbers = settings["model"]["vocab"] | specials
+    tokens = [b""] * (max(numbers.values()) + 1)
+    for token, number in numbers.items():
+        tokens[number] = (token.encode() if token in specials
+                          else bytes(letters[letter] for letter in token))
+    return (np.frombuffer(b"".join(tokens), np.uint8),
+            np.fromiter(map(len, tokens), np.int64, len(tokens)))
 
 
 @lru_cache(maxsize=4)

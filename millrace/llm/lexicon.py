@@ -19,7 +19,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from millrace.llm.bpe import SPACE, byte_level_encoder
+from millrace.llm.bpe import SPACE, byte_level_encoder, token_spellings
 from millrace.llm.units import gather, slices, split_units, sums
 from millrace.session import work_area
 
@@ -29,8 +29,10 @@ LEXICON_WORDS = 1 << 16
 UNIT_BYTES = 64
 #: Texts with these have a space that a token may reach across; they are encoded whole.
 UNSAFE = f"\0|[{SPACE}] [{SPACE}]"
-#: Encoding and decoding hold some 25 bytes of indices for each byte of a batch.
+#: Text whose units are counted at a time.
 BATCH_BYTES = 4 << 20
+#: Encoding and decoding hold some 25 bytes of indices for each byte of a batch.
+CODING_BYTES = 2 << 20
 
 
 def compile_automaton(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -182,7 +184,7 @@ def encode_texts(documents_df: DataFrame, tokenizer_path: str,
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lexicon, encoder = open_lexicon(name), byte_level_encoder(tokenizer_path)
-        for batch in (part for whole in batches for part in slices(whole, "text", BATCH_BYTES)):
+        for batch in (part for whole in batches for part in slices(whole, "text", CODING_BYTES)):
             texts = batch.column("text").fill_null("")
             unsafe = pa.compute.match_substring_regex(texts, UNSAFE)
             units = split_units(pa.compute.if_else(unsafe, "", texts), keep_space=True)
@@ -219,9 +221,8 @@ def decode_ids(ids_df: DataFrame, tokenizer_path: str) -> DataFrame:
     kept = [name for name in ids_df.columns if name != "text"]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = byte_level_encoder(tokenizer_path)
-        spelled, lengths = encoder.spellings()
-        for batch in (part for whole in batches for part in slices(whole, "ids", BATCH_BYTES)):
+        spelled, lengths = token_spellings(tokenizer_path)
+        for batch in (part for whole in batches for part in slices(whole, "ids", CODING_BYTES)):
             raw = batch.column("ids").to_pylist()
             codes = np.frombuffer(b"".join(value or b"" for value in raw), "<u4")
             text = gather(spelled, lengths, codes)

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from millrace.llm.bpe import token_spellings
 from millrace.llm.lexicon import Lexicon, decode_ids, encode_texts, frequent_units
 from millrace.llm.packing import pack_documents, piece_lengths
 from millrace.llm.token_counts import count_tokens
@@ -130,3 +131,13 @@ def test_frequent_units_of_equal_count_stay_together(spark):
     for limit, wanted in ((1, set()), (3, {" a", " b"}), (4, {" a", " b", " c", " d"}),
                           (99, {"a", " a", " b", "c", " c", " d", "e"})):
         assert {row.unit for row in frequent_units(df, limit).collect()} == wanted
+
+
+def test_spellings_cover_the_whole_vocabulary():
+    library = Tokenizer.from_file(tokenizer_path(BYTES))
+    spelled, lengths = token_spellings(tokenizer_path(BYTES))
+    ends = np.cumsum(lengths)
+    assert len(lengths) == library.get_vocab_size()
+    for number in [*range(0, len(lengths), 97), len(lengths) - 1]:
+        text = spelled[ends[number] - lengths[number]:ends[number]].tobytes().decode("utf-8", "replace")
+        assert text == library.decode([number], skip_special_tokens=False)
