@@ -56,14 +56,10 @@ class _Files:
     def read_lines(self, path: str) -> list[str]:
         fs, p = self._fs(path)
         stream = fs.open(p)
-        reader = self.jvm.java.io.BufferedReader(self.jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        reader.close()
-        return lines
+        try:
+            return bytes(stream.readAllBytes()).decode("utf-8").split("\n")[:-1]
+        finally:
+            stream.close()
 
     def publish(self, path: str, lines: Sequence[str]) -> bool:
         """Writes ``lines`` under a fresh temporary name and renames it to

@@ -30,6 +30,8 @@ from millrace.streaming.upserts import CUSTOMER_YEAR_KEYS, CUSTOMER_YEAR_SCHEMA
 
 #: Size of the files that one micro-batch takes.
 BATCH_BYTES = 512 << 20
+#: Spark's setting for the most tasks that look up files.
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def _limit(files_per_batch: int | None) -> dict[str, str]:
@@ -55,7 +57,16 @@ def top_customer_table(spark: SparkSession, path: str) -> KeyedTable:
                       schema="year string, rank int, customer_id string, amount decimal(38,6)")
 
 
+def _look_up_together(spark: SparkSession) -> None:
+    """Lets each task look up many files of a micro-batch; by default Spark starts one for each.
+
+    The setting stays, as a running stream reads it from its session."""
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    spark.conf.set(LISTING_TASKS, str(min(int(spark.conf.get(LISTING_TASKS)), tasks)))
+
+
 def _file_stream(spark: SparkSession, landing: str, files_per_batch: int | None) -> DataFrame:
+    _look_up_together(spark)
     return (spark.readStream.format("text").option("lineSep", "\n")
             .options(**_limit(files_per_batch))
             .load(landing)
@@ -106,10 +117,11 @@ def customer_revenue_stream(spark: SparkSession, landing: str, table_path: str,
     top = top_customer_table(spark, top_path) if top_path else None
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        fresh = table.pending_files(batch)
-        files = _files(fresh)
+        # Spark reads the lines for their files' names too, so that is done once.
+        names = batch.sparkSession.createDataFrame([(name,) for name in _files(batch)], "src_file string")
+        files = _files(table.pending_files(names))
         if files:
-            checked = rt.checked_lines(fresh).persist()
+            checked = rt.checked_lines(table.pending_files(batch)).persist()
             try:
                 # Rejected lines go to a fresh folder that the version's
                 # commit names, so a replayed batch never duplicates them.
@@ -119,7 +131,7 @@ def customer_revenue_stream(spark: SparkSession, landing: str, table_path: str,
                 table.merge(totals, files, attach={"quarantine": rejected})
             finally:
                 checked.unpersist()
-        unranked = _files(top.pending_files(batch)) if top is not None else []
+        unranked = _files(top.pending_files(names)) if top is not None else []
         if unranked:
             ranked = rt.top_customers_per_year(table.read(), k).drop("report")
             top.replace(ranked, unranked)

@@ -184,3 +184,17 @@ def test_many_versions_are_compacted_once(spark, scratch):
     assert len(os.listdir(f"{scratch}/t/snapshots")) == 1
     assert {r.k: r.v for r in table.read().collect()} == {"all": 10, **{f"k{n}": 1 for n in range(1, 11)}}
     assert table.ledger().distinct().count() == 10
+
+
+def test_many_small_files_are_looked_up_by_few_tasks(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    for number in range(60):
+        _land(landing, f"{number}.csv", FILES["c.csv"], time.time() - 1000)
+    query = streams.customer_revenue_stream(
+        spark, landing, *(os.path.join(scratch, name) for name in ("table", "quarantine", "ckpt")))
+    query.awaitTermination()
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(stage) for job in tracker.getJobIdsForGroup(str(query.runId))
+              for stage in tracker.getJobInfo(job).stageIds]
+    assert stages and max(stage.numTasks for stage in stages if stage) < 60
