@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.components import connected_components
+from millrace.llm.components import connected_components, merged_components
 from millrace.llm.rough_counts import count_roughly, group_bits, level_of
 from millrace.llm.shingles import mix, shingle_sets
 from millrace.llm.sketches import alike_sets, sketches
@@ -149,7 +149,7 @@ def _grouped(tied_df: DataFrame) -> DataFrame:
     groups_df = tied_df.select(F.col("node").alias("set"), "component").union(
         tied_df.select("component", "component").distinct())
     return groups_df.join(groups_df.groupBy("component").agg(F.count("*").alias("members")), "component").select(
-        "set", "component", "members")
+        "set", "component", "members").checkpoint()
 
 
 def shingle_groups(documents_df: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -253,7 +253,7 @@ def shingle_groups(documents_df: DataFrame, size: int = 5, percent: int = 80) ->
                 a, b = top(row), top(other)
                 root[max(a, b)] = min(a, b)
         return pd.DataFrame({"doc_id": ids, "root": ids[[top(row) for row in range(len(block))]],
-                             "links": links})[links > 0]
+                             "links": links, "whole": block["cuts"] == 1})[links > 0]
 
     numbers = F.sequence(F.lit(0), F.col("cuts") - 1)
     links_df = (texts_df.join(placed_df, "doc_id")
@@ -261,8 +261,8 @@ def shingle_groups(documents_df: DataFrame, size: int = 5, percent: int = 80) ->
                 .withColumn("other", F.explode(numbers))
                 .withColumn("one", F.least("cut", "other")).withColumn("two", F.greatest("cut", "other"))
                 .groupBy("block", "cuts", "one", "two")
-                .applyInPandas(linked, "doc_id long, root long, links long").checkpoint())
-    roots_df = connected_components(links_df.select("doc_id", "root")).toDF("first", "root")
+                .applyInPandas(linked, "doc_id long, root long, links long, whole boolean").checkpoint())
+    roots_df = merged_components(links_df.select("doc_id", "root", "whole")).toDF("first", "root")
     totals_df = links_df.groupBy(F.col("doc_id").alias("first")).agg(F.sum("links").alias("links"))
     sets_df = (copies_df.join(roots_df, "first", "left").join(totals_df, "first", "left")
                .select("set", F.coalesce("root", "first").alias("root"),

@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.components import connected_components
+from millrace.llm.components import merged_components
 
 #: Bits of the shortest sketch, a power of two like all others.
 LEAST_BITS = 256
@@ -83,6 +83,8 @@ def alike_sets(groups_df: DataFrame, named_df: DataFrame, percent: int) -> DataF
         sides = np.full(len(block), 2) if one == two else (block["cut"] == two).to_numpy().astype(int)
         labels = tie_alike(block["sketch"].tolist(), block["n_shingles"].to_numpy(), sides, percent)
         sets = block["set"].to_numpy()
-        return pd.DataFrame({"one": sets, "two": sets[labels]})[labels != np.arange(len(block))]
+        return pd.DataFrame({"one": sets, "two": sets[labels], "whole": block["cuts"] == 1})[
+            labels != np.arange(len(block))]
 
-    return connected_components(held_df.groupBy("component", "one", "two").applyInPandas(tied, "one long, two long"))
+    return merged_components(held_df.groupBy("component", "one", "two").applyInPandas(
+        tied, "one long, two long, whole boolean"))

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from millrace.llm import jaccard
-from millrace.llm.components import connected_components
+from millrace.llm.components import connected_components, merged_components
 from millrace.llm.jaccard import shingle_groups
 from millrace.llm.rough_counts import PLACE_BITS
 from millrace.llm.shingles import shingle_sets
@@ -88,6 +88,18 @@ def test_components_of_a_chain_and_a_star(spark):
         {(n, 0) for n in range(1, 41)} | {(n, 100) for n in range(101, 130)})
 
 
+def test_stars_need_no_further_round(spark, monkeypatch):
+    monkeypatch.delattr("millrace.llm.components._hook")
+    found = connected_components(spark.createDataFrame([(1, 2), (3, 1), (7, 8)], "a long, b long"))
+    assert {tuple(row) for row in found.collect()} == {(2, 1), (3, 1), (8, 7)}
+
+
+def test_only_groups_searched_in_parts_are_joined_further(spark):
+    rows = [(2, 1, True), (3, 1, True), (5, 4, False), (6, 5, False)]
+    found = merged_components(spark.createDataFrame(rows, "a long, b long, whole boolean"))
+    assert {tuple(row) for row in found.collect()} == {(2, 1), (3, 1), (5, 4), (6, 4)}
+
+
 @pytest.mark.parametrize("size", [300, 2000])
 def test_sketches_split_a_group_into_those_that_may_be_linked(size):
     """Made-up sets: ten near copies of each of 30 unrelated sets, all in one group."""
