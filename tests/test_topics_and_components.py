@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from millrace.operators.matrix import principal_components
-from millrace.operators.topics import find_topics, strongest_terms
+from millrace.operators.topics import dealt_by_paper, find_topics, strongest_terms
 from millrace.plans import matrices
 
 
@@ -41,8 +41,9 @@ def plain_topics(bags, k, rounds=20):
     return {name: (topic, cosines[name][topic]) for name, topic in topics.items()}
 
 
-@pytest.mark.parametrize("k, rounds", [(4, 20), (4, 1), (100, 20)])
-def test_topics_equal_a_plain_version(spark, scratch, k, rounds):
+@pytest.mark.parametrize("k, rounds, common", [(4, 20, 1 << 21), (4, 1, 1 << 21), (100, 20, 1 << 21), (4, 20, 12)])
+def test_topics_equal_a_plain_version(spark, scratch, monkeypatch, k, rounds, common):
+    monkeypatch.setattr("millrace.operators.topics.COMMON_WEIGHTS", common)
     random = np.random.default_rng(5)
     bags = {f"p{i}": {"common": 1} | dict(Counter(f"t{t}" for t in random.integers(i % 3 * 6, i % 3 * 6 + 9, 8)))
             for i in range(40)}
@@ -57,6 +58,15 @@ def test_topics_equal_a_plain_version(spark, scratch, k, rounds):
     assert {row.rank for row in terms} == {1, 2} and all(0 < row.weight <= 1 for row in terms)
 
 
+def test_rounds_leave_papers_where_they_are(spark, capsys):
+    rows = [(f"p{i % 9}", f"t{i}", 1.0) for i in range(30)]
+    vectors = dealt_by_paper(spark.createDataFrame(rows, "id string, term string, weight double"))
+    assert {tuple(row) for row in vectors.collect()} == set(rows)
+    vectors.groupBy("id").count().explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan and "Exchange" not in plan
+
+
 def test_no_papers_have_no_topics(spark, scratch):
     members, centres = find_topics(bags_frame(spark, {"a": {"x": 1}}), scratch)
     assert members.collect() == [] and centres.collect() == []
